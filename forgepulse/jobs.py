@@ -9,11 +9,20 @@ folder (``spark.checkpoint.dir``) and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forgepulse import schemas
 from forgepulse.params import DEFAULT
+from forgepulse.plans import maintenance
 from forgepulse.plans.models import ModelBuild
-from forgepulse.session import use_utc
-from forgepulse.sources.tables import RawTables
+from forgepulse.session import ensure_checkpoint_dir, use_utc
+from forgepulse.sources import ingest as ingest_mod
+from forgepulse.sources import loader
+from forgepulse.sources.ingest import COMMITS, FEEDS, ISSUES, PULL_REQUESTS, LoadRun, ingest, read_watermark
+from forgepulse.sources.loader import raw_content, run_report
+from forgepulse.sources.pages import explode_pages
+from forgepulse.sources.rawstore import RawStore
+from forgepulse.sources.tables import PAGE_TABLES, RAW_TABLES, RawTables, scan_pages, scan_raw, table_path
 from forgepulse.sources.warehouse import Warehouse
 
 
@@ -70,3 +79,127 @@ def mart_contributor_concentration(spark: SparkSession, folder: str) -> DataFram
 def mart_contributor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Activity of each active human contributor, busiest first."""
     return _models(spark, folder).mart_contributor_activity()
+
+
+# ---------------------------------------------------------------- loading
+#
+# Loader jobs adopt the given raw tables into a fresh raw namespace below the
+# shared folder, then load the landed pages into it under a fixed run
+# identity, so a rerun gives the same rows.
+
+SCHEDULED_RUN = LoadRun("7d1f0c52-3a9e-4b61-9f0d-2c5e8a4b1e07", "2026-07-17T02:00:00Z")
+RESTART_RUN = LoadRun("0b6e2f3a-91c4-4d7e-8a55-6f1e0c9d2b44", "2026-07-17T03:00:00Z")
+
+
+def _raw_store(spark: SparkSession, folder: str, tables=RAW_TABLES) -> RawStore:
+    use_utc(spark)
+    ensure_checkpoint_dir(spark)
+    store = RawStore(Warehouse.fresh(spark))
+    for name in tables:
+        store.replace_all(name, scan_raw(spark, table_path(folder, name)))
+    return store
+
+
+def _pages(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: scan_pages(spark, table_path(folder, name)) for name in PAGE_TABLES}
+
+
+def _appended(store: RawStore, table: str, run: LoadRun) -> DataFrame:
+    """Rows of one run, read back with partition pruning on its load day."""
+    day = F.lit(run.loaded_at[:10]).cast("date")
+    return (
+        store.partitioned(table)
+        .filter((F.col("load_date") == day) & (F.col("batch_id") == run.batch_id))
+        .select(*schemas.RAW_COLUMNS)
+    )
+
+
+def _ingest_job(spark: SparkSession, folder: str, feed) -> DataFrame:
+    store = _raw_store(spark, folder, [feed.table])
+    pages = scan_pages(spark, table_path(folder, feed.pages))
+    ingest(store, feed, pages, SCHEDULED_RUN, DEFAULT.since)
+    return _appended(store, feed.table, SCHEDULED_RUN)
+
+
+def ingest_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Append landed commits newer than the stored watermark; returns the appended rows."""
+    return _ingest_job(spark, folder, COMMITS)
+
+
+def ingest_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Append landed pull request snapshots newer than the watermark; returns the appended rows."""
+    return _ingest_job(spark, folder, PULL_REQUESTS)
+
+
+def ingest_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Append landed issues newer than the watermark, pull requests dropped; returns the appended rows."""
+    return _ingest_job(spark, folder, ISSUES)
+
+
+def load_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One load run over all three feeds; returns the per-table report."""
+    store = _raw_store(spark, folder)
+    return run_report(store, loader.load_run(store, _pages(spark, folder), SCHEDULED_RUN, DEFAULT.since))
+
+
+def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the latest (interrupted) run and load again; returns the final raw content."""
+    store = _raw_store(spark, folder)
+    loader.resume_interrupted_load(store, _pages(spark, folder), RESTART_RUN, DEFAULT.since)
+    return raw_content(store)
+
+
+def page_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per item of every landed page, for all three feeds."""
+    parts = [
+        explode_pages(scan_pages(spark, table_path(folder, feed.pages))).select(
+            F.lit(feed.name).alias("feed"), "page_id", "page_no", F.col("position").cast("int").alias("position"), "item"
+        )
+        for feed in FEEDS
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def load_watermarks(spark: SparkSession, folder: str) -> DataFrame:
+    """The watermark each raw table gives the next load."""
+    return maintenance.load_watermarks(RawTables.load(spark, folder).by_name(), DEFAULT.since)
+
+
+def issue_feed_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue-feed items past the watermark, split into issues and pull requests."""
+    raw = scan_raw(spark, table_path(folder, "raw_issues"))
+    watermark = read_watermark(raw, ISSUES.ts_path, DEFAULT.since)
+    return ingest_mod.issue_feed_split(scan_pages(spark, table_path(folder, "issue_pages")), watermark)
+
+
+def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, records and exact duplicates per raw table and load run."""
+    use_utc(spark)
+    return maintenance.batch_audit(RawTables.load(spark, folder).by_name())
+
+
+FRESHNESS_NOW = "2026-07-16T12:00:00Z"
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Age of each raw table's latest load against the reporting time."""
+    use_utc(spark)
+    return maintenance.source_freshness(RawTables.load(spark, folder).by_name(), FRESHNESS_NOW, 24)
+
+
+def raw_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact duplicates and unresolved latest-snapshot ties per raw table."""
+    return maintenance.raw_duplicate_rows(RawTables.load(spark, folder).by_name())
+
+
+def payload_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each staged JSON path is missing in the latest snapshots."""
+    return maintenance.payload_field_coverage(RawTables.load(spark, folder).by_name())
+
+
+def compact_raw_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite each raw table without exact duplicate rows; returns the compacted content."""
+    store = _raw_store(spark, folder)
+    for table in RAW_TABLES:
+        maintenance.compact_raw_duplicates(store, table)
+    return raw_content(store)
