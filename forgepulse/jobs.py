@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.params import DEFAULT
-from forgepulse.plans import maintenance
+from forgepulse.functions.columns import utc_instant
+from forgepulse.operators import graph
+from forgepulse.operators.snapshots import latest_snapshot
+from forgepulse.plans import analytics, contributors, facts, history, kpis, maintenance, quality, staging, upsert
+from forgepulse.plans.build import build_summary, run_sql
 from forgepulse.plans.models import ModelBuild
-from forgepulse.session import ensure_checkpoint_dir, use_utc
+from forgepulse.session import ensure_checkpoint_dir, materialize, use_utc
 from forgepulse.sources import ingest as ingest_mod
 from forgepulse.sources import loader
 from forgepulse.sources.ingest import COMMITS, FEEDS, ISSUES, PULL_REQUESTS, LoadRun, ingest, read_watermark
@@ -203,3 +207,335 @@ def compact_raw_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     for table in RAW_TABLES:
         maintenance.compact_raw_duplicates(store, table)
     return raw_content(store)
+
+
+# ------------------------------------------------------------ typed inputs
+
+
+class _Typed:
+    """Lazily built staging relations, facts and dimension of one folder.
+
+    Reports read these without publishing them; Spark reuses a repeated
+    subplan's shuffle output within one query.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, p=DEFAULT):
+        use_utc(spark)
+        self.spark, self.p = spark, p
+        self.raw = RawTables.load(spark, folder)
+        self.commits = staging.stg_github_commits(self.raw.commits)
+        self.prs = staging.stg_github_pull_requests(self.raw.pull_requests)
+        self.issues = staging.stg_github_issues(self.raw.issues)
+
+    def fact_prs(self) -> DataFrame:
+        return facts.fact_pull_requests(self.prs)
+
+    def fact_issues(self) -> DataFrame:
+        return facts.fact_issues(self.issues)
+
+    def dim(self) -> DataFrame:
+        return contributors.dim_contributors(self.commits, self.prs, self.p)
+
+    def labelled_issues(self) -> DataFrame:
+        keyed = staging.typed_issues(latest_snapshot(self.raw.issues), keep=["record_id"])
+        return analytics.issue_labels(facts.int_issues(keyed, keep=("record_id",)))
+
+    def links(self) -> DataFrame:
+        return analytics.merged_pr_commit_links(self.prs, self.commits)
+
+
+# ----------------------------------------------------------------- reports
+
+
+def issues_monthly_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 1 over every calendar month from the start date."""
+    t = _Typed(spark, folder)
+    return analytics.issues_monthly_filled(t.fact_issues(), t.p)
+
+
+def issues_by_label_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues opened and closed per month and normalised label."""
+    t = _Typed(spark, folder)
+    return analytics.issues_by_label_monthly(t.labelled_issues(), t.p)
+
+
+def open_issue_backlog_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Open issues at the end of each complete month."""
+    t = _Typed(spark, folder)
+    return analytics.open_issue_backlog_monthly(t.fact_issues(), t.p)
+
+
+def issue_resolution_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed count, mean and median resolution hours per normalised label."""
+    return analytics.issue_resolution_by_label(_Typed(spark, folder).labelled_issues())
+
+
+def label_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of normalised labels used on the same issue, with overlap."""
+    return analytics.label_cooccurrence(_Typed(spark, folder).labelled_issues())
+
+
+SWEEP_THRESHOLDS = (0.5, 0.8, 0.9)
+
+
+def concentration_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Bus factor at several coverage thresholds per complete quarter."""
+    t = _Typed(spark, folder)
+    return analytics.concentration_threshold_sweep(t.fact_prs(), t.p, SWEEP_THRESHOLDS)
+
+
+def top_contributors_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """The five authors with the most eligible merges per complete quarter."""
+    t = _Typed(spark, folder)
+    return analytics.top_contributors_per_quarter(t.fact_prs(), t.p, 5)
+
+
+def abandoned_pull_requests_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Pull requests closed without merging per complete month."""
+    t = _Typed(spark, folder)
+    return analytics.abandoned_pull_requests_monthly(t.fact_prs(), t.prs, t.p)
+
+
+def pr_cycle_time_percentiles_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and p90 merge cycle time per complete month."""
+    t = _Typed(spark, folder)
+    return analytics.pr_cycle_time_percentiles_monthly(t.fact_prs(), t.p)
+
+
+def approx_cycle_time_quantiles_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and p90 merge cycle time per complete month."""
+    t = _Typed(spark, folder)
+    return analytics.approx_cycle_time_quantiles_monthly(t.fact_prs(), t.p)
+
+
+def stale_open_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Open pull requests older than thirty days at the reporting time."""
+    t = _Typed(spark, folder)
+    return analytics.stale_open_pull_requests(t.prs, t.p, 30)
+
+
+def first_pr_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Human authors' first pull requests per complete quarter and how many merged."""
+    t = _Typed(spark, folder)
+    return analytics.first_pr_outcomes(t.fact_prs(), t.p)
+
+
+def merged_pr_commit_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each merged pull request linked to the commit that landed it."""
+    return _Typed(spark, folder).links().drop("merged_at")
+
+
+def merges_per_merger_quarterly(spark: SparkSession, folder: str) -> DataFrame:
+    """Pull requests landed through merge commits per quarter and merger."""
+    t = _Typed(spark, folder)
+    return analytics.merges_per_merger_quarterly(t.links(), t.p)
+
+
+def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 1 and KPI 2 side by side per month."""
+    t = _Typed(spark, folder)
+    return analytics.monthly_kpi_summary(
+        kpis.fact_issues_monthly(t.fact_issues(), t.p), kpis.fact_pull_requests_monthly(t.fact_prs(), t.p)
+    )
+
+
+def commit_activity_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit volume per complete month by author date."""
+    t = _Typed(spark, folder)
+    return analytics.commit_activity_monthly(t.commits, t.p)
+
+
+def weekday_hour_commit_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits and authors per UTC weekday and hour over all history."""
+    return analytics.weekday_hour_commit_activity(_Typed(spark, folder).commits)
+
+
+def approx_top_committers(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit authors holding at least one percent of a year's commits."""
+    return analytics.approx_top_committers(_Typed(spark, folder).commits, 0.01)
+
+
+def new_contributors_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Newcomers per complete month, humans and bots apart."""
+    t = _Typed(spark, folder)
+    return analytics.new_contributors_monthly(t.dim(), t.p)
+
+
+def contributor_retention_quarterly(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly cohorts and how many of them contribute in each later quarter."""
+    t = _Typed(spark, folder)
+    return analytics.contributor_retention_quarterly(t.commits, t.prs, t.dim(), t.p)
+
+
+ROLLING_FIRST_DAY, ROLLING_LAST_DAY = "2023-01-01", "2026-07-14"
+
+
+def rolling_90d_active_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct contributors active in the trailing 90 days, per day."""
+    t = _Typed(spark, folder)
+    return analytics.rolling_active_contributors(
+        t.commits, t.prs, t.dim(), t.p, ROLLING_FIRST_DAY, ROLLING_LAST_DAY, 90
+    )
+
+
+def approx_distinct_contributors_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct contributors per complete month."""
+    t = _Typed(spark, folder)
+    return analytics.approx_distinct_contributors_monthly(t.commits, t.prs, t.p)
+
+
+def time_to_first_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from each human contributor's first contribution to their first merge."""
+    t = _Typed(spark, folder)
+    return analytics.time_to_first_merge(t.dim(), t.fact_prs())
+
+
+def bot_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Automated share of activity per complete month."""
+    t = _Typed(spark, folder)
+    return analytics.bot_share_monthly(t.commits, t.prs, t.issues, t.p)
+
+
+def dim_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user, issue-only authors included."""
+    t = _Typed(spark, folder)
+    return contributors.dim_users(t.commits, t.prs, t.issues)
+
+
+def login_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts seen under more than one login."""
+    t = _Typed(spark, folder)
+    return contributors.login_history(t.commits, t.prs, t.issues)
+
+
+# ----------------------------------------------------------------- history
+
+
+def pull_request_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored state of each pull request with its validity interval."""
+    use_utc(spark)
+    return history.pull_request_snapshot_history(RawTables.load(spark, folder).pull_requests)
+
+
+def reopened_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues closed and later reopened, from the snapshot log."""
+    use_utc(spark)
+    return history.reopened_issues(RawTables.load(spark, folder).issues)
+
+
+def draft_to_ready_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Pull requests seen as drafts and later as ready for review."""
+    use_utc(spark)
+    return history.draft_to_ready_pull_requests(RawTables.load(spark, folder).pull_requests)
+
+
+# ------------------------------------------------------ incremental staging
+
+UPSERT_CUTOFF = "2026-01-01T00:00:00Z"
+
+
+def _upsert(spark: SparkSession, folder: str, table: str, typed, columns: list[str]) -> DataFrame:
+    use_utc(spark)
+    wh = Warehouse.fresh(spark)
+    raw = scan_raw(spark, table_path(folder, table))
+    cutoff = utc_instant(UPSERT_CUTOFF)
+    prior = upsert.staging_state(raw.filter(F.col("loaded_at") < cutoff), typed)
+    state = wh.publish_table(prior, "staging", f"{table}_state", bucket_by=("record_id", 16))
+    batch = raw.filter(F.col("loaded_at") >= cutoff)
+    merged = wh.publish_table(upsert.merge_batch(state, batch, typed), "staging", f"{table}_state_next")
+    return merged.select(*columns)
+
+
+def upsert_stg_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit staging state after merging the newest raw batch by record."""
+    return _upsert(spark, folder, "raw_commits", staging.typed_commits, staging.COMMIT_COLUMNS)
+
+
+def upsert_stg_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Pull request staging state after upserting the newest snapshots by record."""
+    return _upsert(spark, folder, "raw_pull_requests", staging.typed_pull_requests, staging.PULL_REQUEST_COLUMNS)
+
+
+def upsert_stg_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue staging state after upserting the newest snapshots by record."""
+    return _upsert(spark, folder, "raw_issues", staging.typed_issues, staging.ISSUE_COLUMNS)
+
+
+# ------------------------------------------------------- build and checks
+
+
+def _built(spark: SparkSession, folder: str) -> tuple[ModelBuild, dict[str, DataFrame]]:
+    models = _models(spark, folder)
+    models.build_all()
+    relations = {name: pub.frame for name, pub in models.published.items()}
+    relations.update(models.raw.by_name())
+    return models, relations
+
+
+def full_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and publish every relation, run the 35 checks; one row per relation."""
+    models, relations = _built(spark, folder)
+    models.last_quality = quality.quality_report(relations).collect()
+    return build_summary(models)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 declared not-null checks after a build."""
+    return quality.check_not_null(_built(spark, folder)[1])
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicated values found by the 10 declared uniqueness checks after a build."""
+    return quality.check_unique(_built(spark, folder)[1])
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All 35 declared data tests after a build, with failure counts."""
+    return quality.quality_report(_built(spark, folder)[1])
+
+
+ADHOC_EXAMPLE = """
+select a.author_login, a.total_prs, a.merged_prs, a.merge_rate, d.last_contribution_at
+from marts.mart_contributor_activity a
+join marts.dim_contributors d using (author_id)
+order by a.total_prs desc, a.author_id
+limit 20
+"""
+
+
+def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then run SQL over the published relations (here: the 20 busiest)."""
+    _built(spark, folder)
+    return run_sql(spark, ADHOC_EXAMPLE)
+
+
+# ------------------------------------------------------------------ graphs
+
+
+def _merge_edges(t: _Typed) -> DataFrame:
+    return t.links().filter(
+        F.col("author_id").isNotNull() & F.col("merger_id").isNotNull() & (F.col("author_id") != F.col("merger_id"))
+    )
+
+
+def merge_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of people linked by who merged whose pull requests."""
+    edges = _merge_edges(_Typed(spark, folder)).select(F.col("author_id").alias("src"), F.col("merger_id").alias("dst"))
+    return graph.connected_components(edges).select(
+        F.col("id").alias("author_id"), F.col("component").alias("component_id"), F.col("size").alias("component_size")
+    )
+
+
+def maintainer_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of people in the merge network, votes going from author to merger."""
+    edges = materialize(
+        _merge_edges(_Typed(spark, folder))
+        .groupBy(F.col("author_id").alias("src"), F.col("merger_id").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("weight")),
+        "merge-edges",
+    )
+    ranks = graph.pagerank(edges)
+    in_weight = edges.groupBy(F.col("dst").alias("id")).agg(F.sum("weight").alias("in_weight"))
+    return ranks.join(in_weight, "id", "left").select(
+        F.col("id").alias("author_id"), "rank", F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight")
+    )

@@ -28,9 +28,10 @@ def int_pull_requests(stg_pull_requests: DataFrame) -> DataFrame:
     )
 
 
-def int_issues(stg_issues: DataFrame) -> DataFrame:
+def int_issues(stg_issues: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Adds the closed flag (from closed_at, never from state) and resolution hours."""
     return stg_issues.select(
+        *keep,
         "issue_number", "author_id", "is_bot", "state", "created_at", "closed_at",
         F.col("closed_at").isNotNull().alias("is_closed"),
         whole_hours("created_at", "closed_at").alias("resolution_time_hours"),

@@ -41,3 +41,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/forgepulse/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, kind: str):
+    """Write df as Parquet below the shared folder and read it back.
+
+    Cuts lineage like ``checkpoint()``, but the result's size estimate comes
+    from the written files, so iterative joins keep sane plan statistics.
+    """
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -50,18 +50,22 @@ class Warehouse:
         name: str,
         description: str | None = None,
         columns: Mapping[str, str] | None = None,
+        bucket_by: tuple[str, int] | None = None,
     ) -> DataFrame:
-        """Overwrite ``layer.name`` with df and return the stored table."""
+        """Overwrite ``layer.name`` with df and return the stored table.
+
+        ``bucket_by=(column, n)`` stores the table in n buckets sorted by the
+        column, so later joins and aggregations on it need no shuffle of
+        this side.
+        """
         ns = self.ensure_namespace(layer)
         for col, text in (columns or {}).items():
             if col in df.columns:
                 df = df.withMetadata(col, {"comment": text})
-        (
-            df.write.mode("overwrite")
-            .format("parquet")
-            .option("path", self.location(layer, name))
-            .saveAsTable(f"{ns}.{name}")
-        )
+        writer = df.write.mode("overwrite").format("parquet").option("path", self.location(layer, name))
+        if bucket_by:
+            writer = writer.bucketBy(bucket_by[1], bucket_by[0]).sortBy(bucket_by[0])
+        writer.saveAsTable(f"{ns}.{name}")
         if description:
             self.spark.sql(f"COMMENT ON TABLE {ns}.{name} IS {_quote(description)}")
         return self.spark.table(f"{ns}.{name}")
