@@ -19,7 +19,8 @@ from forgepulse.operators.snapshots import latest_snapshot
 from forgepulse.plans import analytics, contributors, facts, history, kpis, maintenance, quality, staging, upsert
 from forgepulse.plans.build import build_summary, run_sql
 from forgepulse.plans.models import ModelBuild
-from forgepulse.session import ensure_checkpoint_dir, materialize, use_utc
+from forgepulse.session import ensure_checkpoint_dir, materialize, new_run_dir, use_utc
+from forgepulse.streaming import ingest_stream, state_stream
 from forgepulse.sources import ingest as ingest_mod
 from forgepulse.sources import loader
 from forgepulse.sources.ingest import COMMITS, FEEDS, ISSUES, PULL_REQUESTS, LoadRun, ingest, read_watermark
@@ -539,3 +540,44 @@ def maintainer_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return ranks.join(in_weight, "id", "left").select(
         F.col("id").alias("author_id"), "rank", F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight")
     )
+
+
+# --------------------------------------------------------------- streaming
+
+
+def stream_ingest_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous commit ingest over the landed page files; returns the appended rows."""
+    store = _raw_store(spark, folder, ["raw_commits"])
+    query = ingest_stream.stream_ingest(
+        spark, store, COMMITS, folder, "commit_pages.parquet", SCHEDULED_RUN, DEFAULT.since,
+        new_run_dir(spark, "stream-checkpoint"),
+    )
+    query.awaitTermination()
+    return _appended(store, "raw_commits", SCHEDULED_RUN)
+
+
+def stream_latest_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest typed state of every pull request, kept current from a stream of raw rows."""
+    use_utc(spark)
+    wh = Warehouse.fresh(spark)
+    state = state_stream.StateTable(wh, "staging", "stg_github_pull_requests_live")
+    query = state_stream.stream_latest(
+        spark, folder, "raw_pull_requests.parquet", state, staging.typed_pull_requests,
+        new_run_dir(spark, "stream-checkpoint"),
+    )
+    query.awaitTermination()
+    return state.current().select(*staging.PULL_REQUEST_COLUMNS)
+
+
+def stream_daily_commit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits per author and day of authoring, kept current from a stream of raw rows."""
+    use_utc(spark)
+    wh = Warehouse.fresh(spark)
+    state = state_stream.StateTable(wh, "staging", "stg_github_commits_live")
+    counts = state_stream.StateTable(wh, "marts", "daily_commit_counts")
+    query = state_stream.stream_latest(
+        spark, folder, "raw_commits.parquet", state, staging.typed_commits,
+        new_run_dir(spark, "stream-checkpoint"), counts=counts,
+    )
+    query.awaitTermination()
+    return counts.current().select("day", "author_id", "commits")
