@@ -16,7 +16,7 @@ from forgepulse.params import DEFAULT
 from forgepulse.functions.columns import utc_instant
 from forgepulse.operators import graph
 from forgepulse.operators.snapshots import latest_snapshot
-from forgepulse.plans import analytics, contributors, facts, history, kpis, maintenance, quality, staging, upsert
+from forgepulse.plans import analytics, contributors, facts, history, kpis, learn, maintenance, quality, staging, upsert
 from forgepulse.plans.build import build_summary, run_sql
 from forgepulse.plans.models import ModelBuild
 from forgepulse.session import ensure_checkpoint_dir, materialize, new_run_dir, use_utc
@@ -581,3 +581,27 @@ def stream_daily_commit_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return counts.current().select("day", "author_id", "commits")
+
+
+# ---------------------------------------------------------------- learning
+
+MERGE_MODEL_SPLIT = "2026-01-01T00:00:00Z"
+
+
+def pr_merge_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge probability of recently closed pull requests, learned from older ones."""
+    t = _Typed(spark, folder)
+    return learn.pr_merge_likelihood(t.commits, t.prs, t.issues, MERGE_MODEL_SPLIT, t.p.as_of)
+
+
+def bot_account_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Behaviour-based bot score per account, next to the login-substring rule."""
+    t = _Typed(spark, folder)
+    types = learn.account_types(t.raw.commits, t.raw.pull_requests, t.raw.issues)
+    return learn.bot_account_classifier(t.commits, t.prs, t.issues, types, t.dim())
+
+
+def issue_label_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested normalised labels for unlabelled issues, learned from labelled ones."""
+    use_utc(spark)
+    return learn.issue_label_suggestion(RawTables.load(spark, folder).issues)
