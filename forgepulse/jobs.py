@@ -605,3 +605,19 @@ def issue_label_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """Suggested normalised labels for unlabelled issues, learned from labelled ones."""
     use_utc(spark)
     return learn.issue_label_suggestion(RawTables.load(spark, folder).issues)
+
+
+# Reference SQL (DuckDB dialect) with the loader jobs' fixed parameters.
+_RUN_SQL_PARAMS = {
+    "since": DEFAULT.since,
+    "batch_id": SCHEDULED_RUN.batch_id,
+    "loaded_at": SCHEDULED_RUN.loaded_at.replace("T", " ").rstrip("Z"),
+}
+SCHEDULED_INGEST_COMMITS_SQL = ingest_mod.INGEST_COMMITS_SQL.format(**_RUN_SQL_PARAMS)
+SCHEDULED_INGEST_PULL_REQUESTS_SQL = ingest_mod.INGEST_PULL_REQUESTS_SQL.format(**_RUN_SQL_PARAMS)
+SCHEDULED_INGEST_ISSUES_SQL = ingest_mod.INGEST_ISSUES_SQL.format(**_RUN_SQL_PARAMS)
+SCHEDULED_ISSUE_FEED_SPLIT_SQL = ingest_mod.ISSUE_FEED_SPLIT_SQL.format(**_RUN_SQL_PARAMS)
+LOAD_WATERMARKS_SQL = maintenance.LOAD_WATERMARKS_SQL.format(since=DEFAULT.since)
+SOURCE_FRESHNESS_SQL = maintenance.SOURCE_FRESHNESS_SQL.format(
+    now=FRESHNESS_NOW.replace("T", " ").replace("Z", "+00"), max_age_hours=24
+)

@@ -17,7 +17,19 @@ from forgepulse.functions.columns import normalized_label, period_start, utc_ins
 from forgepulse.operators.quantiles import nearest_rank
 from forgepulse.params import Params
 from forgepulse.plans import kpis
-from forgepulse.plans.contributors import contributions
+from forgepulse.plans.contributors import CONTRIBUTIONS_SQL, DIM_CONTRIBUTORS_SQL, contributions
+from forgepulse.plans.facts import FACT_ISSUES_SQL, FACT_PULL_REQUESTS_SQL
+from forgepulse.plans.kpis import (
+    FACT_ISSUES_MONTHLY_SQL,
+    FACT_PULL_REQUESTS_MONTHLY_SQL,
+    MERGES_PER_AUTHOR_QUARTER_SQL,
+)
+from forgepulse.plans.staging import (
+    LATEST_RAW_SQL,
+    STG_GITHUB_COMMITS_SQL,
+    STG_GITHUB_ISSUES_SQL,
+    STG_GITHUB_PULL_REQUESTS_SQL,
+)
 
 def months(n: int) -> F.Column:
     return F.expr(f"INTERVAL {n} MONTH")
@@ -510,3 +522,296 @@ def bot_share_monthly(stg_commits: DataFrame, stg_pull_requests: DataFrame, stg_
     bots = F.col("bot_prs") + F.col("bot_issues") + F.col("bot_commits")
     total = F.col("prs") + F.col("issues") + F.col("commits")
     return out.withColumn("bot_share", F.try_divide(bots.cast("double"), total))
+
+
+# Reference SQL (DuckDB dialect), written as direct brute force over the
+# model SQL, with the default parameters: start_date 2023-01-01, as_of
+# 2026-07-15 (current month and quarter both start 2026-07-01).
+MONTHS_SQL = (
+    "select unnest(generate_series(timestamp '2023-01-01', timestamp '2026-06-01', interval 1 month)) as month"
+)
+IN_MONTHS = "between timestamp '2023-01-01' and timestamp '2026-06-01'"
+
+ISSUES_MONTHLY_FILLED_SQL = f"""
+with f as ({FACT_ISSUES_SQL}),
+cal as ({MONTHS_SQL}),
+o as (select date_trunc('month', created_at) as m, count(*) as n from f group by 1),
+c as (select date_trunc('month', closed_at) as m, count(*) as n from f where is_closed group by 1),
+j as (
+  select cal.month, coalesce(o.n, 0)::bigint as opened_count, coalesce(c.n, 0)::bigint as closed_count
+  from cal left join o on o.m = cal.month left join c on c.m = cal.month
+),
+r as (select *, closed_count::double / nullif(opened_count, 0) as closed_to_opened_ratio from j)
+select month, opened_count, closed_count, closed_to_opened_ratio,
+       closed_to_opened_ratio - lag(closed_to_opened_ratio) over (order by month) as ratio_mom_change
+from r
+"""
+
+LABELLED_ISSUES_SQL = f"""
+select distinct record_id, created_at, closed_at, date_sub('hour', created_at, closed_at) as resolution_time_hours, label
+from (
+  select record_id, created_at, closed_at, lower(regexp_replace(n, '^\\s+|\\s+$', '', 'g')) as label
+  from (
+    select record_id,
+           try_cast(json_extract_string(data, '$.created_at') as timestamptz) at time zone 'UTC' as created_at,
+           try_cast(json_extract_string(data, '$.closed_at') as timestamptz) at time zone 'UTC' as closed_at,
+           unnest(json_extract_string(data, '$.labels[*].name')) as n
+    from ({LATEST_RAW_SQL.format(table="raw_issues")})
+  )
+)
+where label is not null and label <> ''
+"""
+
+ISSUES_BY_LABEL_MONTHLY_SQL = f"""
+with l as ({LABELLED_ISSUES_SQL}),
+o as (select date_trunc('month', created_at) as month, label, count(*) as opened_count from l group by all),
+c as (select date_trunc('month', closed_at) as month, label, count(*) as closed_count
+      from l where closed_at is not null group by all)
+select coalesce(o.month, c.month) as month, coalesce(o.label, c.label) as label,
+       coalesce(opened_count, 0)::bigint as opened_count, coalesce(closed_count, 0)::bigint as closed_count
+from o full join c on o.month = c.month and o.label = c.label
+where coalesce(o.month, c.month) {IN_MONTHS}
+"""
+
+OPEN_ISSUE_BACKLOG_MONTHLY_SQL = f"""
+with f as ({FACT_ISSUES_SQL}), cal as ({MONTHS_SQL})
+select month, (select count(*) from f
+               where created_at < month + interval 1 month
+                 and (closed_at is null or closed_at >= month + interval 1 month))::bigint as open_issues
+from cal
+"""
+
+CONCENTRATION_THRESHOLD_SWEEP_SQL = f"""
+with n as ({MERGES_PER_AUTHOR_QUARTER_SQL}),
+r as (
+  select quarter, n, sum(n) over (partition by quarter) as tot,
+         sum(n) over (partition by quarter order by n desc, author_id
+                      rows between unbounded preceding and current row) as run,
+         row_number() over (partition by quarter order by n desc, author_id) as rk
+  from n
+),
+t as (select unnest([0.5, 0.8, 0.9]) as threshold)
+select quarter, threshold, tot::bigint as total_quarter_prs, min(rk)::bigint as contributors_needed
+from r, t where run::double / nullif(tot, 0) >= threshold
+group by quarter, threshold, tot
+"""
+
+TOP_CONTRIBUTORS_PER_QUARTER_SQL = f"""
+with n as (select * from ({MERGES_PER_AUTHOR_QUARTER_SQL}) where author_id is not null),
+r as (select quarter, author_id, n,
+             row_number() over (partition by quarter order by n desc, author_id) as rk,
+             sum(n) over (partition by quarter) as tot from n)
+select quarter, rk::int as rank, author_id, n::bigint as merged_prs, n::double / nullif(tot, 0) as share
+from r where rk <= 5
+"""
+
+ABANDONED_PULL_REQUESTS_MONTHLY_SQL = f"""
+select date_trunc('month', closed_at) as month, count(*)::bigint as closed_prs,
+       (count(*) filter (where merged_at is null))::bigint as closed_unmerged,
+       (count(*) filter (where merged_at is null))::double / count(*) as unmerged_share
+from ({STG_GITHUB_PULL_REQUESTS_SQL})
+where closed_at is not null and date_trunc('month', closed_at) {IN_MONTHS}
+group by 1
+"""
+
+PR_CYCLE_TIME_PERCENTILES_MONTHLY_SQL = f"""
+with v as (
+  select date_trunc('month', merged_at) as month, cycle_time_hours as x from ({FACT_PULL_REQUESTS_SQL})
+  where is_merged and not is_draft and not is_bot and merged_at < timestamp '2026-07-01'
+    and cycle_time_hours is not null and date_trunc('month', merged_at) >= timestamp '2023-01-01'
+),
+r as (select month, x, row_number() over (partition by month order by x) as rn,
+             count(*) over (partition by month) as n from v)
+select month, max(n)::bigint as merged_prs,
+       min(x) filter (where rn * 2 >= n) as p50_hours,
+       min(x) filter (where rn * 10 >= n * 9) as p90_hours,
+       max(x) as max_hours
+from r group by month
+"""
+
+STALE_OPEN_PULL_REQUESTS_SQL = f"""
+select pr_number, author_id, is_draft, is_bot, created_at,
+       date_sub('day', created_at, timestamp '2026-07-15') as age_days
+from ({STG_GITHUB_PULL_REQUESTS_SQL})
+where closed_at is null and merged_at is null and created_at < timestamp '2026-06-15'
+"""
+
+FIRST_PR_OUTCOMES_SQL = f"""
+with f as (select * from ({FACT_PULL_REQUESTS_SQL})
+           where not is_bot and author_id is not null and created_at is not null),
+r as (select *, row_number() over (partition by author_id
+                                   order by created_at, pr_number is null, pr_number, is_merged) as rn from f)
+select date_trunc('quarter', created_at) as quarter, count(*)::bigint as first_prs,
+       (count(*) filter (where is_merged))::bigint as first_prs_merged,
+       (count(*) filter (where is_merged))::double / count(*) as first_pr_merge_rate
+from r where rn = 1 and date_trunc('quarter', created_at) {IN_MONTHS}
+group by 1
+"""
+
+
+def _agreed_sql(c: str) -> str:
+    return f"case when min({c}) is not distinct from max({c}) and count({c}) = count(*) then max({c}) end"
+
+
+MERGED_PR_LINKS_SQL = f"""
+with c as (
+  select commit_sha, {_agreed_sql("author_id")} as merger_id, {_agreed_sql("is_merge_commit")} as imc,
+         {_agreed_sql("authored_at")} as authored_at
+  from ({STG_GITHUB_COMMITS_SQL}) where commit_sha is not null group by 1
+),
+p as (select * from ({STG_GITHUB_PULL_REQUESTS_SQL}) where merged_at is not null)
+select p.pr_number, p.author_id, p.merge_commit_sha, c.commit_sha is not null as commit_found, c.merger_id,
+       case when c.imc then 'merge' when not c.imc then 'squash' end as merge_kind,
+       date_sub('hour', p.merged_at, c.authored_at) as landed_gap_hours, p.merged_at
+from p left join c on p.merge_commit_sha = c.commit_sha
+"""
+
+MERGED_PR_COMMIT_LINKS_SQL = f"""
+select pr_number, author_id, merge_commit_sha, commit_found, merger_id, merge_kind, landed_gap_hours
+from ({MERGED_PR_LINKS_SQL})
+"""
+
+MERGES_PER_MERGER_QUARTERLY_SQL = f"""
+select date_trunc('quarter', merged_at) as quarter, merger_id, count(*)::bigint as merged_prs,
+       count(distinct author_id)::bigint as distinct_authors,
+       (count(*) filter (where author_id = merger_id))::bigint as self_merges
+from ({MERGED_PR_LINKS_SQL})
+where merge_kind = 'merge' and merger_id is not null
+  and merged_at >= timestamp '2023-01-01' and merged_at < timestamp '2026-07-01'
+group by 1, 2
+"""
+
+MONTHLY_KPI_SUMMARY_SQL = f"""
+select coalesce(i.month, p.month) as month, opened_count, closed_count, closed_to_opened_ratio,
+       total_merged_prs, avg_cycle_time_hours, ratio_mom_change, cycle_time_mom_change
+from ({FACT_ISSUES_MONTHLY_SQL}) i full join ({FACT_PULL_REQUESTS_MONTHLY_SQL}) p on i.month = p.month
+"""
+
+COMMIT_ACTIVITY_MONTHLY_SQL = f"""
+select date_trunc('month', authored_at) as month, count(*)::bigint as commits,
+       (count(*) filter (where is_merge_commit))::bigint as merge_commits,
+       (count(*) filter (where is_bot))::bigint as bot_commits,
+       count(distinct author_id)::bigint as distinct_authors,
+       (count(*) filter (where author_id is null))::bigint as unlinked_commits
+from ({STG_GITHUB_COMMITS_SQL}) where date_trunc('month', authored_at) {IN_MONTHS}
+group by 1
+"""
+
+WEEKDAY_HOUR_COMMIT_ACTIVITY_SQL = f"""
+with g as (select w, h from range(1, 8) t(w), range(0, 24) s(h)),
+c as (
+  select isodow(authored_at) as w, hour(authored_at) as h, count(*) as commits,
+         count(distinct author_id) as da, count(*) filter (where is_bot) as bc
+  from ({STG_GITHUB_COMMITS_SQL}) where authored_at is not null group by 1, 2
+)
+select g.w::int as weekday, g.h::int as hour, coalesce(commits, 0)::bigint as commits,
+       coalesce(da, 0)::bigint as distinct_authors, coalesce(bc, 0)::bigint as bot_commits
+from g left join c on c.w = g.w and c.h = g.h
+"""
+
+NEW_CONTRIBUTORS_MONTHLY_SQL = f"""
+select date_trunc('month', first_contribution_at) as month, count(*)::bigint as new_contributors,
+       (count(*) filter (where not is_bot))::bigint as new_humans,
+       (count(*) filter (where is_bot))::bigint as new_bots
+from ({DIM_CONTRIBUTORS_SQL}) where date_trunc('month', first_contribution_at) {IN_MONTHS}
+group by 1
+"""
+
+CONTRIBUTOR_RETENTION_QUARTERLY_SQL = f"""
+with d as ({DIM_CONTRIBUTORS_SQL}),
+c as (select distinct author_id, date_trunc('quarter', contribution_at) as q from ({CONTRIBUTIONS_SQL})
+      where author_id is not null and contribution_at is not null),
+co as (select author_id, date_trunc('quarter', first_contribution_at) as cq from d
+       where date_trunc('quarter', first_contribution_at) {IN_MONTHS}),
+sizes as (select cq, count(*) as size from co group by cq),
+g as (select cq, size, unnest(generate_series(cq, timestamp '2026-04-01', interval 3 month)) as q from sizes)
+select g.cq as cohort_quarter, g.q as quarter, (date_diff('month', g.cq, g.q) // 3)::int as quarter_index,
+       g.size::bigint as cohort_size,
+       (select count(*) from co join c using (author_id) where co.cq = g.cq and c.q = g.q)::bigint as active_authors
+from g
+"""
+
+ROLLING_90D_ACTIVE_CONTRIBUTORS_SQL = f"""
+with c as (select distinct author_id, cast(contribution_at as date) as d from ({CONTRIBUTIONS_SQL})
+           where author_id is not null and contribution_at is not null),
+h as (select author_id, not coalesce(is_bot, true) as human from ({DIM_CONTRIBUTORS_SQL})),
+days as (select cast(unnest(generate_series(date '2023-01-01', date '2026-07-14', interval 1 day)) as date) as day)
+select day, count(distinct c.author_id)::bigint as active_contributors,
+       count(distinct case when h.human then c.author_id end)::bigint as active_humans
+from days left join c on c.d between day - 89 and day left join h on h.author_id = c.author_id
+group by day
+"""
+
+TIME_TO_FIRST_MERGE_SQL = f"""
+with d as ({DIM_CONTRIBUTORS_SQL}),
+m as (select author_id, min(merged_at) as fm from ({FACT_PULL_REQUESTS_SQL}) where is_merged group by 1)
+select d.author_id, d.first_contribution_at, m.fm as first_merged_at,
+       date_sub('hour', d.first_contribution_at, m.fm) as hours_to_first_merge
+from d left join m on m.author_id = d.author_id where not d.is_bot
+"""
+
+BOT_SHARE_MONTHLY_SQL = f"""
+with cal as ({MONTHS_SQL}),
+p as (select date_trunc('month', created_at) as m, count(*) as n, count(*) filter (where is_bot) as b
+      from ({STG_GITHUB_PULL_REQUESTS_SQL}) group by 1),
+i as (select date_trunc('month', created_at) as m, count(*) as n, count(*) filter (where is_bot) as b
+      from ({STG_GITHUB_ISSUES_SQL}) group by 1),
+c as (select date_trunc('month', authored_at) as m, count(*) as n, count(*) filter (where is_bot) as b
+      from ({STG_GITHUB_COMMITS_SQL}) group by 1),
+j as (
+  select cal.month, coalesce(p.n, 0)::bigint as prs, coalesce(p.b, 0)::bigint as bot_prs,
+         coalesce(i.n, 0)::bigint as issues, coalesce(i.b, 0)::bigint as bot_issues,
+         coalesce(c.n, 0)::bigint as commits, coalesce(c.b, 0)::bigint as bot_commits
+  from cal left join p on p.m = cal.month left join i on i.m = cal.month left join c on c.m = cal.month
+)
+select *, (bot_prs + bot_issues + bot_commits)::double / nullif(prs + issues + commits, 0) as bot_share from j
+"""
+
+ISSUE_RESOLUTION_BY_LABEL_SQL = f"""
+with l as ({LABELLED_ISSUES_SQL}),
+b as (select label, count(*) as issues, count(*) filter (where closed_at is not null) as closed_issues,
+             avg(resolution_time_hours) filter (where closed_at is not null) as avg_resolution_hours
+      from l group by 1),
+r as (select label, resolution_time_hours as x,
+             row_number() over (partition by label order by resolution_time_hours) as rn,
+             count(*) over (partition by label) as n
+      from l where closed_at is not null and resolution_time_hours is not null),
+m as (select label, min(x) filter (where rn * 2 >= n) as med from r group by 1)
+select b.label, b.issues::bigint as issues, b.closed_issues::bigint as closed_issues, b.avg_resolution_hours,
+       m.med::bigint as median_resolution_hours
+from b left join m on m.label = b.label
+"""
+
+LABEL_COOCCURRENCE_SQL = f"""
+with l as (select distinct record_id, label from ({LABELLED_ISSUES_SQL})),
+p as (select a.label as label_a, b.label as label_b, count(*) as issues
+      from l a join l b on a.record_id = b.record_id and a.label < b.label group by 1, 2),
+n as (select label, count(*) as n from l group by 1)
+select label_a, label_b, issues::bigint as issues, issues::double / (na.n + nb.n - issues) as jaccard
+from p join n na on na.label = p.label_a join n nb on nb.label = p.label_b
+"""
+
+ACTIVITIES_SQL = f"""
+select author_id, author_login, is_bot, contribution_at, source from ({CONTRIBUTIONS_SQL})
+union all
+select author_id, author_login, is_bot, created_at as contribution_at, 'issue' as source from ({STG_GITHUB_ISSUES_SQL})
+"""
+
+DIM_USERS_SQL = f"""
+with a as (select * from ({ACTIVITIES_SQL}) where author_id is not null),
+l as (select author_id, author_login from a
+      qualify row_number() over (partition by author_id
+                                 order by contribution_at desc nulls last, author_login desc nulls last) = 1),
+g as (select author_id, bool_or(is_bot) as is_bot, min(contribution_at) as f, max(contribution_at) as t,
+             count(*) filter (where source <> 'issue') = 0 as io
+      from a group by 1)
+select g.author_id, l.author_login, g.is_bot, g.f as first_activity_at, g.t as last_activity_at, g.io as issue_only
+from g join l on l.author_id = g.author_id
+"""
+
+LOGIN_HISTORY_SQL = f"""
+with a as (select * from ({ACTIVITIES_SQL}) where author_id is not null and author_login is not null),
+p as (select author_id, author_login, min(contribution_at) as first_seen_at, max(contribution_at) as last_seen_at,
+             count(*)::bigint as sightings from a group by 1, 2)
+select * from p where author_id in (select author_id from p group by 1 having count(*) >= 2)
+"""

@@ -67,3 +67,52 @@ def draft_to_ready_pull_requests(raw_pull_requests: DataFrame) -> DataFrame:
         "ready_loaded_at",
         F.col("_latest.merged_at").isNotNull().alias("merged"),
     )
+
+
+# Reference SQL (DuckDB dialect).
+def _per_load_sql(table: str) -> str:
+    return (
+        f"select * from {table} qualify row_number() over "
+        "(partition by record_id, loaded_at order by batch_id desc, data desc) = 1"
+    )
+
+
+def _ts(path: str) -> str:
+    return f"try_cast(json_extract_string(data, '$.{path}') as timestamptz) at time zone 'UTC'"
+
+
+PULL_REQUEST_SNAPSHOT_HISTORY_SQL = f"""
+select record_id, json_extract_string(data, '$.number') as pr_number, json_extract_string(data, '$.state') as state,
+       case json_extract_string(data, '$.draft') when 'true' then true when 'false' then false end as is_draft,
+       {_ts("merged_at")} as merged_at,
+       loaded_at as valid_from,
+       lead(loaded_at) over (partition by record_id order by loaded_at) as valid_to,
+       lead(loaded_at) over (partition by record_id order by loaded_at) is null as is_current
+from ({_per_load_sql("raw_pull_requests")})
+"""
+
+REOPENED_ISSUES_SQL = f"""
+with t as (select record_id, loaded_at, json_extract_string(data, '$.number') as num, {_ts("closed_at")} as closed
+           from ({_per_load_sql("raw_issues")})),
+r as (select *, lag(closed) over (partition by record_id order by loaded_at) as prev from t),
+a as (select record_id, count(*) filter (where prev is not null and closed is null) as reopen_count,
+             min(closed) as first_closed_at from r group by 1),
+latest as (select record_id, num, closed from t
+           qualify row_number() over (partition by record_id order by loaded_at desc) = 1)
+select a.record_id, latest.num as issue_number, a.reopen_count::bigint as reopen_count, a.first_closed_at,
+       latest.closed is null as currently_open
+from a join latest on latest.record_id = a.record_id where a.reopen_count > 0
+"""
+
+DRAFT_TO_READY_PULL_REQUESTS_SQL = f"""
+with t as (select record_id, loaded_at, json_extract_string(data, '$.number') as num,
+                  json_extract_string(data, '$.draft') as dr, {_ts("merged_at")} as m
+           from ({_per_load_sql("raw_pull_requests")})),
+fd as (select record_id, min(loaded_at) as fd from t where dr = 'true' group by 1),
+rd as (select t.record_id, min(t.loaded_at) as rd from t join fd on fd.record_id = t.record_id
+       where t.dr = 'false' and t.loaded_at > fd.fd group by 1),
+latest as (select record_id, num, m from t qualify row_number() over (partition by record_id order by loaded_at desc) = 1)
+select rd.record_id, latest.num as pr_number, fd.fd as first_draft_loaded_at, rd.rd as ready_loaded_at,
+       latest.m is not null as merged
+from rd join fd on fd.record_id = rd.record_id join latest on latest.record_id = rd.record_id
+"""
