@@ -53,37 +53,51 @@ def stg_github_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Pull request fact with merge flag and cycle hours (view and table)."""
-    return _models(spark, folder).fact_pull_requests()
+    models = _models(spark, folder)
+    models.upstream_of("fact_pull_requests")
+    return models.fact_pull_requests()
 
 
 def fact_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Issue fact with closed flag and resolution hours (view and table)."""
-    return _models(spark, folder).fact_issues()
+    models = _models(spark, folder)
+    models.upstream_of("fact_issues")
+    return models.fact_issues()
 
 
 def dim_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Contributor dimension from commits and pull requests."""
-    return _models(spark, folder).dim_contributors()
+    models = _models(spark, folder)
+    models.upstream_of("dim_contributors")
+    return models.dim_contributors()
 
 
 def fact_issues_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 1: issue opens, closes and their ratio per complete month."""
-    return _models(spark, folder).fact_issues_monthly()
+    models = _models(spark, folder)
+    models.upstream_of("fact_issues_monthly")
+    return models.fact_issues_monthly()
 
 
 def fact_pull_requests_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 2: merged human pull requests and mean cycle time per complete month."""
-    return _models(spark, folder).fact_pull_requests_monthly()
+    models = _models(spark, folder)
+    models.upstream_of("fact_pull_requests_monthly")
+    return models.fact_pull_requests_monthly()
 
 
 def mart_contributor_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 3: bus factor per complete quarter."""
-    return _models(spark, folder).mart_contributor_concentration()
+    models = _models(spark, folder)
+    models.upstream_of("mart_contributor_concentration")
+    return models.mart_contributor_concentration()
 
 
 def mart_contributor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Activity of each active human contributor, busiest first."""
-    return _models(spark, folder).mart_contributor_activity()
+    models = _models(spark, folder)
+    models.upstream_of("mart_contributor_activity")
+    return models.mart_contributor_activity()
 
 
 # ---------------------------------------------------------------- loading

@@ -8,6 +8,7 @@ are stored as table and column comments.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.session import new_run_dir
 
 
+_CATALOG_LOCK = threading.Lock()
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -40,7 +44,9 @@ class Warehouse:
 
     def ensure_namespace(self, layer: str) -> str:
         ns = self.namespace(layer)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION {_quote(self.root + '/' + layer)}")
+        with _CATALOG_LOCK:
+            if not self.spark.catalog.databaseExists(ns):
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION {_quote(self.root + '/' + layer)}")
         return ns
 
     def publish_table(
