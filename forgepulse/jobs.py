@@ -16,7 +16,19 @@ from forgepulse.params import DEFAULT
 from forgepulse.functions.columns import utc_instant
 from forgepulse.operators import graph
 from forgepulse.operators.snapshots import latest_snapshot
-from forgepulse.plans import analytics, contributors, facts, history, kpis, learn, maintenance, quality, staging, upsert
+from forgepulse.plans import (
+    analytics,
+    commit_graph,
+    contributors,
+    facts,
+    history,
+    kpis,
+    learn,
+    maintenance,
+    quality,
+    staging,
+    upsert,
+)
 from forgepulse.plans.build import build_summary, run_sql
 from forgepulse.plans.models import ModelBuild
 from forgepulse.session import ensure_checkpoint_dir, materialize, new_run_dir, use_utc
@@ -635,3 +647,9 @@ LOAD_WATERMARKS_SQL = maintenance.LOAD_WATERMARKS_SQL.format(since=DEFAULT.since
 SOURCE_FRESHNESS_SQL = maintenance.SOURCE_FRESHNESS_SQL.format(
     now=FRESHNESS_NOW.replace("T", " ").replace("Z", "+00"), max_age_hours=24
 )
+
+
+def commit_generation_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Generation number of every stored commit in the commit graph."""
+    use_utc(spark)
+    return commit_graph.commit_generation_numbers(RawTables.load(spark, folder).commits)

@@ -97,3 +97,86 @@ def pagerank(
         if agg["delta"] < tol:
             break
     return rank
+
+
+def dag_levels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 500, trace=None) -> DataFrame:
+    """Level of every vertex: 1 without parents, else 1 + the greatest parent
+    level; null for vertices on a cycle or descending from one.
+
+    ``nodes`` has ``id``; ``edges`` has ``child`` and ``parent``. Every round
+    (1) settles edges whose parent has a level, (2) rewires each edge whose
+    parent has exactly one open edge left to that parent's parent, adding
+    the offsets (pointer jumping: one edge in, one edge out, so the edge
+    list never grows), and (3) merges parallel edges keeping the longest.
+    Single-parent chains shrink by half per round and a merge whose sides
+    lead back to one ancestor becomes single-parent, so commit histories
+    settle in a number of rounds that grows with the logarithm of their
+    depth. A self-loop, or a round without progress, marks what remains as
+    cyclic.
+    """
+    e = edges.select(F.col("child").alias("c"), F.col("parent").alias("p")).distinct()
+    edge = materialize(e.select("c", "p", F.lit(1).cast("bigint").alias("w")), "levels-edges")
+    parents = edge.select(F.col("c").alias("v")).distinct().withColumn("_has", F.lit(True))
+    state = materialize(
+        nodes.select(F.col("id").alias("v")).join(parents, "v", "left").select(
+            "v",
+            F.when(F.col("_has").isNull(), F.lit(1).cast("bigint")).alias("known"),
+            F.lit(False).alias("poison"),
+            F.col("_has").isNull().alias("done"),
+        ),
+        "levels-state",
+    )
+    last = None
+    for r in range(max_rounds):
+        settled = state.filter("done").select(F.col("v").alias("p"), F.col("known").alias("pk"), F.col("poison").alias("pp"))
+        settled_gain = edge.join(settled, "p").select(
+            F.col("c").alias("v"), (F.col("pk") + F.col("w")).alias("g"), F.col("pp").alias("gp")
+        )
+        open_e = edge.join(settled.select("p"), "p", "left_anti")
+        loops = open_e.filter(F.col("c") == F.col("p")).select(F.col("c").alias("v")).distinct()
+        single = (
+            open_e.groupBy(F.col("c").alias("p")).agg(F.count(F.lit(1)).alias("k"), F.first("p").alias("q"), F.first("w").alias("w2"))
+            .filter("k = 1").drop("k")
+        )
+        # level of the parent so far, from its already settled edges
+        partial = state.join(settled_gain.groupBy("v").agg(F.max("g").alias("g"), F.max("gp").alias("gp")), "v", "left").select(
+            F.col("v").alias("p"), F.greatest("known", "g").alias("pk"),
+            (F.col("poison") | F.coalesce("gp", F.lit(False))).alias("pp"),
+        )
+        jumped = open_e.join(single, "p").join(partial, "p").filter(F.col("c") != F.col("p"))
+        jump_gain = jumped.filter(F.col("pk").isNotNull() | F.col("pp")).select(
+            F.col("c").alias("v"), (F.col("pk") + F.col("w")).alias("g"), F.col("pp").alias("gp")
+        )
+        rewired = jumped.select("c", F.col("q").alias("p"), (F.col("w") + F.col("w2")).alias("w"))
+        kept = open_e.join(single.select("p"), "p", "left_anti")
+        new_edge = materialize(
+            rewired.unionByName(kept).join(loops.withColumnRenamed("v", "c"), "c", "left_anti")
+            .groupBy("c", "p").agg(F.max("w").alias("w")),
+            "levels-edges",
+        )
+        gains = settled_gain.unionByName(jump_gain).groupBy("v").agg(F.max("g").alias("g"), F.max("gp").alias("gp"))
+        still_open = new_edge.select(F.col("c").alias("v")).distinct().withColumn("_open", F.lit(True))
+        state = materialize(
+            state.join(gains, "v", "left")
+            .join(loops.withColumn("_loop", F.lit(True)), "v", "left")
+            .join(still_open, "v", "left")
+            .select(
+                "v",
+                F.greatest("known", "g").alias("known"),
+                (F.col("poison") | F.coalesce("gp", F.lit(False)) | F.coalesce("_loop", F.lit(False))).alias("poison"),
+                F.col("_open").isNull().alias("done"),
+            ),
+            "levels-state",
+        )
+        stats = new_edge.agg(F.count(F.lit(1)), F.coalesce(F.sum("w"), F.lit(0))).first()
+        done = state.filter("done").count()
+        now = (stats[0], stats[1], done)
+        if trace is not None:
+            trace(r, *now)
+        if stats[0] == 0 or now == last:
+            break
+        edge, last = new_edge, now
+    return state.select(
+        F.col("v").alias("id"),
+        F.when(F.col("done") & ~F.col("poison"), F.col("known")).alias("level"),
+    )

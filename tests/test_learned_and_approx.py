@@ -143,3 +143,46 @@ def test_staging_unchanged_by_compaction(spark, data_root):
     got = normalize([tuple(r) for r in staging.stg_github_pull_requests(part).collect()])
     want = normalize([tuple(r) for r in jobs.stg_github_pull_requests(spark, folder).collect()])
     assert got == want
+
+
+def test_commit_generations_match_topological_order(spark, data_root):
+    from forgepulse.plans.commit_graph import commit_edges
+
+    folder = f"{data_root}/odd"
+    raw = spark.read.parquet(f"{folder}/raw_commits.parquet")
+    nodes, edges = commit_edges(raw)
+    ids = [r["id"] for r in nodes.collect()]
+    parents = collections.defaultdict(set)
+    children = collections.defaultdict(set)
+    for r in edges.collect():
+        parents[r["child"]].add(r["parent"])
+        children[r["parent"]].add(r["child"])
+    waiting = {n: len(parents[n]) for n in ids}
+    level = {n: 1 for n in ids if waiting[n] == 0}
+    frontier = list(level)
+    while frontier:
+        nxt = []
+        for n in frontier:
+            for c in children[n]:
+                waiting[c] -= 1
+                level[c] = max(level.get(c, 0), level[n] + 1)
+                if waiting[c] == 0:
+                    nxt.append(c)
+        frontier = nxt
+    want = sorted((n, len(parents[n]), level[n] if waiting[n] == 0 else None) for n in ids)
+    got = sorted(tuple(r) for r in jobs.commit_generation_numbers(spark, folder).collect())
+    assert got == want
+
+
+def test_generation_levels_on_a_tiny_graph_with_a_cycle(spark):
+    from forgepulse.operators.graph import dag_levels
+
+    # made-up graph: a diamond a <- b, a <- c, {b, c} <- d; a chain d <- e;
+    # a cycle x <- y <- x with z hanging below it
+    nodes = spark.createDataFrame([(n,) for n in "abcdexyz"], "id string")
+    edges = spark.createDataFrame(
+        [("b", "a"), ("c", "a"), ("d", "b"), ("d", "c"), ("e", "d"), ("y", "x"), ("x", "y"), ("z", "y")],
+        "child string, parent string",
+    )
+    got = {r["id"]: r["level"] for r in dag_levels(nodes, edges).collect()}
+    assert got == {"a": 1, "b": 2, "c": 2, "d": 3, "e": 4, "x": None, "y": None, "z": None}
