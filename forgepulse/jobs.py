@@ -633,7 +633,7 @@ def issue_label_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     return learn.issue_label_suggestion(RawTables.load(spark, folder).issues)
 
 
-# Reference SQL (DuckDB dialect) with the loader jobs' fixed parameters.
+# Oracle SQL (DuckDB dialect) with the loader jobs' fixed parameters.
 _RUN_SQL_PARAMS = {
     "since": DEFAULT.since,
     "batch_id": SCHEDULED_RUN.batch_id,

@@ -524,7 +524,7 @@ def bot_share_monthly(stg_commits: DataFrame, stg_pull_requests: DataFrame, stg_
     return out.withColumn("bot_share", F.try_divide(bots.cast("double"), total))
 
 
-# Reference SQL (DuckDB dialect), written as direct brute force over the
+# Oracle SQL (DuckDB dialect), written as direct brute force over the
 # model SQL, with the default parameters: start_date 2023-01-01, as_of
 # 2026-07-15 (current month and quarter both start 2026-07-01).
 MONTHS_SQL = (

@@ -96,7 +96,7 @@ def login_history(stg_commits: DataFrame, stg_pull_requests: DataFrame, stg_issu
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Oracle SQL (DuckDB dialect).
 CONTRIBUTIONS_SQL = f"""
 select author_id, author_login, is_bot, authored_at as contribution_at, 'commit' as source
 from ({STG_GITHUB_COMMITS_SQL})

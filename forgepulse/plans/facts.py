@@ -61,7 +61,7 @@ fact_pull_requests = int_pull_requests
 fact_issues = int_issues
 
 
-# Reference SQL (DuckDB dialect); ``date_sub`` counts whole elapsed hours,
+# Oracle SQL (DuckDB dialect); ``date_sub`` counts whole elapsed hours,
 # truncated toward zero.
 
 FACT_PULL_REQUESTS_SQL = f"""

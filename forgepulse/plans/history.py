@@ -69,7 +69,7 @@ def draft_to_ready_pull_requests(raw_pull_requests: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Oracle SQL (DuckDB dialect).
 def _per_load_sql(table: str) -> str:
     return (
         f"select * from {table} qualify row_number() over "

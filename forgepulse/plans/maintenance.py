@@ -192,7 +192,7 @@ def compact_raw_duplicates(store: RawStore, table: str) -> None:
         store.spark.catalog.dropTempView(view)
 
 
-# Reference SQL (DuckDB dialect); {since} and {now} are parameters.
+# Oracle SQL (DuckDB dialect); {since} and {now} are parameters.
 LOAD_WATERMARKS_SQL = " union all ".join(
     f"select '{feed.table}' as table_name, '{feed.ts_path}' as json_path, "
     f"coalesce(max(json_extract_string(data, '$.{feed.ts_path}')), '{{since}}') as watermark from {feed.table}"

@@ -123,7 +123,7 @@ def _relation_sql() -> dict[str, str]:
     }
 
 
-# Reference SQL (DuckDB dialect) over the model SQL.
+# Oracle SQL (DuckDB dialect) over the model SQL.
 _REL = _relation_sql()
 
 CHECK_NOT_NULL_SQL = " union all ".join(

@@ -97,7 +97,7 @@ def stg_github_issues(raw_issues: DataFrame) -> DataFrame:
     return typed_issues(latest_snapshot(raw_issues))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views
+# Oracle SQL (DuckDB dialect) over the raw tables registered as views
 # under their own names; tests compare each model with it. Timestamps are
 # naive UTC.
 LATEST_RAW_SQL = """

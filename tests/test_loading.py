@@ -1,4 +1,4 @@
-"""Loader and raw-table reports against reference SQL, plus load-run laws."""
+"""Loader and raw-table reports against oracle SQL, plus load-run laws."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,13 +21,13 @@ SCALES = ["sf0.01", "odd"]
         ("ingest_issues", ingest.INGEST_ISSUES_SQL),
     ],
 )
-def test_ingest_appends_what_reference_sql_selects(spark, data_root, scale, name, sql):
+def test_ingest_appends_what_oracle_sql_selects(spark, data_root, scale, name, sql):
     folder = f"{data_root}/{scale}"
     assert_same(getattr(jobs, name)(spark, folder), folder, sql.format(**RUN), json_cols=("data",))
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_reports_match_reference_sql(spark, data_root, scale):
+def test_reports_match_oracle_sql(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same(jobs.issue_feed_split(spark, folder), folder, ingest.ISSUE_FEED_SPLIT_SQL.format(**RUN))
     assert_same(jobs.load_watermarks(spark, folder), folder, maintenance.LOAD_WATERMARKS_SQL.format(**RUN))

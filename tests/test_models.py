@@ -1,4 +1,4 @@
-"""The published models equal their reference SQL, on clean and on odd data."""
+"""The published models equal their oracle SQL, on clean and on odd data."""
 
 import pytest
 
@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,json_cols", CASES, ids=[c[0] for c in CASES])
-def test_model_matches_reference_sql(spark, data_root, scale, name, sql, json_cols):
+def test_model_matches_oracle_sql(spark, data_root, scale, name, sql, json_cols):
     folder = f"{data_root}/{scale}"
     assert_same(getattr(jobs, name)(spark, folder), folder, sql, json_cols)

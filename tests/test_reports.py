@@ -1,4 +1,4 @@
-"""Reports, history and checks equal their brute-force reference SQL."""
+"""Reports, history and checks equal their brute-force oracle SQL."""
 
 import pytest
 
@@ -38,13 +38,13 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, data_root, scale, name, sql):
+def test_report_matches_oracle_sql(spark, data_root, scale, name, sql):
     folder = f"{data_root}/{scale}"
     assert_same(getattr(jobs, name)(spark, folder), folder, sql)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_checks_match_reference_sql(spark, data_root, scale):
+def test_checks_match_oracle_sql(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same(jobs.quality_report(spark, folder), folder, quality.QUALITY_REPORT_SQL)
     assert_same(jobs.check_not_null(spark, folder), folder, quality.CHECK_NOT_NULL_SQL)
