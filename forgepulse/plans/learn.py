@@ -10,8 +10,8 @@ on earlier days.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -216,12 +216,19 @@ def issue_texts(raw_issues: DataFrame) -> DataFrame:
     )
 
 
-def issue_label_suggestion(raw_issues: DataFrame, min_issues: int = 5, threshold: float = 0.5) -> DataFrame:
+def issue_label_suggestion(
+    raw_issues: DataFrame, min_issues: int = 5, threshold: float = 0.5, holdout: float = 0.0
+) -> DataFrame:
     """Suggest normalised labels for unlabelled issues from their full title and body.
 
-    One TF-IDF featurisation is shared by a binary logistic regression per
-    label seen on at least ``min_issues`` issues. Every unlabelled issue gets
-    its best label, plus any other label scoring at least ``threshold``.
+    Text is featurised once (tokens, stop words removed, hashed term
+    frequencies, IDF). Every (labelled issue, label) pair is one training
+    row of a single multinomial Naive Bayes model over the labels seen on at
+    least ``min_issues`` issues, fitted in one pass. Each unlabelled issue
+    gets its most probable label, plus any other label whose probability is
+    at least ``threshold``. With ``holdout`` > 0 that share of labelled
+    issues (chosen by a hash of the record id) is kept out of training and
+    scored as well, flagged ``held_out``, to measure accuracy.
     """
     texts = materialize(issue_texts(raw_issues), "issue-texts")
     labelled = materialize(issue_labels(texts.select("record_id", "labels")).select("record_id", "label"), "issue-labels")
@@ -234,28 +241,27 @@ def issue_label_suggestion(raw_issues: DataFrame, min_issues: int = 5, threshold
         ]
     ).fit(texts)
     vec = materialize(featurize.transform(texts).select("record_id", "issue_number", "features"), "issue-vectors")
-    has_label = labelled.select("record_id").distinct()
-    train = vec.join(has_label, "record_id", "left_semi")
-    unlabelled = vec.join(has_label, "record_id", "left_anti")
-    counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_issues)
-    labels = sorted(r["label"] for r in counts.collect())
-    scored = []
-    for label in labels:
-        positive = labelled.filter(F.col("label") == label).select("record_id", F.lit(1.0).alias("label"))
-        data = train.join(positive, "record_id", "left").fillna(0.0, ["label"])
-        lr = LogisticRegression(maxIter=30, regParam=0.05).fit(data)
-        scored.append(
-            lr.transform(unlabelled).select(
-                "record_id", "issue_number", F.lit(label).alias("suggested_label"),
-                vector_to_array("probability")[1].alias("score"),
-            )
+    common = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_issues)
+    held = F.abs(F.xxhash64("record_id")) % 1000 < int(holdout * 1000)
+    pairs = labelled.join(common.select("label"), "label", "left_semi").filter(~held)
+    train = vec.join(pairs, "record_id")
+    unlabelled = vec.join(labelled.select("record_id"), "record_id", "left_anti").withColumn("held_out", F.lit(False))
+    if holdout > 0:
+        unlabelled = unlabelled.unionByName(
+            vec.join(labelled.select("record_id").distinct(), "record_id", "left_semi").filter(held)
+            .withColumn("held_out", F.lit(True))
         )
-    if not scored:
-        return unlabelled.select("record_id", "issue_number", F.lit(None).cast("string").alias("suggested_label"),
-                                 F.lit(None).cast("double").alias("score"), F.lit(None).cast("int").alias("rank"))
-    allscores = scored[0]
-    for s in scored[1:]:
-        allscores = allscores.unionByName(s)
+    indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc").fit(train)
+    model = NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="multinomial", smoothing=1.0).fit(
+        indexer.transform(train)
+    )
+    names = F.array(*[F.lit(x) for x in indexer.labelsArray[0]])
+    scored = model.transform(unlabelled).select(
+        "record_id", "issue_number", "held_out",
+        F.posexplode(vector_to_array("probability")).alias("i", "score"),
+    ).select(
+        "record_id", "issue_number", F.element_at(names, F.col("i") + 1).alias("suggested_label"), "score", "held_out"
+    )
     w = Window.partitionBy("record_id").orderBy(F.col("score").desc(), "suggested_label")
-    ranked = allscores.withColumn("rank", F.row_number().over(w))
+    ranked = scored.withColumn("rank", F.row_number().over(w))
     return ranked.filter((F.col("rank") == 1) | (F.col("score") >= threshold))

@@ -186,3 +186,20 @@ def test_generation_levels_on_a_tiny_graph_with_a_cycle(spark):
     )
     got = {r["id"]: r["level"] for r in dag_levels(nodes, edges).collect()}
     assert got == {"a": 1, "b": 2, "c": 2, "d": 3, "e": 4, "x": None, "y": None, "z": None}
+
+
+def test_label_suggestions_beat_the_majority_label_on_held_out_issues(spark, data_root):
+    from forgepulse.plans import learn
+    from forgepulse.plans.analytics import issue_labels
+
+    raw = spark.read.parquet(f"{data_root}/sf0.1/raw_issues.parquet")
+    out = learn.issue_label_suggestion(raw, holdout=0.3).filter("held_out and rank = 1").collect()
+    truth = collections.defaultdict(set)
+    for r in issue_labels(learn.issue_texts(raw).select("record_id", "labels")).collect():
+        truth[r["record_id"]].add(r["label"])
+    hits = sum(r["suggested_label"] in truth[r["record_id"]] for r in out)
+    counts = collections.Counter(label for labels in truth.values() for label in labels)
+    majority = counts.most_common(1)[0][0]
+    baseline = sum(majority in truth[r["record_id"]] for r in out)
+    assert len(out) > 50
+    assert hits > baseline
