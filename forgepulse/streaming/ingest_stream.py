@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.session import new_run_dir
-from forgepulse.sources.ingest import Feed, LoadRun, newer_than, parse_items, wrap_envelope
+from forgepulse.sources.ingest import Feed, LoadRun, newer_than, parse_items, read_watermark, wrap_envelope
 from forgepulse.sources.pages import explode_pages
 from forgepulse.sources.rawstore import RawStore, with_load_date
 
@@ -84,8 +84,6 @@ def stream_ingest(
     The stream processes what is available and stops (``availableNow``);
     restarted with the same ``checkpoint``, it continues where it stopped.
     """
-    from forgepulse.sources.ingest import read_watermark
-
     watermark = read_watermark(store.stored(feed.table), feed.ts_path, since)
     pages = (
         spark.readStream.schema(schemas.PAGES)
