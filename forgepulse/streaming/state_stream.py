@@ -3,13 +3,20 @@
 Raw snapshot rows arrive as a stream in any order. Each micro-batch is
 merged into the per-record state (see ``plans.upsert``): a record's row is
 replaced only by a snapshot that orders after it, so a late older snapshot
-never wins. Every epoch writes a new version of the state (and of the
-counts) to its own folder and repoints the published table, so a replayed
-epoch rewrites the same version and the result is exactly-once.
+never wins.
+
+The state is a table partitioned into hash buckets of record_id. An epoch
+reads only the buckets its batch touches, merges them, writes those buckets
+into the epoch's own folder and repoints just those partitions, so the cost
+of an epoch follows the batch, not the whole state. A replayed epoch merges
+the same batch again, which changes nothing, so the result is exactly-once.
+The daily counts are a small table rewritten per epoch from deltas.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +25,56 @@ from forgepulse.plans import upsert
 from forgepulse.sources.warehouse import Warehouse, _quote
 
 
+BUCKET = "_bucket"
+
+
+def bucket_of(record_id: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(record_id)), F.lit(buckets)).cast("int")
+
+
 class StateTable:
     """A published table whose content is replaced by versioned folders."""
 
-    def __init__(self, wh: Warehouse, layer: str, name: str):
-        self.wh, self.layer, self.name = wh, layer, name
+    def __init__(self, wh: Warehouse, layer: str, name: str, buckets: int = 16):
+        self.wh, self.layer, self.name, self.buckets = wh, layer, name, buckets
         self.q = f"{wh.namespace(layer)}.{name}"
+        # Epoch numbers restart with every new stream; the token keeps each
+        # run's version folders apart so no folder still in use is rewritten.
+        self.token = uuid.uuid4().hex[:8]
+
+    def bucketed_current(self, touched: list[int]) -> DataFrame | None:
+        """State rows of the given buckets only (partition pruning)."""
+        if not self.wh.spark.catalog.tableExists(self.q):
+            return None
+        self.wh.spark.catalog.refreshTable(self.q)
+        return self.wh.spark.table(self.q).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+
+    def publish_buckets(self, df: DataFrame, epoch_id: int, touched: list[int]) -> None:
+        """Write the touched buckets of df to this epoch's folder and point their partitions at it."""
+        spark = self.wh.spark
+        loc = f"{self.wh.location(self.layer, self.name)}/v={self.token}-{epoch_id:09d}"
+        df.withColumn(BUCKET, bucket_of("record_id", self.buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(loc)
+        self.wh.ensure_namespace(self.layer)
+        if not spark.catalog.tableExists(self.q):
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            spark.sql(
+                f"CREATE TABLE {self.q} ({cols}, {BUCKET} INT) USING parquet PARTITIONED BY ({BUCKET}) "
+                f"LOCATION {_quote(self.wh.location(self.layer, self.name) + '/root')}"
+            )
+        for b in touched:
+            part = f"{loc}/{BUCKET}={b}"
+            spark.sql(f"ALTER TABLE {self.q} ADD IF NOT EXISTS PARTITION ({BUCKET} = {b}) LOCATION {_quote(part)}")
+            spark.sql(f"ALTER TABLE {self.q} PARTITION ({BUCKET} = {b}) SET LOCATION {_quote(part)}")
+        spark.catalog.refreshTable(self.q)
 
     def current(self) -> DataFrame | None:
         if not self.wh.spark.catalog.tableExists(self.q):
             return None
-        return self.wh.spark.table(self.q)
+        self.wh.spark.catalog.refreshTable(self.q)
+        return self.wh.spark.table(self.q).drop(BUCKET)
 
     def publish(self, df: DataFrame, epoch_id: int) -> None:
-        loc = f"{self.wh.location(self.layer, self.name)}/v={epoch_id:09d}"
+        loc = f"{self.wh.location(self.layer, self.name)}/v={self.token}-{epoch_id:09d}"
         df.write.mode("overwrite").parquet(loc)
         self.wh.ensure_namespace(self.layer)
         spark = self.wh.spark
@@ -59,15 +102,20 @@ class LatestStateSink:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select(*schemas.RAW_COLUMNS)
-        prior = self.state.current()
+        # the touched buckets: at most ``buckets`` small numbers
+        touched = [
+            r[0] for r in batch.select(bucket_of("record_id", self.state.buckets)).distinct().collect()
+        ]
+        if not touched:
+            return
+        prior = self.state.bucketed_current(touched)
         if prior is None:
-            empty = self.typed(batch.limit(0), keep=upsert.STATE_KEY)
-            prior = empty
+            prior = self.typed(batch.limit(0), keep=upsert.STATE_KEY)
         if self.counts is not None:
             changes = upsert.changed_rows(prior, batch, self.typed)
             self.counts.publish(daily_count_update(self.counts.current(), changes), epoch_id)
         merged = upsert.merge_batch(prior, batch, self.typed)
-        self.state.publish(merged, epoch_id)
+        self.state.publish_buckets(merged, epoch_id, touched)
 
 
 def daily_count_update(counts: DataFrame | None, changes: DataFrame) -> DataFrame:

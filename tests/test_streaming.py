@@ -66,3 +66,21 @@ def test_stream_ingest_equals_batch_ingest_and_restart_adds_nothing(spark, data_
         q.awaitTermination()
     got = normalize([tuple(r) for r in jobs._appended(store, "raw_commits", jobs.SCHEDULED_RUN).collect()])
     assert got == batch
+
+
+def test_small_batches_rewrite_only_their_buckets(spark, data_root):
+    folder = f"{data_root}/odd"
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = spark.read.parquet(f"{folder}/raw_pull_requests.parquet")
+    ordered = raw.withColumn("_b", F.ntile(40).over(Window.orderBy(F.col("loaded_at").desc(), "record_id")))
+    for i in range(1, 41):
+        ordered.filter(F.col("_b") == i).drop("_b").coalesce(1).write.mode("append").parquet(landing)
+    wh = Warehouse.fresh(spark)
+    state = state_stream.StateTable(wh, "staging", "prs_live_buckets", buckets=64)
+    q = state_stream.stream_latest(
+        spark, landing, "*.parquet", state, staging.typed_pull_requests, new_run_dir(spark, "stream-checkpoint")
+    )
+    q.awaitTermination()
+    got = normalize([tuple(r) for r in state.current().select(*staging.PULL_REQUEST_COLUMNS).collect()])
+    want = normalize([tuple(r) for r in jobs.stg_github_pull_requests(spark, folder).collect()])
+    assert got == want
