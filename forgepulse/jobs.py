@@ -644,6 +644,7 @@ SCHEDULED_INGEST_PULL_REQUESTS_SQL = ingest_mod.INGEST_PULL_REQUESTS_SQL.format(
 SCHEDULED_INGEST_ISSUES_SQL = ingest_mod.INGEST_ISSUES_SQL.format(**_RUN_SQL_PARAMS)
 SCHEDULED_ISSUE_FEED_SPLIT_SQL = ingest_mod.ISSUE_FEED_SPLIT_SQL.format(**_RUN_SQL_PARAMS)
 LOAD_WATERMARKS_SQL = maintenance.LOAD_WATERMARKS_SQL.format(since=DEFAULT.since)
+STREAM_DAILY_COMMIT_COUNTS_SQL = state_stream.daily_commit_counts_sql(staging.STG_GITHUB_COMMITS_SQL)
 SOURCE_FRESHNESS_SQL = maintenance.SOURCE_FRESHNESS_SQL.format(
     now=FRESHNESS_NOW.replace("T", " ").replace("Z", "+00"), max_age_hours=24
 )

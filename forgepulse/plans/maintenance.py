@@ -226,3 +226,34 @@ from (select * from {t} qualify row_number() over (
     for t, paths in STAGING_PATHS.items()
     for p in paths
 )
+
+COMPACT_RAW_DUPLICATES_SQL = " union all ".join(
+    f"select distinct '{t}' as table_name, record_id, data, loaded_at, batch_id from {t}"
+    for t in ("raw_commits", "raw_pull_requests", "raw_issues")
+)
+
+
+def _raw_duplicate_rows_sql(table: str, path: str) -> str:
+    latest = (
+        f"select record_id, data from {table} qualify row_number() over "
+        "(partition by record_id order by loaded_at desc, batch_id desc, data desc) = 1"
+    )
+    ts = f"'$.{path}'"
+    return f"""select '{table}' as table_name,
+  (select count(*) from {table})::bigint as stored_rows,
+  (select count(*) from (select distinct record_id, data, loaded_at, batch_id from {table}))::bigint as distinct_rows,
+  (select count(distinct record_id) from {table})::bigint as records,
+  (select count(*) from (select record_id from {table} group by 1 having count(distinct loaded_at) > 1))::bigint
+    as records_with_snapshots,
+  (select count(*) from (
+     select t.record_id from {table} t
+     join (select record_id, max(loaded_at) as m from {table} group by 1) x
+       on t.record_id = x.record_id and t.loaded_at = x.m
+     group by 1 having count(distinct t.data) > 1))::bigint as tied_latest,
+  (select count(*) from (
+     select l.record_id from ({latest}) l join {table} o on o.record_id = l.record_id
+     where json_extract_string(l.data, {ts}) < json_extract_string(o.data, {ts})
+     group by 1))::bigint as late_latest"""
+
+
+RAW_DUPLICATE_ROWS_SQL = " union all ".join(_raw_duplicate_rows_sql(f.table, f.ts_path) for f in FEEDS)

@@ -167,3 +167,11 @@ def stream_latest(
         .trigger(availableNow=True)
         .start()
     )
+
+
+# Oracle SQL (DuckDB dialect) for the daily counts once every row has arrived.
+def daily_commit_counts_sql(stg_commits_sql: str) -> str:
+    return f"""
+select cast(authored_at as date) as day, author_id, count(*)::bigint as commits
+from ({stg_commits_sql}) where authored_at is not null group by 1, 2
+"""

@@ -71,3 +71,14 @@ def test_compaction_keeps_each_distinct_row_once_and_is_idempotent(spark, data_r
     assert out.count() == out.distinct().count()
     raw = spark.read.parquet(f"{folder}/raw_issues.parquet")
     assert out.filter("table_name = 'raw_issues'").count() == raw.distinct().count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_duplicate_report_matches_oracle_sql(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    assert_same(jobs.raw_duplicate_rows(spark, folder), folder, maintenance.RAW_DUPLICATE_ROWS_SQL)
+
+
+def test_compaction_matches_oracle_sql(spark, data_root):
+    folder = f"{data_root}/odd"
+    assert_same(jobs.compact_raw_duplicates(spark, folder), folder, maintenance.COMPACT_RAW_DUPLICATES_SQL)

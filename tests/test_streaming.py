@@ -84,3 +84,10 @@ def test_small_batches_rewrite_only_their_buckets(spark, data_root):
     got = normalize([tuple(r) for r in state.current().select(*staging.PULL_REQUEST_COLUMNS).collect()])
     want = normalize([tuple(r) for r in jobs.stg_github_pull_requests(spark, folder).collect()])
     assert got == want
+
+
+def test_daily_counts_match_oracle_sql(spark, data_root):
+    from tests.compare import assert_same
+
+    folder = f"{data_root}/sf0.01"
+    assert_same(jobs.stream_daily_commit_counts(spark, folder), folder, jobs.STREAM_DAILY_COMMIT_COUNTS_SQL)
