@@ -642,6 +642,7 @@ _RUN_SQL_PARAMS = {
 SCHEDULED_INGEST_COMMITS_SQL = ingest_mod.INGEST_COMMITS_SQL.format(**_RUN_SQL_PARAMS)
 SCHEDULED_INGEST_PULL_REQUESTS_SQL = ingest_mod.INGEST_PULL_REQUESTS_SQL.format(**_RUN_SQL_PARAMS)
 SCHEDULED_INGEST_ISSUES_SQL = ingest_mod.INGEST_ISSUES_SQL.format(**_RUN_SQL_PARAMS)
+SCHEDULED_LOAD_RUN_SQL = ingest_mod.LOAD_RUN_SQL.format(**_RUN_SQL_PARAMS)
 SCHEDULED_ISSUE_FEED_SPLIT_SQL = ingest_mod.ISSUE_FEED_SPLIT_SQL.format(**_RUN_SQL_PARAMS)
 LOAD_WATERMARKS_SQL = maintenance.LOAD_WATERMARKS_SQL.format(since=DEFAULT.since)
 STREAM_DAILY_COMMIT_COUNTS_SQL = state_stream.daily_commit_counts_sql(staging.STG_GITHUB_COMMITS_SQL)

@@ -82,3 +82,8 @@ def test_duplicate_report_matches_oracle_sql(spark, data_root, scale):
 def test_compaction_matches_oracle_sql(spark, data_root):
     folder = f"{data_root}/odd"
     assert_same(jobs.compact_raw_duplicates(spark, folder), folder, maintenance.COMPACT_RAW_DUPLICATES_SQL)
+
+
+def test_load_run_report_matches_oracle_sql(spark, data_root):
+    folder = f"{data_root}/odd"
+    assert_same(jobs.load_run(spark, folder), folder, jobs.SCHEDULED_LOAD_RUN_SQL)
