@@ -41,6 +41,19 @@ class StateTable:
         # Epoch numbers restart with every new stream; the token keeps each
         # run's version folders apart so no folder still in use is rewritten.
         self.token = uuid.uuid4().hex[:8]
+        self._release_foreign_entry()
+
+    def _release_foreign_entry(self) -> None:
+        """Unregister a same-named table of another warehouse (its files stay)."""
+        spark = self.wh.spark
+        if not spark.catalog.tableExists(self.q):
+            return
+        home = self.wh.location(self.layer, self.name).split("://")[-1]
+        for row in spark.sql(f"DESCRIBE TABLE EXTENDED {self.q}").collect():
+            if row["col_name"] == "Location":
+                if home not in row["data_type"]:
+                    spark.sql(f"DROP TABLE {self.q}")
+                return
 
     def bucketed_current(self, touched: list[int]) -> DataFrame | None:
         """State rows of the given buckets only (partition pruning)."""
