@@ -15,33 +15,46 @@ from pyspark.sql import functions as F
 from forgepulse.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Undirected components: every vertex labelled with the least vertex id of its component.
 
-    Output: id, component (least id, by text order), size.
+    Output: id, component (least id, by the ids' own order), size. Self-links
+    add a vertex; edges with a null end are left out.
+
+    Rounds alternate two rewrites of the edge list: every vertex links its
+    greater neighbours, then its lesser ones, to the least vertex it knows.
+    Distances shrink by a factor each round, the list never grows beyond the
+    given edges, and the loop ends only when a round changes nothing: each
+    component is then a star around its least vertex. Minima are aggregated
+    before the joins, so a vertex with very many links costs no task more
+    than a share of them.
     """
-    und = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .filter(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    und = materialize(und, "graph-edges")
-    labels = materialize(und.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "id"), "graph-labels")
-    for _ in range(max_rounds):
-        offered = und.join(labels.withColumnRenamed("id", "a"), "a").groupBy("b").agg(F.min("label").alias("offer"))
-        nxt = materialize(
-            labels.join(offered.withColumnRenamed("b", "id"), "id", "left").select(
-                "id", F.least("label", F.coalesce("offer", "label")).alias("label")
-            ),
-            "graph-labels",
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).count()
-        labels = nxt
-        if changed == 0:
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna().distinct()
+    given = materialize(given, "graph-edges")
+    links = given.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    links = materialize(links, "graph-links")
+    state = _edge_digest(links)
+    while True:
+        both = materialize(links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))), "graph-both")
+        least = materialize(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "graph-least")
+        links = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        links = materialize(links, "graph-links")
+        least = materialize(links.groupBy("u").agg(F.min("v").alias("m")), "graph-least")
+        lesser = links.join(least, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = materialize(lesser.unionByName(least.withColumnRenamed("m", "v")).distinct(), "graph-links")
+        before, state = state, _edge_digest(links)
+        if state == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), F.col("size").cast("bigint").alias("size"))
+    vertices = given.select(F.col("u").alias("id")).unionByName(given.select(F.col("v").alias("id"))).distinct()
+    labels = vertices.join(links.withColumnRenamed("u", "id"), "id", "left").select("id", F.coalesce("v", "id").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("id", "component", "size")
+
+
+def _edge_digest(links: DataFrame) -> tuple:
+    """Count and order-free hashes of an edge list, to see whether a round changed it."""
+    mixed = F.xxhash64("u", "v")
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(mixed), F.sum(mixed.cast("decimal(38,0)"))).first())
 
 
 def pagerank(
