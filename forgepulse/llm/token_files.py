@@ -12,6 +12,7 @@ every store that Spark reaches and leaves no trace of tasks that were run twice.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +30,8 @@ MAGIC = b"TOKPLANE"
 HEADER = struct.Struct("<8sIQ")  # magic, ids in a block, ids in the file
 PLANES = 4
 BLOCK_IDS = 1 << 16
+#: A comma or full stop between a plain letter and a space.
+CLOSING = re.compile(r"[.,](?<=[a-z].)(?= )")
 
 
 def pack(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
@@ -59,19 +62,34 @@ def unpack(file: bytes, first_block: int = 0, blocks: int | None = None) -> np.n
 
 
 class WordTokens:
-    """Encodes texts with a tokenizer that never looks across white space."""
+    """Encodes texts with a tokenizer that ignores case and never looks across white space."""
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
+        self.specials = [t.content for t in self.library.get_added_tokens_decoder().values() if t.special]
         self.cache = WordCache(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-        lengths, ids = flat([e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)])
-        return lengths, [ids]
+        """Many words are encoded in one call, with a special token's id marking where each ends."""
+        if not self.specials or any(s in w for s in self.specials for w in words if "<" in w):
+            lengths, ids = flat([e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)])
+            return lengths, [ids]
+        mark = self.specials[-1]
+        runs = [mark.join([*words[i : i + 500], ""]) for i in range(0, len(words), 500)]
+        _, ids = flat([e.ids for e in self.library.encode_batch_fast(runs, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self.library.token_to_id(mark))
+        return np.diff(ends, prepend=-1) - 1, [np.delete(ids, ends)]
+
+    def _words(self, text: str) -> list[str]:
+        """White-space separated words, in fewer forms: A-Z are lower-cased, and a comma or full stop
+        that ends a word stands alone. The tokenizer makes the same tokens of them."""
+        if not any(s.lower() in text.lower() for s in self.specials if "<" in text):
+            text = text.encode("utf-8", "replace").lower().decode()
+        return CLOSING.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of every text, and all ids in a row."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+        words = [self._words(t) for t in texts]
         lengths, (ids,) = self.cache([w for own in words for w in own])
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([len(own) for own in words])]
         return np.diff(ends, prepend=0), ids
@@ -86,8 +104,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     """Encode every text, append ``end_id`` and write all ids in ascending doc_id order.
 
     ``docs`` needs doc_id and text; a null text counts as empty and a null doc_id
-    comes first. The tokenizer's definition must drop white space before it
-    forms tokens. Files hold whole documents and are closed at ``file_ids`` ids.
+    comes first. The tokenizer's definition must ignore case, and drop white
+    space before it forms tokens. Files hold whole documents and are closed at ``file_ids`` ids.
     The table at ``path`` has part and number (the order of the files), first (ids
     before it in its part), doc_ids, lengths and file. An empty table gives no files.
     """

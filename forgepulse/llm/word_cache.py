@@ -30,10 +30,10 @@ class WordCache:
         self.lengths, self.columns = np.zeros(0, np.int64), None
 
     def _learn(self, words: Sequence[str]) -> None:
-        new = [w for w in dict.fromkeys(words) if w not in self.index]
+        new = list(set(words).difference(self.index))
         if new and self.index and len(self.index) + len(new) > self.most:
             self._clear()
-            new = list(dict.fromkeys(words))
+            new = list(set(words))
         if new:
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
             lengths, columns = self.compute(new)
