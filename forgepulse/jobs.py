@@ -31,7 +31,7 @@ from forgepulse.plans import (
 )
 from forgepulse.plans.build import build_summary, run_sql
 from forgepulse.plans.models import ModelBuild
-from forgepulse.session import ensure_checkpoint_dir, materialize, new_run_dir, use_utc
+from forgepulse.session import materialize, new_run_dir, use_utc
 from forgepulse.streaming import ingest_stream, state_stream
 from forgepulse.sources import ingest as ingest_mod
 from forgepulse.sources import loader
@@ -109,47 +109,32 @@ def mart_contributor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Activity of each active human contributor, busiest first."""
     models = _models(spark, folder)
     models.upstream_of("mart_contributor_activity")
-    return models.mart_contributor_activity()
+    return models.mart_contributor_activity().orderBy(F.col("total_prs").desc(), "author_id")
 
 
 # ---------------------------------------------------------------- loading
 #
-# Loader jobs adopt the given raw tables into a fresh raw namespace below the
-# shared folder, then load the landed pages into it under a fixed run
-# identity, so a rerun gives the same rows.
+# Loader jobs read the given raw tables where they lie and append below the
+# shared folder, under a fixed run identity, so a rerun gives the same rows.
 
 SCHEDULED_RUN = LoadRun("7d1f0c52-3a9e-4b61-9f0d-2c5e8a4b1e07", "2026-07-17T02:00:00Z")
 RESTART_RUN = LoadRun("0b6e2f3a-91c4-4d7e-8a55-6f1e0c9d2b44", "2026-07-17T03:00:00Z")
 
 
-def _raw_store(spark: SparkSession, folder: str, tables=RAW_TABLES) -> RawStore:
+def _raw_store(spark: SparkSession, folder: str) -> RawStore:
     use_utc(spark)
-    ensure_checkpoint_dir(spark)
-    store = RawStore(Warehouse.fresh(spark))
-    for name in tables:
-        store.replace_all(name, scan_raw(spark, table_path(folder, name)))
-    return store
+    return RawStore.fresh(spark, {name: table_path(folder, name) for name in RAW_TABLES})
 
 
 def _pages(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: scan_pages(spark, table_path(folder, name)) for name in PAGE_TABLES}
 
 
-def _appended(store: RawStore, table: str, run: LoadRun) -> DataFrame:
-    """Rows of one run, read back with partition pruning on its load day."""
-    day = F.lit(run.loaded_at[:10]).cast("date")
-    return (
-        store.partitioned(table)
-        .filter((F.col("load_date") == day) & (F.col("batch_id") == run.batch_id))
-        .select(*schemas.RAW_COLUMNS)
-    )
-
-
 def _ingest_job(spark: SparkSession, folder: str, feed) -> DataFrame:
-    store = _raw_store(spark, folder, [feed.table])
+    store = _raw_store(spark, folder)
     pages = scan_pages(spark, table_path(folder, feed.pages))
     ingest(store, feed, pages, SCHEDULED_RUN, DEFAULT.since)
-    return _appended(store, feed.table, SCHEDULED_RUN)
+    return store.written(feed.table, SCHEDULED_RUN.day)
 
 
 def ingest_commits(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,10 +215,8 @@ def payload_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_raw_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite each raw table without exact duplicate rows; returns the compacted content."""
-    store = _raw_store(spark, folder)
-    for table in RAW_TABLES:
-        maintenance.compact_raw_duplicates(store, table)
-    return raw_content(store)
+    store, root = _raw_store(spark, folder), new_run_dir(spark, "raw-compacted")
+    return raw_content(RawStore.fresh(spark, {table: store.compacted(table, root) for table in RAW_TABLES}))
 
 
 # ------------------------------------------------------------ typed inputs
@@ -573,13 +556,12 @@ def maintainer_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous commit ingest over the landed page files; returns the appended rows."""
-    store = _raw_store(spark, folder, ["raw_commits"])
+    store = _raw_store(spark, folder)
     query = ingest_stream.stream_ingest(
-        spark, store, COMMITS, folder, "commit_pages.parquet", SCHEDULED_RUN, DEFAULT.since,
-        new_run_dir(spark, "stream-checkpoint"),
+        spark, store, COMMITS, table_path(folder, "commit_pages"), SCHEDULED_RUN, DEFAULT.since, new_run_dir(spark, "stream-checkpoint")
     )
     query.awaitTermination()
-    return _appended(store, "raw_commits", SCHEDULED_RUN)
+    return store.written("raw_commits", SCHEDULED_RUN.day)
 
 
 def stream_latest_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -588,7 +570,7 @@ def stream_latest_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark)
     state = state_stream.StateTable(wh, "staging", "stg_github_pull_requests_live")
     query = state_stream.stream_latest(
-        spark, folder, "raw_pull_requests.parquet", state, staging.typed_pull_requests,
+        spark, table_path(folder, "raw_pull_requests"), state, staging.typed_pull_requests,
         new_run_dir(spark, "stream-checkpoint"),
     )
     query.awaitTermination()
@@ -600,13 +582,11 @@ def stream_daily_commit_counts(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     wh = Warehouse.fresh(spark)
     state = state_stream.StateTable(wh, "staging", "stg_github_commits_live")
-    counts = state_stream.StateTable(wh, "marts", "daily_commit_counts")
     query = state_stream.stream_latest(
-        spark, folder, "raw_commits.parquet", state, staging.typed_commits,
-        new_run_dir(spark, "stream-checkpoint"), counts=counts,
+        spark, table_path(folder, "raw_commits"), state, staging.typed_commits, new_run_dir(spark, "stream-checkpoint"),
     )
     query.awaitTermination()
-    return counts.current().select("day", "author_id", "commits")
+    return state_stream.daily_commit_counts(state.current())
 
 
 # ---------------------------------------------------------------- learning

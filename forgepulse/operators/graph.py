@@ -9,6 +9,8 @@ driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,11 +110,11 @@ def pagerank(
         ).first()
         rank, spread = nxt.select("id", "rank"), agg["spread"]
         if agg["delta"] < tol:
-            break
-    return rank
+            return rank
+    raise RuntimeError(f"ranks still change by {agg['delta']} after {max_rounds} rounds")
 
 
-def dag_levels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 500, trace=None) -> DataFrame:
+def dag_levels(nodes: DataFrame, edges: DataFrame, trace=None) -> DataFrame:
     """Level of every vertex: 1 without parents, else 1 + the greatest parent
     level; null for vertices on a cycle or descending from one.
 
@@ -140,7 +142,7 @@ def dag_levels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 500, trace=
         "levels-state",
     )
     last = None
-    for r in range(max_rounds):
+    for r in count():
         settled = state.filter("done").select(F.col("v").alias("p"), F.col("known").alias("pk"), F.col("poison").alias("pp"))
         settled_gain = edge.join(settled, "p").select(
             F.col("c").alias("v"), (F.col("pk") + F.col("w")).alias("g"), F.col("pp").alias("gp")

@@ -20,8 +20,6 @@ from forgepulse.plans import kpis
 from forgepulse.plans.contributors import CONTRIBUTIONS_SQL, DIM_CONTRIBUTORS_SQL, contributions
 from forgepulse.plans.facts import FACT_ISSUES_SQL, FACT_PULL_REQUESTS_SQL
 from forgepulse.plans.kpis import (
-    FACT_ISSUES_MONTHLY_SQL,
-    FACT_PULL_REQUESTS_MONTHLY_SQL,
     MERGES_PER_AUTHOR_QUARTER_SQL,
 )
 from forgepulse.plans.staging import (
@@ -581,21 +579,6 @@ select month, (select count(*) from f
 from cal
 """
 
-CONCENTRATION_THRESHOLD_SWEEP_SQL = f"""
-with n as ({MERGES_PER_AUTHOR_QUARTER_SQL}),
-r as (
-  select quarter, n, sum(n) over (partition by quarter) as tot,
-         sum(n) over (partition by quarter order by n desc, author_id
-                      rows between unbounded preceding and current row) as run,
-         row_number() over (partition by quarter order by n desc, author_id) as rk
-  from n
-),
-t as (select unnest([0.5, 0.8, 0.9]) as threshold)
-select quarter, threshold, tot::bigint as total_quarter_prs, min(rk)::bigint as contributors_needed
-from r, t where run::double / nullif(tot, 0) >= threshold
-group by quarter, threshold, tot
-"""
-
 TOP_CONTRIBUTORS_PER_QUARTER_SQL = f"""
 with n as (select * from ({MERGES_PER_AUTHOR_QUARTER_SQL}) where author_id is not null),
 r as (select quarter, author_id, n,
@@ -681,12 +664,6 @@ where merge_kind = 'merge' and merger_id is not null
 group by 1, 2
 """
 
-MONTHLY_KPI_SUMMARY_SQL = f"""
-select coalesce(i.month, p.month) as month, opened_count, closed_count, closed_to_opened_ratio,
-       total_merged_prs, avg_cycle_time_hours, ratio_mom_change, cycle_time_mom_change
-from ({FACT_ISSUES_MONTHLY_SQL}) i full join ({FACT_PULL_REQUESTS_MONTHLY_SQL}) p on i.month = p.month
-"""
-
 COMMIT_ACTIVITY_MONTHLY_SQL = f"""
 select date_trunc('month', authored_at) as month, count(*)::bigint as commits,
        (count(*) filter (where is_merge_commit))::bigint as merge_commits,

@@ -185,12 +185,16 @@ def bot_account_classifier(
         ),
         "account-features",
     )
+    known = feats.filter(~F.col("held_out") & F.col("label").isNotNull())
+    # bots are few among accounts, so both classes weigh the same
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    weight = F.when(F.col("label") == 1.0, 1.0 / sizes.get(1.0, 1)).otherwise(1.0 / sizes.get(0.0, 1))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=BOT_FEATURES, outputCol="features"),
-            LogisticRegression(maxIter=100, regParam=0.01),
+            LogisticRegression(maxIter=100, regParam=0.01, weightCol="weight"),
         ]
-    ).fit(feats.filter(~F.col("held_out")))
+    ).fit(known.withColumn("weight", weight * sum(sizes.values()) / 2))
     scored = model.transform(feats)
     heur = dim.select("author_id", "author_login", F.col("is_bot").alias("login_rule_bot"))
     return scored.join(heur, "author_id", "left").select(

@@ -12,7 +12,6 @@ from forgepulse import schemas
 from forgepulse.functions.columns import utc_instant, whole_hours
 from forgepulse.operators.snapshots import latest_snapshot
 from forgepulse.sources.ingest import FEEDS, high_watermark, json_text_at
-from forgepulse.sources.rawstore import RawStore
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -163,35 +162,6 @@ def payload_field_coverage(raw: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def compact_raw_duplicates(store: RawStore, table: str) -> None:
-    """Rewrite the load days that hold exact duplicate rows, keeping one copy of each.
-
-    Only exact copies (all four columns equal) are removed; every distinct
-    snapshot stays. Days without duplicates are not touched, so a second run
-    changes nothing.
-    """
-    stored = store.partitioned(table)
-    dup_days = (
-        stored.groupBy("load_date", *schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-        .filter("c > 1").select("load_date").distinct().collect()
-    )
-    for row in sorted(dup_days, key=lambda r: r[0]):
-        day = str(row[0])
-        unique = (
-            store.partitioned(table).filter(F.col("load_date") == F.lit(day))
-            .select(*schemas.RAW_COLUMNS).dropDuplicates()
-            .sortWithinPartitions("record_id")
-            .checkpoint(eager=True)
-        )
-        view = f"_fp_compact_{table}"
-        unique.createOrReplaceTempView(view)
-        store.spark.sql(
-            f"INSERT OVERWRITE TABLE {store.qualified(table)} PARTITION (load_date = DATE'{day}') "
-            f"SELECT record_id, data, loaded_at, batch_id FROM {view}"
-        )
-        store.spark.catalog.dropTempView(view)
-
-
 # Oracle SQL (DuckDB dialect); {since} and {now} are parameters.
 LOAD_WATERMARKS_SQL = " union all ".join(
     f"select '{feed.table}' as table_name, '{feed.ts_path}' as json_path, "

@@ -101,56 +101,3 @@ def quality_report(relations: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
     )
     return nn.unionByName(uq).withColumn("passed", F.col("failures") == 0)
-
-
-def _relation_sql() -> dict[str, str]:
-    from forgepulse.plans import contributors, facts, kpis, staging
-
-    return {
-        "raw_commits": "select * from raw_commits",
-        "raw_pull_requests": "select * from raw_pull_requests",
-        "raw_issues": "select * from raw_issues",
-        "stg_github_commits": staging.STG_GITHUB_COMMITS_SQL,
-        "stg_github_pull_requests": staging.STG_GITHUB_PULL_REQUESTS_SQL,
-        "stg_github_issues": staging.STG_GITHUB_ISSUES_SQL,
-        "dim_contributors": contributors.DIM_CONTRIBUTORS_SQL,
-        "fact_pull_requests": facts.FACT_PULL_REQUESTS_SQL,
-        "fact_issues": facts.FACT_ISSUES_SQL,
-        "fact_issues_monthly": kpis.FACT_ISSUES_MONTHLY_SQL,
-        "fact_pull_requests_monthly": kpis.FACT_PULL_REQUESTS_MONTHLY_SQL,
-        "mart_contributor_concentration": kpis.MART_CONTRIBUTOR_CONCENTRATION_SQL,
-        "mart_contributor_activity": kpis.MART_CONTRIBUTOR_ACTIVITY_SQL,
-    }
-
-
-# Oracle SQL (DuckDB dialect) over the model SQL.
-_REL = _relation_sql()
-
-CHECK_NOT_NULL_SQL = " union all ".join(
-    f"select '{t}' as table_name, '{c}' as column_name, "
-    f"(count(*) filter (where {c} is null))::bigint as failures, "
-    f"count(*) filter (where {c} is null) = 0 as passed from ({_REL[t]})"
-    for t, c in NOT_NULL
-)
-
-CHECK_UNIQUE_SQL = " union all ".join(
-    f"select '{t}' as table_name, '{c}' as column_name, "
-    f"(case when typeof({c}) like 'TIMESTAMP%' then strftime({c}::timestamp, '%Y-%m-%d %H:%M:%S') else {c}::varchar end) as value, "
-    f"count(*)::bigint as occurrences from ({_REL[t]}) where {c} is not null group by {c} having count(*) > 1"
-    for t, c in UNIQUE
-)
-
-QUALITY_REPORT_SQL = (
-    " union all ".join(
-        f"select '{t}' as table_name, '{c}' as column_name, 'not_null' as \"check\", "
-        f"(count(*) filter (where {c} is null))::bigint as failures, "
-        f"count(*) filter (where {c} is null) = 0 as passed from ({_REL[t]})"
-        for t, c in NOT_NULL
-    )
-    + " union all "
-    + " union all ".join(
-        f"select '{t}' as table_name, '{c}' as column_name, 'unique' as \"check\", count(*)::bigint as failures, "
-        f"count(*) = 0 as passed from (select {c} from ({_REL[t]}) where {c} is not null group by {c} having count(*) > 1)"
-        for t, c in UNIQUE
-    )
-)

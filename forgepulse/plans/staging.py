@@ -37,7 +37,7 @@ def typed_commits(snapshots: DataFrame, keep: list[str] | None = None) -> DataFr
         F.col("p.author.login").alias("author_login"),
         F.col("p.author.id").alias("author_id"),
         F.col("p.sha").alias("commit_sha"),
-        (F.size(parents) > 1).alias("is_merge_commit"),
+        (F.array_size(parents) > 1).alias("is_merge_commit"),
         bot_flag(F.col("p.author.type"), F.col("p.author.login")).alias("is_bot"),
     )
 

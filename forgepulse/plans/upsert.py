@@ -36,14 +36,3 @@ def merge_batch(state: DataFrame, batch_raw: DataFrame, typed) -> DataFrame:
         F.col("n_record_id").isNotNull() & (snapshot_key("n_") > snapshot_key("o_"))
     )
     return joined.select(*[F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in cols])
-
-
-def changed_rows(state: DataFrame, batch_raw: DataFrame, typed) -> DataFrame:
-    """Records whose state row the batch replaces: old (o_*) and new (n_*) columns."""
-    incoming = typed(latest_snapshot(batch_raw), keep=STATE_KEY)
-    cols = state.columns
-    old = state.select(*[F.col(c).alias(f"o_{c}") for c in cols])
-    new = incoming.select(*[F.col(c).alias(f"n_{c}") for c in cols])
-    joined = old.join(new, old["o_record_id"] == new["n_record_id"], "right")
-    take_new = F.col("o_record_id").isNull() | (snapshot_key("n_") > snapshot_key("o_"))
-    return joined.filter(take_new)

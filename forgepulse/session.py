@@ -59,3 +59,17 @@ def materialize(df, kind: str):
     path = new_run_dir(df.sparkSession, kind)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at a path or glob pattern, in any store that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(files.globStatus(found) or []) > 0
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table lies in a folder of part files rather than in one file."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(found).isDirectory()

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from forgepulse import schemas
 from forgepulse.sources.ingest import FEEDS, IngestResult, LoadRun, ingest
-from forgepulse.sources.rawstore import LAYER, RawStore
+from forgepulse.sources.rawstore import RawStore
 from forgepulse.sources.tables import RAW_TABLES
 
 REPORT = T.StructType(
@@ -30,7 +30,6 @@ def load_run(store: RawStore, pages: Mapping[str, DataFrame], run: LoadRun, sinc
     ``pages`` maps page-table names (commit_pages, ...) to landed pages. The
     three appends are independent: there is no transaction across tables.
     """
-    store.wh.ensure_namespace(LAYER)
     return [ingest(store, feed, pages[feed.pages], run, since) for feed in FEEDS]
 
 
@@ -64,7 +63,7 @@ def resume_interrupted_load(
     stopped = interrupted_batch(store)
     if stopped is not None:
         for table in RAW_TABLES:
-            store.delete_batch(table, stopped)
+            store.remove_batch(table, stopped)
     return stopped, load_run(store, pages, run, since)
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from forgepulse import schemas
+from forgepulse.session import is_folder
 
 RAW_TABLES = ("raw_commits", "raw_pull_requests", "raw_issues")
 PAGE_TABLES = ("commit_pages", "pull_request_pages", "issue_pages")
@@ -32,6 +34,15 @@ def scan_pages(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schemas.PAGES).parquet(location)
 
 
+def stream_table(spark: SparkSession, location: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
+    """A table as a stream of its files, whether it is a folder of part files or one file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if is_folder(spark, location):
+        return reader.parquet(location)
+    folder, _, name = location.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 @dataclass
 class RawTables:
     """The three raw snapshot tables of one project."""

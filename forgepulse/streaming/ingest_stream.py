@@ -1,104 +1,55 @@
 """Continuous commit ingest from landed page files.
 
-Landed page files are read with the file stream source. The watermark is
-fixed once, when the stream starts. Each micro-batch is exploded, filtered,
-wrapped in the envelope and appended to the raw table exactly once:
-its rows are written as one staged file per load day, which is then renamed
-into the day partition under a name derived from the query and the epoch.
-A replayed epoch finds its file already in place and adds nothing, so a
-restart neither loses nor repeats a page.
+A table of landed pages is read as a stream, whether it is one file or a folder
+of files. The stream's watermark and name are fixed when it first starts and
+kept beside its checkpoint, so a restart goes on with the same ones although
+its own appends have moved the stored watermark. Every micro-batch is one write
+of the raw store, named for the stream and the epoch: a replayed epoch finds
+its write completed and adds nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
-from forgepulse.session import new_run_dir
+from forgepulse.session import path_exists
 from forgepulse.sources.ingest import Feed, LoadRun, newer_than, parse_items, read_watermark, wrap_envelope
 from forgepulse.sources.pages import explode_pages
-from forgepulse.sources.rawstore import RawStore, with_load_date
-
-
-def _fs(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from forgepulse.sources.rawstore import RawStore
+from forgepulse.sources.tables import stream_table
 
+START = "watermark string, stream string"
 
-class ExactlyOnceAppend:
-    """foreachBatch sink appending envelope rows to a raw table once per epoch."""
 
-    def __init__(self, store: RawStore, table: str, stream_name: str, stage_root: str):
-        self.store, self.table, self.name, self.stage_root = store, table, stream_name, stage_root
-
-    def __call__(self, rows: DataFrame, epoch_id: int) -> None:
-        spark = rows.sparkSession
-        q = self.store.ensure(self.table)
-        stage = f"{self.stage_root}/epoch={epoch_id}"
-        (
-            with_load_date(rows)
-            .repartition(1)
-            .sortWithinPartitions("load_date", "record_id")
-            .write.mode("overwrite")
-            .partitionBy("load_date")
-            .parquet(stage)
-        )
-        jvm, fs = _fs(spark, stage)
-        root = jvm.org.apache.hadoop.fs.Path(stage)
-        if not fs.exists(root):
-            return
-        table_root = self.store.wh.location("raw", self.table)
-        for day_dir in fs.listStatus(root):
-            name = day_dir.getPath().getName()
-            if not name.startswith("load_date="):
-                continue
-            day = name.split("=", 1)[1]
-            target_dir = jvm.org.apache.hadoop.fs.Path(f"{table_root}/{name}")
-            fs.mkdirs(target_dir)
-            files = [f.getPath() for f in fs.listStatus(day_dir.getPath()) if f.getPath().getName().endswith(".parquet")]
-            for i, src in enumerate(sorted(files, key=lambda p: p.getName())):
-                target = jvm.org.apache.hadoop.fs.Path(target_dir, f"part-stream-{self.name}-{epoch_id:09d}-{i:03d}.parquet")
-                if not fs.exists(target):
-                    fs.rename(src, target)
-            spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS PARTITION (load_date = DATE'{day}')")
-        spark.sql(f"REFRESH TABLE {q}")
+def _started(spark: SparkSession, store: RawStore, feed: Feed, since: str, checkpoint: str) -> tuple[str, str]:
+    """The stream's watermark and name, as they were when it first started."""
+    path = f"{checkpoint}-start"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        first = [(read_watermark(store.stored(feed.table), feed.ts_path, since), uuid.uuid4().hex)]
+        spark.createDataFrame(first, START).coalesce(1).write.mode("append").parquet(path)
+    return tuple(spark.read.schema(START).parquet(path).first())
 
 
 def stream_ingest(
-    spark: SparkSession,
-    store: RawStore,
-    feed: Feed,
-    landing: str,
-    pattern: str,
-    run: LoadRun,
-    since: str,
-    checkpoint: str,
-    files_per_trigger: int = 1,
+    spark: SparkSession, store: RawStore, feed: Feed, pages: str, run: LoadRun, since: str, checkpoint: str, files_per_trigger: int = 1
 ):
-    """Start the continuous ingest of one feed; returns the StreamingQuery.
+    """Start the continuous ingest of one feed from the page table at ``pages``; returns the StreamingQuery.
 
-    Page files land in the folder ``landing``; files whose names match the
-    glob ``pattern`` belong to this feed.
     The stream processes what is available and stops (``availableNow``);
     restarted with the same ``checkpoint``, it continues where it stopped.
     """
-    watermark = read_watermark(store.stored(feed.table), feed.ts_path, since)
-    pages = (
-        spark.readStream.schema(schemas.PAGES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(landing)
-    )
-    items = newer_than(parse_items(explode_pages(pages).select("item"), feed), watermark)
+    watermark, stream = _started(spark, store, feed, since, checkpoint)
+    landed = stream_table(spark, pages, schemas.PAGES, files_per_trigger)
+    items = newer_than(parse_items(explode_pages(landed).select("item"), feed), watermark)
     if feed.drops_pull_requests:
         items = items.filter(~F.coalesce(F.col("is_pull_request"), F.lit(False)))
-    rows = wrap_envelope(items, run)
-    sink = ExactlyOnceAppend(store, feed.table, f"{feed.name}", new_run_dir(spark, "stream-stage"))
-    return (
-        rows.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+
+    def append(rows: DataFrame, epoch: int) -> None:
+        store.append(feed.table, rows, run.day, f"{stream}-{epoch}")
+
+    writer = wrap_envelope(items, run).writeStream.foreachBatch(append)
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -10,7 +10,7 @@ reads only the buckets its batch touches, merges them, writes those buckets
 into the epoch's own folder and repoints just those partitions, so the cost
 of an epoch follows the batch, not the whole state. A replayed epoch merges
 the same batch again, which changes nothing, so the result is exactly-once.
-The daily counts are a small table rewritten per epoch from deltas.
+Daily counts are an aggregate of the state.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.plans import upsert
+from forgepulse.sources.tables import stream_table
 from forgepulse.sources.warehouse import Warehouse, _quote
 
-
 BUCKET = "_bucket"
 
 
@@ -37,23 +37,11 @@ class StateTable:
 
     def __init__(self, wh: Warehouse, layer: str, name: str, buckets: int = 16):
         self.wh, self.layer, self.name, self.buckets = wh, layer, name, buckets
-        self.q = f"{wh.namespace(layer)}.{name}"
+        # Entries of different warehouses stand side by side in one catalog.
+        self.q = f"{wh.namespace(layer)}.{name}_{wh.root.rpartition('-')[2]}"
         # Epoch numbers restart with every new stream; the token keeps each
         # run's version folders apart so no folder still in use is rewritten.
         self.token = uuid.uuid4().hex[:8]
-        self._release_foreign_entry()
-
-    def _release_foreign_entry(self) -> None:
-        """Unregister a same-named table of another warehouse (its files stay)."""
-        spark = self.wh.spark
-        if not spark.catalog.tableExists(self.q):
-            return
-        home = self.wh.location(self.layer, self.name).split("://")[-1]
-        for row in spark.sql(f"DESCRIBE TABLE EXTENDED {self.q}").collect():
-            if row["col_name"] == "Location":
-                if home not in row["data_type"]:
-                    spark.sql(f"DROP TABLE {self.q}")
-                return
 
     def bucketed_current(self, touched: list[int]) -> DataFrame | None:
         """State rows of the given buckets only (partition pruning)."""
@@ -86,32 +74,11 @@ class StateTable:
         self.wh.spark.catalog.refreshTable(self.q)
         return self.wh.spark.table(self.q).drop(BUCKET)
 
-    def publish(self, df: DataFrame, epoch_id: int) -> None:
-        loc = f"{self.wh.location(self.layer, self.name)}/v={self.token}-{epoch_id:09d}"
-        df.write.mode("overwrite").parquet(loc)
-        self.wh.ensure_namespace(self.layer)
-        spark = self.wh.spark
-        if spark.catalog.tableExists(self.q):
-            spark.sql(f"ALTER TABLE {self.q} SET LOCATION {_quote(loc)}")
-            spark.sql(f"REFRESH TABLE {self.q}")
-        else:
-            spark.sql(f"CREATE TABLE {self.q} USING parquet LOCATION {_quote(loc)}")
-
-
-def _raw_stream(spark: SparkSession, landing: str, pattern: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schemas.RAW)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(landing)
-    )
-
-
 class LatestStateSink:
     """foreachBatch sink merging raw snapshots into the per-record state."""
 
-    def __init__(self, state: StateTable, typed, counts: StateTable | None = None):
-        self.state, self.typed, self.counts = state, typed, counts
+    def __init__(self, state: StateTable, typed):
+        self.state, self.typed = state, typed
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select(*schemas.RAW_COLUMNS)
@@ -124,58 +91,32 @@ class LatestStateSink:
         prior = self.state.bucketed_current(touched)
         if prior is None:
             prior = self.typed(batch.limit(0), keep=upsert.STATE_KEY)
-        if self.counts is not None:
-            changes = upsert.changed_rows(prior, batch, self.typed)
-            self.counts.publish(daily_count_update(self.counts.current(), changes), epoch_id)
         merged = upsert.merge_batch(prior, batch, self.typed)
         self.state.publish_buckets(merged, epoch_id, touched)
 
 
-def daily_count_update(counts: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """New per-(day, author) commit counts after the records in ``changes`` moved.
+def daily_commit_counts(commits: DataFrame) -> DataFrame:
+    """Commits per UTC day of authoring and author, of a state table's rows.
 
-    Each changed record adds one to its new (day, author) and removes one
-    from its old one; a null author_id is a group of its own.
+    Counts are taken from the state itself, so the two always agree, whatever
+    was replayed or came late.
     """
-    plus = changes.filter(F.col("n_authored_at").isNotNull()).select(
-        F.to_date("n_authored_at").alias("day"), F.col("n_author_id").alias("author_id"), F.lit(1).alias("d")
-    )
-    minus = changes.filter(F.col("o_record_id").isNotNull() & F.col("o_authored_at").isNotNull()).select(
-        F.to_date("o_authored_at").alias("day"), F.col("o_author_id").alias("author_id"), F.lit(-1).alias("d")
-    )
-    deltas = plus.unionByName(minus).groupBy("day", "author_id").agg(F.sum("d").alias("d"))
-    if counts is None:
-        merged = deltas.select("day", "author_id", F.col("d").cast("bigint").alias("commits"))
-    else:
-        old = counts.select(F.col("day").alias("o_day"), F.col("author_id").alias("o_author"), "commits")
-        on = (old["o_day"] == deltas["day"]) & old["o_author"].eqNullSafe(deltas["author_id"])
-        j = old.join(deltas, on, "full")
-        merged = j.select(
-            F.coalesce("day", "o_day").alias("day"),
-            F.when(F.col("day").isNotNull(), F.col("author_id")).otherwise(F.col("o_author")).alias("author_id"),
-            (F.coalesce("commits", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("commits"),
-        )
-    return merged.filter(F.col("commits") != 0)
+    dated = commits.filter(F.col("authored_at").isNotNull())
+    return dated.groupBy(F.to_date("authored_at").alias("day"), "author_id").agg(F.count(F.lit(1)).alias("commits"))
 
 
 def stream_latest(
     spark: SparkSession,
-    landing: str,
-    pattern: str,
+    location: str,
     state: StateTable,
     typed,
     checkpoint: str,
-    counts: StateTable | None = None,
     files_per_trigger: int = 1,
 ):
-    """Start the stream keeping ``state`` (and optionally daily counts) current.
-
-    Raw snapshot files arrive in the folder ``landing``; files matching the
-    glob ``pattern`` belong to this table.
-    """
+    """Start the stream keeping ``state`` current with the raw table at ``location``."""
     return (
-        _raw_stream(spark, landing, pattern, files_per_trigger)
-        .writeStream.foreachBatch(LatestStateSink(state, typed, counts))
+        stream_table(spark, location, schemas.RAW, files_per_trigger)
+        .writeStream.foreachBatch(LatestStateSink(state, typed))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

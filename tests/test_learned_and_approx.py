@@ -188,6 +188,16 @@ def test_generation_levels_on_a_tiny_graph_with_a_cycle(spark):
     assert got == {"a": 1, "b": 2, "c": 2, "d": 3, "e": 4, "x": None, "y": None, "z": None}
 
 
+def test_components_of_long_paths_and_hubs(spark):
+    from forgepulse.operators.graph import connected_components
+
+    path = [(i, i + 1) for i in range(300)]
+    hub = [(1000, 1000 + i) for i in range(1, 200)] + [(2000, 2000)]
+    got = connected_components(spark.createDataFrame(path + hub, "src long, dst long")).collect()
+    sizes = {(r["component"], r["size"]) for r in got}
+    assert sizes == {(0, 301), (1000, 200), (2000, 1)} and len(got) == 502
+
+
 def test_label_suggestions_beat_the_majority_label_on_held_out_issues(spark, data_root):
     from forgepulse.plans import learn
     from forgepulse.plans.analytics import issue_labels

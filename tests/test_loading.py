@@ -1,11 +1,15 @@
 """Loader and raw-table reports against oracle SQL, plus load-run laws."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from forgepulse import jobs
+from forgepulse import jobs, schemas
 from forgepulse.plans import maintenance
 from forgepulse.sources import ingest
+from forgepulse.sources.pages import explode_pages
+from forgepulse.sources.rawstore import RawStore
 from tests.compare import assert_same
 
 RUN = {"since": "2019-01-01", "batch_id": jobs.SCHEDULED_RUN.batch_id, "loaded_at": "2026-07-17 02:00:00"}
@@ -79,6 +83,42 @@ def test_duplicate_report_matches_oracle_sql(spark, data_root, scale):
     assert_same(jobs.raw_duplicate_rows(spark, folder), folder, maintenance.RAW_DUPLICATE_ROWS_SQL)
 
 
+def _stored(spark, folder, rows):
+    """A small made-up raw table, written as a folder of files."""
+    at = dt.datetime(2024, 1, 1, 2)
+    spark.createDataFrame([(i, data, at, batch) for i, data, batch in rows], schemas.RAW).repartition(3).write.parquet(f"{folder}/raw_commits.parquet")
+    return {"raw_commits": f"{folder}/raw_commits.parquet"}
+
+
+def test_store_appends_once_and_keeps_runs_apart(spark, tmp_path):
+    given = _stored(spark, tmp_path, [("a", "{}", "old"), ("a", "{}", "old")])
+    new = spark.createDataFrame([(f"n{i}", "{}", dt.datetime(2024, 1, 2), "run") for i in range(500)], schemas.RAW)
+    one, other = RawStore.fresh(spark, given), RawStore.fresh(spark, given)
+    for _ in range(2):  # a repeated write adds nothing
+        one.append("raw_commits", new, "2024-01-02", "run")
+    other.append("raw_commits", new.limit(3), "2024-01-02", "run")
+    first, second = one.written("raw_commits", "2024-01-02"), other.written("raw_commits", "2024-01-02")
+    assert (first.count(), second.count(), one.stored("raw_commits").count()) == (500, 3, 502)
+    one.remove_batch("raw_commits", "run")
+    assert one.stored("raw_commits").count() == 2 and other.stored("raw_commits").count() == 5
+
+
+def test_failed_compaction_keeps_all_rows(spark, tmp_path):
+    store = RawStore.fresh(spark, _stored(spark, tmp_path, [("a", "{}", "x"), ("a", "{}", "x"), ("b", "{}", "x")]))
+    (tmp_path / "taken").write_text("in the way")
+    with pytest.raises(Exception):
+        store.compacted("raw_commits", f"{tmp_path}/taken")
+    assert store.stored("raw_commits").count() == 3
+    again = RawStore.fresh(spark, {"raw_commits": store.compacted("raw_commits", f"{tmp_path}/new")})
+    assert again.stored("raw_commits").count() == 2
+
+
+@pytest.mark.parametrize("lead", ["", "\n", "\t", "\r\n", "  "])
+def test_page_bodies_may_start_with_white_space(spark, lead):
+    page = [(1, 1, dt.datetime(2024, 1, 1), f'{lead}[{{"sha": "a"}}, {{"sha": "b"}}]'), (2, 2, dt.datetime(2024, 1, 1), f"{lead}[]")]
+    assert explode_pages(spark.createDataFrame(page, schemas.PAGES)).count() == 2
+
+
 def test_compaction_matches_oracle_sql(spark, data_root):
     folder = f"{data_root}/odd"
     assert_same(jobs.compact_raw_duplicates(spark, folder), folder, maintenance.COMPACT_RAW_DUPLICATES_SQL)

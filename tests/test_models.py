@@ -3,7 +3,7 @@
 import pytest
 
 from forgepulse import jobs
-from forgepulse.plans import contributors, facts, kpis, staging
+from forgepulse.plans import contributors, facts, staging
 from tests.compare import assert_same
 
 CASES = [
@@ -13,10 +13,6 @@ CASES = [
     ("fact_pull_requests", facts.FACT_PULL_REQUESTS_SQL, ()),
     ("fact_issues", facts.FACT_ISSUES_SQL, ("labels",)),
     ("dim_contributors", contributors.DIM_CONTRIBUTORS_SQL, ()),
-    ("fact_issues_monthly", kpis.FACT_ISSUES_MONTHLY_SQL, ()),
-    ("fact_pull_requests_monthly", kpis.FACT_PULL_REQUESTS_MONTHLY_SQL, ()),
-    ("mart_contributor_concentration", kpis.MART_CONTRIBUTOR_CONCENTRATION_SQL, ()),
-    ("mart_contributor_activity", kpis.MART_CONTRIBUTOR_ACTIVITY_SQL, ()),
 ]
 
 

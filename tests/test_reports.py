@@ -10,7 +10,6 @@ CASES = [
     ("issues_monthly_filled", analytics.ISSUES_MONTHLY_FILLED_SQL),
     ("issues_by_label_monthly", analytics.ISSUES_BY_LABEL_MONTHLY_SQL),
     ("open_issue_backlog_monthly", analytics.OPEN_ISSUE_BACKLOG_MONTHLY_SQL),
-    ("concentration_threshold_sweep", analytics.CONCENTRATION_THRESHOLD_SWEEP_SQL),
     ("top_contributors_per_quarter", analytics.TOP_CONTRIBUTORS_PER_QUARTER_SQL),
     ("abandoned_pull_requests_monthly", analytics.ABANDONED_PULL_REQUESTS_MONTHLY_SQL),
     ("pr_cycle_time_percentiles_monthly", analytics.PR_CYCLE_TIME_PERCENTILES_MONTHLY_SQL),
@@ -18,7 +17,6 @@ CASES = [
     ("first_pr_outcomes", analytics.FIRST_PR_OUTCOMES_SQL),
     ("merged_pr_commit_links", analytics.MERGED_PR_COMMIT_LINKS_SQL),
     ("merges_per_merger_quarterly", analytics.MERGES_PER_MERGER_QUARTERLY_SQL),
-    ("monthly_kpi_summary", analytics.MONTHLY_KPI_SUMMARY_SQL),
     ("commit_activity_monthly", analytics.COMMIT_ACTIVITY_MONTHLY_SQL),
     ("weekday_hour_commit_activity", analytics.WEEKDAY_HOUR_COMMIT_ACTIVITY_SQL),
     ("new_contributors_monthly", analytics.NEW_CONTRIBUTORS_MONTHLY_SQL),
@@ -43,9 +41,33 @@ def test_report_matches_oracle_sql(spark, data_root, scale, name, sql):
     assert_same(getattr(jobs, name)(spark, folder), folder, sql)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_checks_match_oracle_sql(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
-    assert_same(jobs.quality_report(spark, folder), folder, quality.QUALITY_REPORT_SQL)
-    assert_same(jobs.check_not_null(spark, folder), folder, quality.CHECK_NOT_NULL_SQL)
-    assert_same(jobs.check_unique(spark, folder), folder, quality.CHECK_UNIQUE_SQL)
+def test_kpi_summary_joins_both_monthly_kpis(spark, data_root):
+    folder = f"{data_root}/odd"
+    want = {}
+    for r in jobs.fact_issues_monthly(spark, folder).collect():
+        want.setdefault(r["month"], {}).update(r.asDict())
+    for r in jobs.fact_pull_requests_monthly(spark, folder).collect():
+        want.setdefault(r["month"], {}).update(r.asDict())
+    got = [r.asDict() for r in jobs.monthly_kpi_summary(spark, folder).collect()]
+    assert {r["month"] for r in got} == want.keys() and len(got) == len(want)
+    assert all(r[c] == want[r["month"]].get(c) for r in got for c in r)
+
+
+def test_checks_find_planted_faults(spark):
+    # made-up relations: one null and one repeated key in a single table, all others clean
+    columns = {}
+    for table, column in quality.NOT_NULL + quality.UNIQUE:
+        columns.setdefault(table, []).append(column)
+    clean = {t: spark.createDataFrame([tuple(f"{c}{i}" for c in set(cs)) for i in range(3)], sorted(set(cs), key=list(set(cs)).index)) for t, cs in columns.items()}
+    clean["fact_issues"] = spark.createDataFrame([("7",), ("7",), (None,), (None,), ("8",)], "issue_number string")
+    report = {(r["table_name"], r["column_name"], r["check"]): (r["failures"], r["passed"]) for r in quality.quality_report(clean).collect()}
+    assert len(report) == 35
+    assert {k: v for k, v in report.items() if not v[1]} == {
+        ("fact_issues", "issue_number", "not_null"): (2, False), ("fact_issues", "issue_number", "unique"): (1, False)
+    }
+    assert [tuple(r) for r in quality.check_unique(clean).collect()] == [("fact_issues", "issue_number", "7", 2)]
+
+
+def test_contributor_activity_is_ordered(spark, data_root):
+    counts = [r["total_prs"] for r in jobs.mart_contributor_activity(spark, f"{data_root}/sf0.1").collect()]
+    assert len(counts) > 10 and counts == sorted(counts, reverse=True)

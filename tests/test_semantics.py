@@ -99,3 +99,18 @@ def test_ratio_is_null_without_opens_and_change_reads_previous_row(spark):
         (dt.datetime(2024, 1, 1), 2, 0, 0.0, None),
         (dt.datetime(2024, 3, 1), 0, 1, None, None),
     ]
+
+
+def test_merge_speed_counts_merged_human_ready_pull_requests(spark):
+    rows = [
+        ("1001", _pr(1, "2024-01-01T00:00:00Z", "2024-01-01T10:00:00Z"), "2024-05-01 02:00:00", "g"),
+        ("1002", _pr(2, "2024-01-01T00:00:00Z", "2024-01-02T01:30:00Z"), "2024-05-01 02:00:00", "g"),
+        ("1003", _pr(3, "2024-02-01T00:00:00Z", "2024-03-01T00:00:00Z", draft=True), "2024-05-01 02:00:00", "g"),
+        ("1004", _pr(4, "2024-03-01T00:00:00Z", "2024-03-01T05:00:00Z"), "2024-05-01 02:00:00", "g"),
+        ("1005", _pr(5, "2024-03-01T00:00:00Z", "2024-03-01T09:00:00Z", login="fixer", uid=8, kind="Bot"), "2024-05-01 02:00:00", "g"),
+        ("1006", _pr(6, "2024-07-01T00:00:00Z", "2024-07-02T00:00:00Z"), "2024-07-03 02:00:00", "g"),
+    ]
+    f = facts.fact_pull_requests(staging.stg_github_pull_requests(_raw(spark, rows)))
+    p = Params(start_date="2024-01-01T00:00:00Z", as_of="2024-07-15T00:00:00Z")
+    got = [tuple(r) for r in kpis.fact_pull_requests_monthly(f, p).orderBy("month").collect()]
+    assert got == [(dt.datetime(2024, 1, 1), 2, 17.5, None), (dt.datetime(2024, 3, 1), 1, 5.0, -12.5)]

@@ -10,7 +10,7 @@ from forgepulse import jobs
 from forgepulse.params import DEFAULT
 from forgepulse.plans import staging
 from forgepulse.session import new_run_dir
-from forgepulse.sources.ingest import COMMITS
+from forgepulse.sources.ingest import COMMITS, ISSUES
 from forgepulse.sources.rawstore import RawStore
 from forgepulse.sources.warehouse import Warehouse
 from forgepulse.streaming import ingest_stream, state_stream
@@ -34,7 +34,7 @@ def test_latest_state_matches_staging_under_reverse_arrival(spark, data_root):
     state = state_stream.StateTable(wh, "staging", "prs_live_test")
     ckpt = new_run_dir(spark, "stream-checkpoint")
     for i in range(1, 5):
-        q = state_stream.stream_latest(spark, f"{landing}/part{i}", "*.parquet", state, staging.typed_pull_requests, ckpt + f"/{i}")
+        q = state_stream.stream_latest(spark, f"{landing}/part{i}", state, staging.typed_pull_requests, ckpt + f"/{i}")
         q.awaitTermination()
     got = normalize([tuple(r) for r in state.current().select(*staging.PULL_REQUEST_COLUMNS).collect()])
     want = normalize([tuple(r) for r in jobs.stg_github_pull_requests(spark, folder).collect()])
@@ -53,19 +53,30 @@ def test_daily_counts_equal_batch_counts(spark, data_root):
     assert normalize([tuple(r) for r in got.collect()]) == normalize([tuple(r) for r in want.collect()])
 
 
-def test_stream_ingest_equals_batch_ingest_and_restart_adds_nothing(spark, data_root):
-    folder = f"{data_root}/sf0.01"
+def test_stopped_stream_ingest_equals_batch_ingest(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
     batch = normalize([tuple(r) for r in jobs.ingest_commits(spark, folder).collect()])
-    store = RawStore(Warehouse.fresh(spark))
-    store.replace_all("raw_commits", spark.read.parquet(f"{folder}/raw_commits.parquet"))
-    ckpt = new_run_dir(spark, "stream-checkpoint")
+    pages = spark.read.parquet(f"{folder}/commit_pages.parquet")
+    landing, day = f"{tmp_path}/commit_pages.parquet", jobs.SCHEDULED_RUN.day
+    store = RawStore.fresh(spark, {"raw_commits": f"{folder}/raw_commits.parquet"})
+
+    def run(checkpoint):
+        ingest_stream.stream_ingest(spark, store, COMMITS, landing, jobs.SCHEDULED_RUN, DEFAULT.since, checkpoint).awaitTermination()
+
+    # newest pages first: they move the stored watermark before the stream is started again
+    middle = pages.agg(F.expr("percentile_approx(page_no, 0.5)")).first()[0]
+    pages.filter(F.col("page_no") <= middle).coalesce(1).write.mode("append").parquet(landing)
+    run(f"{tmp_path}/progress")
+    assert store.written("raw_commits", day).count() > 0
+    pages.filter(F.col("page_no") > middle).repartition(2).write.mode("append").parquet(landing)
     for _ in range(2):
-        q = ingest_stream.stream_ingest(
-            spark, store, COMMITS, folder, "commit_pages.parquet", jobs.SCHEDULED_RUN, DEFAULT.since, ckpt
-        )
-        q.awaitTermination()
-    got = normalize([tuple(r) for r in jobs._appended(store, "raw_commits", jobs.SCHEDULED_RUN).collect()])
-    assert got == batch
+        run(f"{tmp_path}/progress")
+    assert normalize([tuple(r) for r in store.written("raw_commits", day).collect()]) == batch
+    other = RawStore(spark, store.root, {})  # a second stream on the same day, without stored rows of its own
+    other.given["raw_commits"] = f"{folder}/raw_commits.parquet"
+    before = store.written("raw_commits", day).count()
+    ingest_stream.stream_ingest(spark, other, ISSUES, f"{folder}/issue_pages.parquet", jobs.SCHEDULED_RUN, DEFAULT.since, f"{tmp_path}/issues").awaitTermination()
+    assert store.written("raw_issues", day).count() > 0 and store.written("raw_commits", day).count() == before
 
 
 def test_small_batches_rewrite_only_their_buckets(spark, data_root):
@@ -78,7 +89,7 @@ def test_small_batches_rewrite_only_their_buckets(spark, data_root):
     wh = Warehouse.fresh(spark)
     state = state_stream.StateTable(wh, "staging", "prs_live_buckets", buckets=64)
     q = state_stream.stream_latest(
-        spark, landing, "*.parquet", state, staging.typed_pull_requests, new_run_dir(spark, "stream-checkpoint")
+        spark, landing, state, staging.typed_pull_requests, new_run_dir(spark, "stream-checkpoint")
     )
     q.awaitTermination()
     got = normalize([tuple(r) for r in state.current().select(*staging.PULL_REQUEST_COLUMNS).collect()])
