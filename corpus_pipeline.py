@@ -15,13 +15,19 @@ from forgepulse.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without a language: those with a null text or without letters."""
-    identified = language.identify_languages(docs.withColumn("_kept", F.struct(*docs.columns)), language.fit_languages(docs))
+    """Leave out documents without a language: those with a null text or without letters.
+
+    If no document has a known language to learn from, all texts with letters stay.
+    """
+    model = language.fit_languages(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    identified = language.identify_languages(docs.withColumn("_kept", F.struct(*docs.columns)), model)
     return identified.filter(F.col("lang_pred") != language.UNKNOWN).select("_kept.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate component."""
+    """Keep the document with the least doc_id of every near-duplicate component; rows without a doc_id go."""
     components = simhash.near_duplicates(docs)
     kept = components.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
