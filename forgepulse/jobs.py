@@ -27,7 +27,6 @@ from forgepulse.plans import (
     maintenance,
     quality,
     staging,
-    upsert,
 )
 from forgepulse.plans.build import build_summary, run_sql
 from forgepulse.plans.models import ModelBuild
@@ -65,51 +64,37 @@ def stg_github_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Pull request fact with merge flag and cycle hours (view and table)."""
-    models = _models(spark, folder)
-    models.upstream_of("fact_pull_requests")
-    return models.fact_pull_requests()
+    return _models(spark, folder).fact_pull_requests()
 
 
 def fact_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Issue fact with closed flag and resolution hours (view and table)."""
-    models = _models(spark, folder)
-    models.upstream_of("fact_issues")
-    return models.fact_issues()
+    return _models(spark, folder).fact_issues()
 
 
 def dim_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Contributor dimension from commits and pull requests."""
-    models = _models(spark, folder)
-    models.upstream_of("dim_contributors")
-    return models.dim_contributors()
+    return _models(spark, folder).dim_contributors()
 
 
 def fact_issues_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 1: issue opens, closes and their ratio per complete month."""
-    models = _models(spark, folder)
-    models.upstream_of("fact_issues_monthly")
-    return models.fact_issues_monthly()
+    return _models(spark, folder).fact_issues_monthly()
 
 
 def fact_pull_requests_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 2: merged human pull requests and mean cycle time per complete month."""
-    models = _models(spark, folder)
-    models.upstream_of("fact_pull_requests_monthly")
-    return models.fact_pull_requests_monthly()
+    return _models(spark, folder).fact_pull_requests_monthly()
 
 
 def mart_contributor_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 3: bus factor per complete quarter."""
-    models = _models(spark, folder)
-    models.upstream_of("mart_contributor_concentration")
-    return models.mart_contributor_concentration()
+    return _models(spark, folder).mart_contributor_concentration()
 
 
 def mart_contributor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Activity of each active human contributor, busiest first."""
-    models = _models(spark, folder)
-    models.upstream_of("mart_contributor_activity")
-    return models.mart_contributor_activity().orderBy(F.col("total_prs").desc(), "author_id")
+    return _models(spark, folder).mart_contributor_activity().orderBy(F.col("total_prs").desc(), "author_id")
 
 
 # ---------------------------------------------------------------- loading
@@ -446,14 +431,13 @@ UPSERT_CUTOFF = "2026-01-01T00:00:00Z"
 
 def _upsert(spark: SparkSession, folder: str, table: str, typed, columns: list[str]) -> DataFrame:
     use_utc(spark)
-    wh = Warehouse.fresh(spark)
     raw = scan_raw(spark, table_path(folder, table))
     cutoff = utc_instant(UPSERT_CUTOFF)
-    prior = upsert.staging_state(raw.filter(F.col("loaded_at") < cutoff), typed)
-    state = wh.publish_table(prior, "staging", f"{table}_state", bucket_by=("record_id", 16))
-    batch = raw.filter(F.col("loaded_at") >= cutoff)
-    merged = wh.publish_table(upsert.merge_batch(state, batch, typed), "staging", f"{table}_state_next")
-    return merged.select(*columns)
+    state = state_stream.StateTable(Warehouse.fresh(spark), "staging", f"{table}_state", state_stream.buckets_for(raw))
+    merge = state_stream.LatestStateSink(state, typed)
+    merge(raw.filter(F.col("loaded_at") < cutoff), 0)
+    merge(raw.filter(F.col("loaded_at") >= cutoff), 1)
+    return state.current(typed(raw.limit(0))).select(*columns)
 
 
 def upsert_stg_commits(spark: SparkSession, folder: str) -> DataFrame:

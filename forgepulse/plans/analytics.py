@@ -7,6 +7,8 @@ period is complete when it starts before the period containing as_of.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -370,18 +372,22 @@ def weekday_hour_commit_activity(stg_commits: DataFrame) -> DataFrame:
 def approx_top_committers(stg_commits: DataFrame, share: float = 0.01) -> DataFrame:
     """Per UTC year, the commit authors holding at least ``share`` of that year's commits.
 
-    Counts are combined per (year, author) map-side before the shuffle, so
-    each task keeps one counter per author it has seen, and the year totals
-    are a second small aggregate. The counts reported are exact, which is
-    within any error bound asked of an estimate.
+    A frequent-items sketch per year, of fixed size however many authors there
+    are, names the candidates: at most twice as many as can hold the share. Only
+    the candidates' commits are then counted.
     """
     rows = stg_commits.filter(F.col("author_id").isNotNull() & F.col("authored_at").isNotNull()).select(
         F.year("authored_at").alias("year"), "author_id"
     )
-    per_author = rows.groupBy("year", "author_id").agg(F.count(F.lit(1)).alias("commits_estimate"))
-    totals = per_author.groupBy("year").agg(F.sum("commits_estimate").alias("_t"))
+    most = math.ceil(2 / share)
+    sketched = rows.groupBy("year").agg(
+        F.count(F.lit(1)).alias("_t"), F.expr(f"approx_top_k(author_id, {most}, {100 * most})").alias("top")
+    )
+    candidates = sketched.select("year", "_t", F.explode("top.item").alias("author_id"))
     return (
-        per_author.join(totals, "year")
+        rows.join(F.broadcast(candidates), ["year", "author_id"])  # 2 / share rows for each year
+        .groupBy("year", "author_id", "_t")
+        .agg(F.count(F.lit(1)).alias("commits_estimate"))
         .filter(F.col("commits_estimate") * 1000 >= F.col("_t") * round(share * 1000))
         .select(F.col("year").cast("int").alias("year"), "author_id", "commits_estimate")
     )

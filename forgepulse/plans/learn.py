@@ -22,15 +22,26 @@ from forgepulse.plans.analytics import issue_labels
 from forgepulse.session import materialize
 
 
+#: What is counted of a pull request, and the time from which it counts.
+PULL_REQUEST_STEPS = {"prs": "created_at", "merged": "merged_at", "closed": "closed_at"}
+
+
 def author_history(stg_commits: DataFrame, stg_pull_requests: DataFrame, stg_issues: DataFrame) -> DataFrame:
-    """Per (author, day): counts of that author's activity on all earlier days."""
+    """Per (author, day): counts of that author's activity on all earlier days.
+
+    A merge or a close counts from the day it happened, not from the day the pull
+    request was opened.
+    """
     day = F.to_date
+    steps = F.array(*[
+        F.struct(day(at).alias("day"), *[F.lit(int(at == own)).alias(n) for n, own in PULL_REQUEST_STEPS.items()])
+        for at in PULL_REQUEST_STEPS.values()
+    ])
     events = (
         stg_pull_requests.filter(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
-        .select("author_id", day("created_at").alias("day"), F.lit(1).alias("prs"),
-                F.col("merged_at").isNotNull().cast("int").alias("merged"),
-                F.col("closed_at").isNotNull().cast("int").alias("closed"),
-                F.lit(0).alias("commits"), F.lit(0).alias("issues"))
+        .select("author_id", F.inline(steps))
+        .filter(F.col("day").isNotNull())
+        .select("*", F.lit(0).alias("commits"), F.lit(0).alias("issues"))
         .unionByName(
             stg_commits.filter(F.col("author_id").isNotNull() & F.col("authored_at").isNotNull()).select(
                 "author_id", day("authored_at").alias("day"), F.lit(0).alias("prs"), F.lit(0).alias("merged"),
@@ -260,12 +271,13 @@ def issue_label_suggestion(
         indexer.transform(train)
     )
     names = F.array(*[F.lit(x) for x in indexer.labelsArray[0]])
-    scored = model.transform(unlabelled).select(
-        "record_id", "issue_number", "held_out",
-        F.posexplode(vector_to_array("probability")).alias("i", "score"),
-    ).select(
-        "record_id", "issue_number", F.element_at(names, F.col("i") + 1).alias("suggested_label"), "score", "held_out"
+    # labels are ranked inside the row: best first, ties by name
+    scores = F.zip_with(
+        vector_to_array("probability"), names, lambda p, name: F.struct((-p).alias("minus"), name.alias("label"))
+    )
+    ranked = model.transform(unlabelled).withColumn("ranked", F.array_sort(scores))
+    kept = F.filter("ranked", lambda s, i: (i == 0) | (s["minus"] <= -threshold))
+    return ranked.select("record_id", "issue_number", "held_out", F.posexplode(kept).alias("i", "s")).select(
+        "record_id", "issue_number", F.col("s.label").alias("suggested_label"), (-F.col("s.minus")).alias("score"),
+        "held_out", (F.col("i") + 1).alias("rank"),
     )
-    w = Window.partitionBy("record_id").orderBy(F.col("score").desc(), "suggested_label")
-    ranked = scored.withColumn("rank", F.row_number().over(w))
-    return ranked.filter((F.col("rank") == 1) | (F.col("score") >= threshold))

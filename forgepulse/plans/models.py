@@ -1,15 +1,14 @@
-"""The model graph: builds and publishes the staging, intermediate and mart
-relations in dependency order.
+"""The models of one build: every relation is published by the function that names it.
 
-Staging relations are stored as tables so their JSON is parsed once and
-every consumer reads typed columns; the two intermediate relations are
-views over them; facts and marts are tables.
+A function calls those of its inputs, so asking for one relation publishes what
+it needs and nothing else; within a build each relation is published once.
+Staging relations are stored as tables so their JSON is parsed once and every
+consumer reads typed columns; the two intermediate relations are views over
+them; facts and marts are tables.
 """
 
 from __future__ import annotations
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,81 +30,22 @@ class Published:
 class ModelBuild:
     """Publishes models on demand, each at most once per build."""
 
-    # Relations by dependency level; relations of one level are independent
-    # and are published concurrently, like a model build with several threads.
-    LEVELS = (
-        ("stg_github_commits", "stg_github_pull_requests", "stg_github_issues"),
-        ("int_pull_requests", "int_issues"),
-        ("dim_contributors", "fact_pull_requests", "fact_issues"),
-        ("fact_issues_monthly", "fact_pull_requests_monthly", "mart_contributor_concentration"),
-        ("mart_contributor_activity",),
-    )
-    THREADS = 4
-
     def __init__(self, raw: RawTables, wh: Warehouse, p: Params):
         self.raw, self.wh, self.p = raw, wh, p
         self.published: dict[str, Published] = {}
-        self._locks: dict[str, threading.Lock] = {}
-        self._guard = threading.Lock()
-
-    def _lock(self, name: str) -> threading.Lock:
-        with self._guard:
-            return self._locks.setdefault(name, threading.Lock())
 
     def _table(self, name: str, layer: str, make) -> DataFrame:
-        with self._lock(name):
-            if name not in self.published:
-                frame = self.wh.publish_table(make(), layer, name, docs.TABLES.get(name), docs.COLUMNS)
-                self.published[name] = Published(name, "table", layer, frame)
+        if name not in self.published:
+            frame = self.wh.publish_table(make(), layer, name, docs.TABLES.get(name), docs.COLUMNS)
+            self.published[name] = Published(name, "table", layer, frame)
         return self.published[name].frame
 
     def _view(self, name: str, sql: str) -> DataFrame:
-        with self._lock(name):
-            if name not in self.published:
-                frame = self.wh.publish_view(sql, "intermediate", name, docs.TABLES.get(name))
-                self.published[name] = Published(name, "view", "intermediate", frame)
+        if name not in self.published:
+            frame = self.wh.publish_view(sql, "intermediate", name, docs.TABLES.get(name))
+            self.published[name] = Published(name, "view", "intermediate", frame)
         return self.published[name].frame
 
-    def publish_concurrently(self, names) -> None:
-        """Publish independent relations from a few threads (one Spark job each)."""
-        todo = [n for n in names if n not in self.published]
-        if len(todo) <= 1:
-            for n in todo:
-                getattr(self, n)()
-            return
-        with ThreadPoolExecutor(max_workers=min(self.THREADS, len(todo))) as pool:
-            for f in [pool.submit(getattr(self, n)) for n in todo]:
-                f.result()
-
-    # Direct inputs of each relation.
-    INPUTS = {
-        "int_pull_requests": ("stg_github_pull_requests",),
-        "int_issues": ("stg_github_issues",),
-        "dim_contributors": ("stg_github_commits", "stg_github_pull_requests"),
-        "fact_pull_requests": ("int_pull_requests",),
-        "fact_issues": ("int_issues",),
-        "fact_issues_monthly": ("fact_issues",),
-        "fact_pull_requests_monthly": ("fact_pull_requests",),
-        "mart_contributor_concentration": ("fact_pull_requests",),
-        "mart_contributor_activity": ("dim_contributors", "fact_pull_requests", "fact_issues"),
-    }
-
-    def _needed(self, target: str) -> set[str]:
-        out: set[str] = set()
-        stack = list(self.INPUTS.get(target, ()))
-        while stack:
-            n = stack.pop()
-            if n not in out:
-                out.add(n)
-                stack.extend(self.INPUTS.get(n, ()))
-        return out
-
-    def upstream_of(self, target: str) -> None:
-        """Publish the target's inputs, level by level, independent ones concurrently."""
-        needed = self._needed(target)
-        for level in self.LEVELS:
-            self.publish_concurrently([n for n in level if n in needed])
-
     # staging
     def stg_github_commits(self) -> DataFrame:
         return self._table("stg_github_commits", "staging", lambda: staging.stg_github_commits(self.raw.commits))
@@ -165,14 +105,10 @@ class ModelBuild:
             ),
         )
 
-    ALL = (
-        "stg_github_commits", "stg_github_pull_requests", "stg_github_issues",
-        "int_pull_requests", "int_issues", "dim_contributors", "fact_pull_requests", "fact_issues",
-        "fact_issues_monthly", "fact_pull_requests_monthly",
-        "mart_contributor_concentration", "mart_contributor_activity",
-    )
-
     def build_all(self) -> list[Published]:
-        for level in self.LEVELS:
-            self.publish_concurrently(level)
-        return [self.published[n] for n in self.ALL]
+        """Publish all twelve relations."""
+        self.fact_issues_monthly()
+        self.fact_pull_requests_monthly()
+        self.mart_contributor_concentration()
+        self.mart_contributor_activity()
+        return list(self.published.values())

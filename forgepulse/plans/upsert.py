@@ -6,8 +6,8 @@ reduced to its latest snapshot per record, parsed once, and replaces a
 state row only when its key orders after it. Records absent from the batch
 keep their row, so merging the same batch twice changes nothing.
 
-The state is stored bucketed by record_id, so the merge joins the batch to
-the state without shuffling the state.
+A batch is merged with those buckets of the state that hold its records (see
+``streaming.state_stream``); the others are neither read nor written.
 """
 
 from __future__ import annotations

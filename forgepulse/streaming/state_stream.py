@@ -32,6 +32,11 @@ def bucket_of(record_id: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(record_id)), F.lit(buckets)).cast("int")
 
 
+def buckets_for(raw: DataFrame, rows_per_bucket: int = 1_000_000, least: int = 16) -> int:
+    """How many buckets a state needs so that one bucket stays small enough for a task."""
+    return max(least, -(-raw.count() // rows_per_bucket))
+
+
 class StateTable:
     """A published table whose content is replaced by versioned folders."""
 
@@ -68,12 +73,14 @@ class StateTable:
             spark.sql(f"ALTER TABLE {self.q} PARTITION ({BUCKET} = {b}) SET LOCATION {_quote(part)}")
         spark.catalog.refreshTable(self.q)
 
-    def current(self) -> DataFrame | None:
+    def current(self, empty: DataFrame | None = None) -> DataFrame | None:
+        """All rows of the state, or ``empty`` when nothing was merged yet."""
         if not self.wh.spark.catalog.tableExists(self.q):
-            return None
+            return empty
         self.wh.spark.catalog.refreshTable(self.q)
         return self.wh.spark.table(self.q).drop(BUCKET)
 
+
 class LatestStateSink:
     """foreachBatch sink merging raw snapshots into the per-record state."""
 
@@ -82,7 +89,7 @@ class LatestStateSink:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select(*schemas.RAW_COLUMNS)
-        # the touched buckets: at most ``buckets`` small numbers
+        # at most ``buckets`` small numbers
         touched = [
             r[0] for r in batch.select(bucket_of("record_id", self.state.buckets)).distinct().collect()
         ]
@@ -90,8 +97,9 @@ class LatestStateSink:
             return
         prior = self.state.bucketed_current(touched)
         if prior is None:
-            prior = self.typed(batch.limit(0), keep=upsert.STATE_KEY)
-        merged = upsert.merge_batch(prior, batch, self.typed)
+            merged = upsert.staging_state(batch, self.typed)
+        else:
+            merged = upsert.merge_batch(prior, batch, self.typed)
         self.state.publish_buckets(merged, epoch_id, touched)
 
 
