@@ -27,13 +27,14 @@ from forgepulse.plans import (
     maintenance,
     quality,
     staging,
+    trends,
 )
 from forgepulse.plans.build import build_summary, run_sql
 from forgepulse.plans.models import ModelBuild
 from forgepulse.session import materialize, new_run_dir, use_utc
 from forgepulse.streaming import ingest_stream, state_stream
 from forgepulse.sources import ingest as ingest_mod
-from forgepulse.sources import loader
+from forgepulse.sources import loader, payloads
 from forgepulse.sources.ingest import COMMITS, FEEDS, ISSUES, PULL_REQUESTS, LoadRun, ingest, read_watermark
 from forgepulse.sources.loader import raw_content, run_report
 from forgepulse.sources.pages import explode_pages
@@ -204,6 +205,45 @@ def compact_raw_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return raw_content(RawStore.fresh(spark, {table: store.compacted(table, root) for table in RAW_TABLES}))
 
 
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and type in the raw payloads, with when it was seen: API changes before they become nulls."""
+    use_utc(spark)
+    return payloads.payload_schema_drift(RawTables.load(spark, folder).by_name())
+
+
+ERASED_ACCOUNT = "31000000"
+
+
+def erase_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase one person's account data from all raw tables and rebuild the models; returns the raw content.
+
+    The tables are written anew and readers change over to them, so a failed run loses nothing.
+    """
+    store, root = _raw_store(spark, folder), new_run_dir(spark, "raw-erased")
+    for table in RAW_TABLES:
+        payloads.erase_account(store.stored(table), ERASED_ACCOUNT).write.parquet(f"{root}/{table}")
+    erased = RawStore.fresh(spark, {table: f"{root}/{table}" for table in RAW_TABLES})
+    ModelBuild(_stored_tables(erased), Warehouse.fresh(spark), DEFAULT).build_all()
+    return raw_content(erased)
+
+
+def _stored_tables(store: RawStore) -> RawTables:
+    return RawTables(*(store.stored(table) for table in RAW_TABLES))
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly run: load pages, rebuild all models, run the checks; one row per relation."""
+    store = _raw_store(spark, folder)
+    loader.load_run(store, _pages(spark, folder), SCHEDULED_RUN, DEFAULT.since)
+    models = ModelBuild(_stored_tables(store), Warehouse.fresh(spark), DEFAULT.with_(as_of=SCHEDULED_RUN.loaded_at))
+    built = build_summary(models).select("name", "layer", "row_count")
+    raw = models.raw.by_name()
+    stored = spark.createDataFrame([(name, "raw", rows.count()) for name, rows in raw.items()], built.schema)
+    report = quality.quality_report({name: pub.frame for name, pub in models.published.items()} | raw)
+    failed = report.groupBy(F.col("table_name").alias("name")).agg(F.count_if(~F.col("passed")).alias("failed_checks"))
+    return stored.unionByName(built).join(failed, "name", "left").na.fill(0, ["failed_checks"])
+
+
 # ------------------------------------------------------------ typed inputs
 
 
@@ -248,6 +288,19 @@ def issues_monthly_filled(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.issues_monthly_filled(t.fact_issues(), t.p)
 
 
+def issue_closure_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of issues still open by age, per year of creation, open issues counted."""
+    t = _Typed(spark, folder)
+    return trends.issue_closure_survival(t.fact_issues(), t.p)
+
+
+def kpi_restatements_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's KPI counts as first published and as they are now."""
+    use_utc(spark)
+    raw = RawTables.load(spark, folder)
+    return trends.kpi_restatements_monthly(raw.issues, raw.pull_requests, DEFAULT)
+
+
 def issues_by_label_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Issues opened and closed per month and normalised label."""
     t = _Typed(spark, folder)

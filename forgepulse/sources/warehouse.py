@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.session import new_run_dir
 
 
-
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
