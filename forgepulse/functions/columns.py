@@ -36,6 +36,11 @@ def json_leaf(payload: Column, path: str) -> Column:
     return out
 
 
+def repository(url: Column) -> Column:
+    """``owner/name`` from an API url: the two path segments after ``/repos/``, else null."""
+    return F.nullif(F.regexp_extract(url, r"/repos/([^/?#]+/[^/?#]+)", 1), F.lit(""))
+
+
 def bot_flag(account_type: Column, login: Column) -> Column:
     """Three-valued bot test: type is exactly 'Bot' or the login contains 'bot'.
 

@@ -26,6 +26,7 @@ from forgepulse.plans import (
     learn,
     maintenance,
     quality,
+    repositories,
     staging,
     trends,
 )
@@ -34,7 +35,7 @@ from forgepulse.plans.models import ModelBuild
 from forgepulse.session import materialize, new_run_dir, use_utc
 from forgepulse.streaming import ingest_stream, state_stream
 from forgepulse.sources import ingest as ingest_mod
-from forgepulse.sources import loader, payloads
+from forgepulse.sources import loader, payloads, repository_loader
 from forgepulse.sources.ingest import COMMITS, FEEDS, ISSUES, PULL_REQUESTS, LoadRun, ingest, read_watermark
 from forgepulse.sources.loader import raw_content, run_report
 from forgepulse.sources.pages import explode_pages
@@ -144,6 +145,12 @@ def load_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_report(store, loader.load_run(store, _pages(spark, folder), SCHEDULED_RUN, DEFAULT.since))
 
 
+def multi_repo_load(spark: SparkSession, folder: str) -> DataFrame:
+    """One load run in which every repository has its own watermark; returns the report per repository and table."""
+    store = _raw_store(spark, folder)
+    return repository_loader.load_run(store, _pages(spark, folder), SCHEDULED_RUN, DEFAULT.since)
+
+
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the latest (interrupted) run and load again; returns the final raw content."""
     store = _raw_store(spark, folder)
@@ -244,6 +251,13 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return stored.unionByName(built).join(failed, "name", "left").na.fill(0, ["failed_checks"])
 
 
+def multi_repo_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The three KPIs of every repository, from one build of models keyed by repository."""
+    use_utc(spark)
+    wh = Warehouse.fresh(spark, "repositories_")
+    return repositories.kpi_rows(repositories.build(RawTables.load(spark, folder), wh, DEFAULT))
+
+
 # ------------------------------------------------------------ typed inputs
 
 

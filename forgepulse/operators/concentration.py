@@ -18,25 +18,27 @@ from pyspark.sql import functions as F
 
 def members_needed(
     counts: DataFrame,
-    group: str,
+    group: str | Sequence[str],
     n: str,
     thresholds: Sequence[float],
 ) -> DataFrame:
     """Per group and threshold: total, member count and the fewest members needed.
 
-    ``counts`` has one row per (group, member) with count ``n``. The test is
+    ``counts`` has one row per (group, member) with count ``n``; a group is
+    named by one column or by several. The test is
     inclusive and equals ``running / total >= threshold`` evaluated with a
     running sum over members sorted by n descending, so tied members never
     change the answer. Groups whose total is 0 give no row.
 
     Output columns: group, threshold, total, members, needed.
     """
-    levels = counts.groupBy(group, n).agg(F.count(F.lit(1)).alias("_members"))
-    desc = Window.partitionBy(group).orderBy(F.col(n).desc())
+    groups = [group] if isinstance(group, str) else list(group)
+    levels = counts.groupBy(*groups, n).agg(F.count(F.lit(1)).alias("_members"))
+    desc = Window.partitionBy(*groups).orderBy(F.col(n).desc())
     upto = desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(group)
+    whole = Window.partitionBy(*groups)
     lv = levels.select(
-        group,
+        *groups,
         n,
         "_members",
         F.sum(F.col(n) * F.col("_members")).over(upto).alias("_cum"),
@@ -50,7 +52,7 @@ def members_needed(
     share = F.try_divide(F.col("_cum").cast("double"), F.col("total"))
     # First level (largest n first) whose cumulative total reaches the share.
     reached = lv.filter(share >= F.col("threshold"))
-    first = Window.partitionBy(group, "threshold").orderBy(F.col(n).desc())
+    first = Window.partitionBy(*groups, "threshold").orderBy(F.col(n).desc())
     hit = reached.withColumn("_r", F.row_number().over(first)).filter("_r = 1")
 
     before = F.col("_cum") - F.col(n) * F.col("_members")
@@ -72,7 +74,7 @@ def members_needed(
         .otherwise(guess + 2)
     )
     return hit.select(
-        group,
+        *groups,
         "threshold",
         F.col("total").cast("bigint").alias("total"),
         F.col("members").cast("bigint").alias("members"),

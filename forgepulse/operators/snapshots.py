@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 SNAPSHOT_ORDER = ("loaded_at", "batch_id", "data")
 
 
-def latest_snapshot(raw: DataFrame, key: str = "record_id") -> DataFrame:
-    """One row per key: the snapshot greatest by (loaded_at, batch_id, data).
+def latest_snapshot(raw: DataFrame, *key: str) -> DataFrame:
+    """One row per key (``record_id`` if none is named): the snapshot greatest by (loaded_at, batch_id, data).
 
     ``row_number() = 1`` lets Spark insert a per-partition group limit before
     the shuffle, so only one candidate per key and map task is exchanged.
     """
     order = [F.col(c).desc() for c in SNAPSHOT_ORDER]
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(*(key or ("record_id",))).orderBy(*order)
     return raw.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
 

@@ -19,13 +19,15 @@ DIM_CONTRIBUTOR_COLUMNS = [
 ]
 
 
-def contributions(stg_commits: DataFrame, stg_pull_requests: DataFrame) -> DataFrame:
+def contributions(stg_commits: DataFrame, stg_pull_requests: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Commits and pull requests pooled (duplicates kept), with known authors only."""
     commits = stg_commits.select(
+        *by,
         "author_id", "author_login", "is_bot", F.col("authored_at").alias("contribution_at"),
         F.lit("commit").alias("source"),
     )
     prs = stg_pull_requests.select(
+        *by,
         "author_id", "author_login", "is_bot", F.col("created_at").alias("contribution_at"),
         F.lit("pull_request").alias("source"),
     )
@@ -42,16 +44,22 @@ def latest_login(time_col: str) -> F.Column:
     return F.max(F.struct(F.col(time_col), F.col("author_login"))).getField("author_login")
 
 
-def int_contributors(stg_commits: DataFrame, stg_pull_requests: DataFrame, p: Params) -> DataFrame:
-    """One row per author: latest login, ever-a-bot, first/last contribution, active flag."""
+def int_contributors(
+    stg_commits: DataFrame, stg_pull_requests: DataFrame, p: Params, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per author: latest login, ever-a-bot, first/last contribution, active flag.
+
+    ``by`` names further key columns, such as the repository, that keep authors apart.
+    """
     since = F.add_months(F.to_date(utc_instant(p.as_of)), -p.active_months)
-    per_author = contributions(stg_commits, stg_pull_requests).groupBy("author_id").agg(
+    per_author = contributions(stg_commits, stg_pull_requests, by).groupBy(*by, "author_id").agg(
         latest_login("contribution_at").alias("author_login"),
         F.max("is_bot").alias("is_bot"),
         F.min("contribution_at").alias("first_contribution_at"),
         F.max("contribution_at").alias("last_contribution_at"),
     )
     return per_author.select(
+        *by,
         "author_id", "author_login", "is_bot", "first_contribution_at", "last_contribution_at",
         (F.to_date("last_contribution_at") >= since).alias("is_active"),
     )

@@ -18,9 +18,10 @@ FACT_ISSUE_COLUMNS = [
 ]
 
 
-def int_pull_requests(stg_pull_requests: DataFrame) -> DataFrame:
+def int_pull_requests(stg_pull_requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Adds the merge flag (from merged_at, never from state) and cycle hours."""
     return stg_pull_requests.select(
+        *keep,
         "pr_number", "author_id", "is_bot", "is_draft", "state", "created_at", "merged_at",
         F.col("merged_at").isNotNull().alias("is_merged"),
         whole_hours("created_at", "merged_at").alias("cycle_time_hours"),

@@ -51,6 +51,7 @@ class Warehouse:
         name: str,
         description: str | None = None,
         columns: Mapping[str, str] | None = None,
+        partition_by: tuple[str, ...] = (),
     ) -> DataFrame:
         """Overwrite ``layer.name`` with df and return the stored table."""
         ns = self.ensure_namespace(layer)
@@ -58,6 +59,8 @@ class Warehouse:
             if col in df.columns:
                 df = df.withMetadata(col, {"comment": text})
         writer = df.write.mode("overwrite").format("parquet").option("path", self.location(layer, name))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{ns}.{name}")
         if description:
             self.spark.sql(f"COMMENT ON TABLE {ns}.{name} IS {_quote(description)}")
