@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forgepulse import schemas
 from forgepulse.functions.columns import bot_flag, iso_utc
@@ -26,10 +27,19 @@ ISSUE_COLUMNS = [
 ]
 
 
+def parsed_once(snapshots: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
+    """The payload of each envelope row as a struct ``p``.
+
+    A filter that a report puts on a parsed field would be pushed below a plain
+    projection, with a second parse inside the filter. It stays above a generator,
+    so the payload goes through one that gives a single row.
+    """
+    return snapshots.select(*(keep or []), F.explode(F.array(F.from_json("data", schema))).alias("p"))
+
+
 def typed_commits(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed commit columns of each envelope row (no deduplication)."""
-    p = F.from_json("data", schemas.COMMIT_PAYLOAD).alias("p")
-    parsed = snapshots.select(*(keep or []), p)
+    parsed = parsed_once(snapshots, schemas.COMMIT_PAYLOAD, keep)
     parents = F.col("p.parents")
     return parsed.select(
         *(keep or []),
@@ -44,7 +54,7 @@ def typed_commits(snapshots: DataFrame, keep: list[str] | None = None) -> DataFr
 
 def typed_pull_requests(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed pull request columns of each envelope row (no deduplication)."""
-    parsed = snapshots.select(*(keep or []), F.from_json("data", schemas.PULL_REQUEST_PAYLOAD).alias("p"))
+    parsed = parsed_once(snapshots, schemas.PULL_REQUEST_PAYLOAD, keep)
     draft = F.col("p.draft")
     return parsed.select(
         *(keep or []),
@@ -65,7 +75,7 @@ def typed_pull_requests(snapshots: DataFrame, keep: list[str] | None = None) ->
 
 def typed_issues(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed issue columns of each envelope row (no deduplication)."""
-    parsed = snapshots.select(*(keep or []), F.from_json("data", schemas.ISSUE_PAYLOAD).alias("p"))
+    parsed = parsed_once(snapshots, schemas.ISSUE_PAYLOAD, keep)
     return parsed.select(
         *(keep or []),
         F.col("p.number").alias("issue_number"),
