@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgepulse import jobs
+from forgepulse.plans import learn
 from tests.compare import normalize
 
 
@@ -213,3 +214,22 @@ def test_label_suggestions_beat_the_majority_label_on_held_out_issues(spark, dat
     baseline = sum(majority in truth[r["record_id"]] for r in out)
     assert len(out) > 50
     assert hits > baseline
+
+
+def test_automated_accounts_are_found_among_held_out_ones(spark):
+    # made-up accounts: every fifth commits at any hour of any day, the others on working days from 9 to 17
+    accounts = spark.range(300).select(F.col("id").cast("string").alias("author_id"), (F.col("id") % 5 == 0).alias("bot"))
+    events = accounts.join(spark.range(40).withColumnRenamed("id", "n")).withColumn("draw", F.abs(F.xxhash64("author_id", "n")))
+    day = F.when(F.col("bot"), F.col("draw") % 28).otherwise(F.col("draw") % 4 * 7 + F.col("draw").bitwiseAND(1023) % 5)
+    hour = F.when(F.col("bot"), F.shiftright("draw", 12) % 24).otherwise(9 + F.shiftright("draw", 12) % 8)
+    at = F.timestamp_seconds(F.lit(1704067200) + day * 86400 + hour * 3600)  # from Monday, 1 January 2024
+    commits = events.select("author_id", at.alias("authored_at"), F.lit(False).alias("is_merge_commit"))
+    pulls = commits.limit(0).select("author_id", F.col("authored_at").alias("created_at"), F.col("authored_at").alias("merged_at"), F.lit(False).alias("is_draft"))
+    types = accounts.select("author_id", F.when(F.col("author_id") != "7", F.col("bot")).alias("declared_bot"))
+    dim = accounts.select("author_id", F.concat(F.lit("user"), "author_id").alias("author_login"), F.lit(False).alias("is_bot"))
+    scored = learn.bot_account_classifier(commits, pulls, pulls, types, dim).collect()
+    held = [r for r in scored if r["held_out"] and r["declared_bot"] is not None]
+    bots = [r for r in held if r["declared_bot"]]
+    assert len(scored) == 300 and len(bots) > 8
+    assert sum(r["predicted_bot"] for r in bots) >= 0.9 * len(bots)
+    assert sum(r["predicted_bot"] == r["declared_bot"] for r in held) >= 0.95 * len(held)
