@@ -33,11 +33,18 @@ def load_watermarks(raw: Mapping[str, DataFrame], since: str) -> DataFrame:
     )
 
 
+def _distinct_rows(raw: DataFrame, *further: F.Column) -> DataFrame:
+    """Each distinct raw row with its number of copies ``c``; a digest stands for the payload, which stays out of the shuffle."""
+    digest = F.sha2("data", 256).alias("digest")
+    narrow = raw.select("record_id", "loaded_at", "batch_id", digest, *further)
+    return narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("c"))
+
+
 def batch_audit(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table and load run: times, rows, records and exact duplicate rows."""
     parts = []
     for table, df in raw.items():
-        copies = df.groupBy("batch_id", "record_id", "loaded_at", "data").agg(F.count(F.lit(1)).alias("c"))
+        copies = _distinct_rows(df)
         per_record = copies.groupBy("batch_id", "record_id").agg(
             F.sum("c").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
@@ -76,28 +83,17 @@ def raw_duplicate_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for feed in FEEDS:
         df = raw[feed.table]
-        copies = df.groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
         ts = json_text_at(F.col("data"), feed.ts_path)
-        latest = Window.partitionBy("record_id")
-        per_row = copies.select(
-            "record_id", "loaded_at", "data", "c", ts.alias("ts"),
-            F.max("loaded_at").over(latest).alias("top_loaded"),
-            F.max(F.struct("loaded_at", "batch_id", "data")).over(latest).alias("top"),
-            F.max(ts).over(latest).alias("max_ts"),
-        )
-        per_record = per_row.groupBy("record_id").agg(
+        newest = F.max("loaded_at").over(Window.partitionBy("record_id"))
+        per_record = _distinct_rows(df, ts.alias("ts")).withColumn("newest", newest).groupBy("record_id").agg(
             F.sum("c").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
             F.count_distinct("loaded_at").alias("loads"),
-            F.count_distinct(F.when(F.col("loaded_at") == F.col("top_loaded"), F.col("data"))).alias("top_datas"),
-            F.max(
-                F.when(
-                    (F.col("loaded_at") == F.col("top.loaded_at")) & (F.col("data") == F.col("top.data")),
-                    F.col("ts"),
-                )
-            ).alias("latest_ts"),
-            F.max("max_ts").alias("max_ts"),
+            F.count_distinct(F.when(F.col("loaded_at") == F.col("newest"), F.col("digest"))).alias("top_datas"),
+            F.max("ts").alias("max_ts"),
         )
+        latest = latest_snapshot(df).select("record_id", ts.alias("latest_ts"))
+        per_record = per_record.join(latest, "record_id", "left")
         parts.append(
             per_record.agg(
                 F.sum("rows").cast("bigint").alias("stored_rows"),
