@@ -4,9 +4,12 @@ The graph starts from vectors that share a random-projection hash. It is refined
 by comparing the neighbours of every vector with each other, since a neighbour
 of a neighbour is likely to be one too, until no near neighbour is added. A
 vector whose whole list is near may have more near neighbours than the list
-holds; its list is then enlarged to all vectors that near links lead to, and
-compared in blocks. Exhaustive search for a random sample audits the recall, and
-the search is repeated with more hashes while it falls short.
+holds. All such vectors are searched again with longer lists, for neighbours
+outside the component that links have joined so far, until every list ends below
+the threshold. Components are then compared with themselves in blocks, so that
+every link counts though no list holds it. Exhaustive search for a random sample
+audits the recall, and the search is repeated with more hashes and longer lists
+while it falls short.
 
 Comparisons in the graph use a byte for every component. Links are verified in
 double precision.
@@ -67,8 +70,8 @@ def _nodes(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
 NODE_COLUMNS = ["id", "pool", "copies", "unit", "sketch", "hashes"]
 
 
-def _compared(keys: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int) -> pa.RecordBatch:
-    """The k most similar members of its group for every row; rows are sorted by group.
+def _compared(keys: np.ndarray, ids: np.ndarray, components: np.ndarray, data: np.ndarray, k: int) -> pa.RecordBatch:
+    """The k most similar members of its group in other components for every row; rows are sorted by group.
 
     A group of more than GROUP members is compared in runs of that length.
     """
@@ -86,8 +89,8 @@ def _compared(keys: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int) -> pa
             spots = np.where(real, spots, 0)
             members = data[spots].astype(np.float32) / 127
             cosines = members @ members.transpose(0, 2, 1)
-            names = ids[spots]
-            cosines[~(real[:, :, None] & real[:, None, :]) | (names[:, :, None] == names[:, None, :])] = -2
+            names, joined = ids[spots], components[spots]
+            cosines[~(real[:, :, None] & real[:, None, :]) | (joined[:, :, None] == joined[:, None, :])] = -2
             best = np.argpartition(-cosines, min(k, width - 1), axis=2)[:, :, :k]
             near = np.take_along_axis(cosines, best, axis=2)
             ahead = np.broadcast_to(names[:, :, None], near.shape)
@@ -101,14 +104,14 @@ def _compared(keys: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int) -> pa
 
 
 def _compare_groups(members: DataFrame, k: int) -> DataFrame:
-    """id, other, cosine: the best k of every group (``key``) for each of its members (id, sketch)."""
+    """id, other, cosine: the best k of every group (``key``) for each of its members (id, component, sketch)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
             if not len(batch):
                 continue
-            rows = [batch.column("key").to_numpy(), batch.column("id").to_numpy(), _rows(batch.column("sketch"), np.int8)]
+            rows = [*(batch.column(c).to_numpy() for c in ("key", "id", "component")), _rows(batch.column("sketch"), np.int8)]
             if kept is not None:
                 rows = [np.concatenate(both) for both in zip(kept, rows)]
             whole = int(np.searchsorted(rows[0], rows[0][-1]))
@@ -120,7 +123,7 @@ def _compare_groups(members: DataFrame, k: int) -> DataFrame:
         if kept is not None and len(kept[0]):
             yield _compared(*kept, k)
 
-    dealt = members.select("key", "id", "sketch").repartition("key").sortWithinPartitions("key", F.xxhash64("id"))
+    dealt = members.select("key", "id", "component", "sketch").repartition("key").sortWithinPartitions("key", F.xxhash64("id"))
     return dealt.mapInArrow(run, "id long, other long, cosine float")
 
 
@@ -131,9 +134,9 @@ def _best_lists(edges: DataFrame, k: int) -> DataFrame:
 
 
 def neighbour_lists(nodes: DataFrame, k: int, threshold: float) -> DataFrame:
-    """The refined neighbour graph: id and near, up to k (cosine, other)."""
-    sketches = nodes.select("id", "pool", "sketch")
-    hashed = nodes.select("id", "pool", "sketch", F.posexplode("hashes").alias("table", "hash"))
+    """The refined neighbour graph: id and near, up to k (cosine, other) of other components."""
+    sketches = nodes.select("id", "component", "sketch")
+    hashed = nodes.select("id", "pool", "component", "sketch", F.posexplode("hashes").alias("table", "hash"))
     start = _compare_groups(hashed.withColumn("key", F.xxhash64("pool", "table", "hash")), k)
     lists = materialize(_best_lists(start, k), "descent-lists")
 
@@ -166,6 +169,28 @@ def _verified(edges: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame
     return both.select("id", "other", "unit", "other_unit").mapInArrow(run, "id long, other long")
 
 
+def linked_components(nodes: DataFrame, k: int, threshold: float) -> DataFrame:
+    """id, component and size of all vectors that link with another.
+
+    Two near vectors that miss each other both have lists full of nearer ones.
+    Those are searched again among themselves, without what links have joined.
+    """
+    searched, links = nodes.withColumn("component", F.col("id")), None
+    while True:
+        lists = neighbour_lists(searched, k, threshold)
+        edges = lists.select("id", F.explode("near").alias("n")).filter(F.col("n.cosine") >= threshold - MARGIN)
+        edges = edges.select(F.least("id", "n.other").alias("id"), F.greatest("id", "n.other").alias("other")).distinct()
+        found = _verified(edges, nodes, threshold)
+        links = materialize(found if links is None else links.unionByName(found), "descent-edges")
+        components = materialize(connected_components(links, "id", "other"), "descent-components")
+        full = lists.filter((F.size("near") == k) & (F.element_at("near", -1)["cosine"] >= threshold - MARGIN)).select("id")
+        again = nodes.join(full, "id").join(components.select("id", "component"), "id", "left")
+        searched = materialize(again.withColumn("component", F.coalesce("component", "id")), "descent-full")
+        if searched.isEmpty():
+            return components
+        k *= 2
+
+
 def _links_within(members: DataFrame, threshold: float, block: int = 512) -> DataFrame:
     """id and links: vectors of the same component that a vector links with, copies counted.
 
@@ -254,14 +279,11 @@ def near_duplicate_vectors(
     while recall < least_recall:
         bits = max(1, round(np.log2(max(count, 1) / 160)))
         nodes = materialize(_nodes(classes, bits, tables, seed), "descent-nodes")
-        lists = neighbour_lists(nodes, k, threshold)
-        edges = lists.select("id", F.explode("near").alias("n")).filter(F.col("n.cosine") >= threshold - MARGIN)
-        edges = edges.select(F.least("id", "n.other").alias("id"), F.greatest("id", "n.other").alias("other")).distinct()
-        components = connected_components(_verified(edges, nodes, threshold), "id", "other")
+        components = linked_components(nodes, k, threshold)
         members = components.join(nodes.select("id", "copies", "unit"), "id")
         links = materialize(_links_within(members, threshold), "descent-links")
         recall = audit_recall(nodes, links, threshold, seed=seed)
-        tables, seed = 2 * tables, seed + 1
+        tables, k, seed = 2 * tables, 2 * k, seed + 1
     near = components.select("id", "component").join(links, "id", "left")
     near = classes.join(near, "id", "left").select(
         "pool", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")

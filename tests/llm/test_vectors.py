@@ -62,6 +62,20 @@ def test_near_duplicate_vectors(spark, data_root, crowd):
     assert sum(got[i] == want[i] for i in want) >= 0.99 * len(want)
 
 
+def test_tight_groups_that_link_are_one_component(spark):
+    # 20 groups of 2 x 20 vectors: each has more than a list of nearer vectors in its own half
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((20, 1, 1, 64))
+    units = centres + 0.15 * rng.standard_normal((20, 2, 1, 64)) + 0.02 * rng.standard_normal((20, 2, 20, 64))
+    units = units.reshape(-1, 64)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    ids, labels = np.arange(len(units)), np.ones(len(units), int)
+    want = brute_links(ids, labels, units)
+    assert set(want.values()) == {(39, 40 * i) for i in range(20)}
+    vectors = spark.createDataFrame([(i, 1, u) for i, u in enumerate(units.tolist())], "id long, label int, vector array<double>")
+    assert {r["id"]: (r["n_links"], r["component_id"]) for r in neighbours.near_duplicate_vectors(vectors).collect()} == want
+
+
 def test_near_duplicates_of_odd_rows(spark):
     vectors = spark.createDataFrame([(*row, "x") for row in ODD], "id long, label int, vector array<double>, fits string")
     got = {r["id"]: (r["n_links"], r["component_id"]) for r in neighbours.near_duplicate_vectors(vectors).collect()}
