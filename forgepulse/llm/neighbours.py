@@ -21,15 +21,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forgepulse.llm.nearest import usable
 from forgepulse.operators.graph import connected_components
 from forgepulse.session import materialize
 
-#: Members of a group that are compared with each other at once.
-GROUP = 32
+#: Larger groups are cut into parts of about this many members, and every two parts are compared.
+PART = 512
 #: What rounding to bytes can hide of a cosine.
 MARGIN = 0.02
 
@@ -71,17 +71,11 @@ NODE_COLUMNS = ["id", "pool", "copies", "unit", "sketch", "hashes"]
 
 
 def _compared(keys: np.ndarray, ids: np.ndarray, components: np.ndarray, data: np.ndarray, k: int) -> pa.RecordBatch:
-    """The k most similar members of its group in other components for every row; rows are sorted by group.
-
-    A group of more than GROUP members is compared in runs of that length.
-    """
-    fresh = np.concatenate([[True], keys[1:] != keys[:-1]])
-    first = np.maximum.accumulate(np.where(fresh, np.arange(len(keys)), 0))
-    place = (np.arange(len(keys)) - first) % GROUP
-    starts = np.flatnonzero(place == 0)
+    """The k most similar members of its group in other components for every row; rows are sorted by group."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sizes = np.diff(starts, append=len(keys))
     found: tuple[list, list, list] = ([], [], [])
-    for width in (4, 8, 16, GROUP):
+    for width in 1 << np.arange(2, max(2, int(sizes.max() - 1).bit_length()) + 1):
         chosen = np.flatnonzero((sizes <= width) & (sizes > (width // 2 if width > 4 else 1)))
         for part in np.array_split(chosen, -(-len(chosen) * width * width // 2_000_000) or 1):
             spots = starts[part, None] + np.arange(width)
@@ -103,8 +97,19 @@ def _compared(keys: np.ndarray, ids: np.ndarray, components: np.ndarray, data: n
     return pa.RecordBatch.from_arrays(columns, ["id", "other", "cosine"])
 
 
-def _compare_groups(members: DataFrame, k: int) -> DataFrame:
-    """id, other, cosine: the best k of every group (``key``) for each of its members (id, component, sketch)."""
+def _in_parts(members: DataFrame) -> DataFrame:
+    """Members (key, id) with a key for every two parts of a group that is larger than PART."""
+    large = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts")).filter("parts > 1")
+    cut = members.join(large, "key", "left").withColumn("part", F.pmod(F.xxhash64("id", F.lit(PART)), "parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: p != F.col("part"))
+    cut = cut.withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0).cast("long")))))
+    pair = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
+    return cut.select(F.when(F.col("parts").isNull(), F.col("key")).otherwise(pair).alias("key"), "id")
+
+
+def _compare_groups(groups: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """id, other, cosine: the best k of every group (key, id) for each of its members; ``vectors`` has id, component and sketch."""
+    members = _in_parts(groups).join(vectors, "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
@@ -115,15 +120,13 @@ def _compare_groups(members: DataFrame, k: int) -> DataFrame:
             if kept is not None:
                 rows = [np.concatenate(both) for both in zip(kept, rows)]
             whole = int(np.searchsorted(rows[0], rows[0][-1]))
-            if not whole:  # all of one group: runs of GROUP rows can go ahead
-                whole = len(rows[0]) // GROUP * GROUP
             if whole:
                 yield _compared(*(c[:whole] for c in rows), k)
             kept = [c[whole:] for c in rows]
         if kept is not None and len(kept[0]):
             yield _compared(*kept, k)
 
-    dealt = members.select("key", "id", "component", "sketch").repartition("key").sortWithinPartitions("key", F.xxhash64("id"))
+    dealt = members.select("key", "id", "component", "sketch").repartition("key").sortWithinPartitions("key")
     return dealt.mapInArrow(run, "id long, other long, cosine float")
 
 
@@ -136,8 +139,8 @@ def _best_lists(edges: DataFrame, k: int) -> DataFrame:
 def neighbour_lists(nodes: DataFrame, k: int, threshold: float) -> DataFrame:
     """The refined neighbour graph: id and near, up to k (cosine, other) of other components."""
     sketches = nodes.select("id", "component", "sketch")
-    hashed = nodes.select("id", "pool", "component", "sketch", F.posexplode("hashes").alias("table", "hash"))
-    start = _compare_groups(hashed.withColumn("key", F.xxhash64("pool", "table", "hash")), k)
+    hashed = nodes.select("id", "pool", F.posexplode("hashes").alias("table", "hash"))
+    start = _compare_groups(hashed.select(F.xxhash64("pool", "table", "hash").alias("key"), "id"), sketches, k)
     lists = materialize(_best_lists(start, k), "descent-lists")
 
     def near_links(of: DataFrame) -> int:
@@ -149,7 +152,7 @@ def neighbour_lists(nodes: DataFrame, k: int, threshold: float) -> DataFrame:
         edges = lists.select("id", F.explode("near").alias("n")).select("id", F.col("n.other").alias("other"), F.col("n.cosine").alias("cosine"))
         around = edges.select(F.col("other").alias("key"), "id").unionByName(edges.select(F.col("id").alias("key"), F.col("other").alias("id")))
         around = around.unionByName(lists.select(F.col("id").alias("key"), "id")).distinct()
-        found = _compare_groups(around.join(sketches, "id"), k)
+        found = _compare_groups(around, sketches, k)
         lists = materialize(_best_lists(edges.unionByName(found), k), "descent-lists")
         before, links = links, near_links(lists)
     return lists
@@ -231,30 +234,49 @@ def _links_within(members: DataFrame, threshold: float, block: int = 512) -> Dat
     return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def audit_recall(nodes: DataFrame, found: DataFrame, threshold: float, sample: int = 256, seed: int = 0) -> float:
-    """Share of the true links of a random sample of vectors that ``found`` (id, links) has.
-
-    The sample, ``sample`` rows at most, is compared with all rows of its pools.
-    """
-    drawn = nodes.orderBy(F.xxhash64("id", F.lit(seed))).limit(sample).select("id", "pool", "unit").collect()
+def _true_links(nodes: DataFrame, drawn: list[Row], threshold: float) -> DataFrame:
+    """id and truth: links of the drawn vectors, each compared with all rows of its pool."""
     ids, pools = (np.array([r[c] for r in drawn], np.int64) for c in ("id", "pool"))
     pool_units = {p: np.stack([np.frombuffer(r["unit"]) for r in drawn if r["pool"] == p]) for p in set(pools.tolist())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(ids), np.int64)
         for batch in batches:
             own, copies, own_pools = (batch.column(c).to_numpy() for c in ("id", "copies", "pool"))
-            totals = np.zeros(len(ids), np.int64)
             for pool, units in pool_units.items():
                 rows = np.flatnonzero(own_pools == pool)
                 if len(rows):
                     near = units @ _rows(batch.column("unit").take(pa.array(rows)), np.float64).T >= threshold
                     near &= ids[pools == pool][:, None] != own[rows]
                     totals[pools == pool] += near @ copies[rows]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(totals)], ["id", "truth"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(totals)], ["id", "truth"])
+
+    truth = nodes.select("id", "pool", "copies", "unit").mapInArrow(run, "id long, truth long")
+    return truth.groupBy("id").agg(F.sum("truth").alias("truth"))
+
 
-    truth = nodes.select("id", "pool", "copies", "unit").mapInArrow(run, "id long, truth long").groupBy("id").agg(F.sum("truth").alias("truth"))
-    true, held = truth.join(found, "id", "left").agg(F.sum("truth"), F.sum(F.least("truth", F.coalesce("links", F.lit(0))))).first()
-    return held / true if true else 1.0
+def audit_recall(nodes: DataFrame, found: DataFrame, threshold: float, enough: int = 128, sample: int = 1024, seed: int = 0) -> float:
+    """Mean share of a vector's true links that ``found`` (id, links) has.
+
+    Vectors are drawn at random, ``sample`` at a time, until ``enough`` of them
+    have links but not hundreds of them, or none is left. Every vector with
+    links counts the same. Those with more links than PART are averaged apart,
+    and the lower mean is returned, so that a crowd can't hide what is missed
+    elsewhere.
+    """
+    order, last = F.xxhash64("id", F.lit(seed)), None
+    shares: tuple[list[float], list[float]] = ([], [])
+    while len(shares[0]) < enough:
+        left = nodes.select("id", "pool", "unit", order.alias("place"))
+        if last is not None:
+            left = left.filter((F.col("place") > last["place"]) | (F.col("place") == last["place"]) & (F.col("id") > last["id"]))
+        drawn = left.orderBy("place", "id").limit(sample).collect()
+        if not drawn:
+            break
+        last = drawn[-1]
+        for row in _true_links(nodes, drawn, threshold).filter("truth > 0").join(found, "id", "left").collect():
+            shares[row["truth"] > PART].append(min(1.0, (row["links"] or 0) / row["truth"]))
+    return min((float(np.mean(s)) for s in shares if s), default=1.0)
 
 
 def near_duplicate_vectors(

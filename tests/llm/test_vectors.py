@@ -76,6 +76,22 @@ def test_tight_groups_that_link_are_one_component(spark):
     assert {r["id"]: (r["n_links"], r["component_id"]) for r in neighbours.near_duplicate_vectors(vectors).collect()} == want
 
 
+def test_small_groups_beside_a_crowd(spark):
+    # a crowd of near copies in a single bucket with 100 pairs
+    rng = np.random.default_rng(5)
+    units = np.concatenate([rng.standard_normal((1, 64)) + 0.02 * rng.standard_normal((1500, 64)), np.repeat(rng.standard_normal((100, 64)), 2, axis=0)])
+    units[1500:] += 0.05 * rng.standard_normal((200, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = [(i, 1, 0, 1, u.tobytes(), np.round(u * 127).astype(np.int8).tobytes(), [0]) for i, u in enumerate(units)]
+    nodes = spark.createDataFrame(rows, "id long, pool long, component long, copies long, unit binary, sketch binary, hashes array<long>")
+    lists = neighbours.neighbour_lists(nodes.withColumn("component", nodes["id"]), 8, 0.93).filter("id >= 1500").collect()
+    assert {r["id"]: r["near"][0]["other"] for r in lists} == {i: i ^ 1 for i in range(1500, 1700)}
+    crowd_only = spark.createDataFrame([(i, 1499) for i in range(1500)], "id long, links long")
+    assert neighbours.audit_recall(nodes, crowd_only, 0.93) == 0
+    everything = crowd_only.unionByName(spark.createDataFrame([(i, 1) for i in range(1500, 1700)], "id long, links long"))
+    assert neighbours.audit_recall(nodes, everything, 0.93) == 1
+
+
 def test_near_duplicates_of_odd_rows(spark):
     vectors = spark.createDataFrame([(*row, "x") for row in ODD], "id long, label int, vector array<double>, fits string")
     got = {r["id"]: (r["n_links"], r["component_id"]) for r in neighbours.near_duplicate_vectors(vectors).collect()}
