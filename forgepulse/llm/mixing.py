@@ -23,6 +23,8 @@ from forgepulse.llm.ranking import global_rank
 from forgepulse.session import materialize
 
 WORDS = r"[^\x20\x09-\x0D]+"
+#: A whole copy of a document, in the whole numbers that shares are added in.
+COPY = 1 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -117,6 +119,13 @@ def mix_sources(
     output; rows with equal doc_id and size may take each other's places. An
     empty table gives no rows.
     """
+    return _taken(docs, weights, most_repeats, block_words, seed, kept).drop("shard", "place")
+
+
+def _taken(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, block_words: int = 32, seed: int = 17, kept: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The rows of ``mix_sources`` with their shard and place."""
     narrow = materialize(_measured(docs, ("doc_id",), seed), "mix-sizes")
     shards = max(1, round(narrow.count() ** 0.5))
     shard = F.pmod("place", F.lit(shards)).alias("shard")
@@ -160,15 +169,27 @@ def mix_sources(
         return F.greatest(F.least(at, run_end) - run_start, F.lit(0)) + F.least(at, round_end)
 
     taken = F.col("passes") * F.col("size") + chosen_before(F.col("end")) - chosen_before(F.col("end") - F.col("size"))
-    return rows.select("row", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return rows.select("row", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), "shard", "place")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as the mix takes it, with the columns of ``docs``.
 
-    Documents stay whole: one that a block boundary cuts is counted to the
-    nearest number of full copies. Documents without words are left out.
+    Documents stay whole. Shares of a copy add up along the whole source, from
+    a seeded start, and a document gets a copy wherever the sum passes a whole
+    number, so what one loses to rounding another gains, and a document of any
+    length is taken as often as its share says. Documents without words are
+    left out.
     """
-    mixed = mix_sources(docs, kept=docs.columns, **options)
-    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size")).cast("int")).otherwise(0)
+    mixed = _taken(docs, kept=docs.columns, **options).filter("size > 0")
+    mixed = mixed.withColumn("share", F.round(F.col("taken") / F.col("size") * COPY).cast("long"))
+    by_shard = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.pmod(F.xxhash64("source", F.lit(options.get("seed", 17))), F.lit(COPY))
+    shards = mixed.groupBy("source", "shard").agg(F.sum("share").alias("shares"))
+    shards = shards.select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), (start + F.coalesce(F.sum("shares").over(by_shard), F.lit(0))).alias("before"))
+    laid = Window.partitionBy("source", "shard").orderBy("place", "row.doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    mixed = mixed.withColumn("until", F.sum("share").over(laid))
+    mixed = mixed.join(shards, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
+    until = F.col("before") + F.col("until")
+    copies = (F.floor(until / COPY) - F.floor((until - F.col("share")) / COPY)).cast("int")
     return mixed.filter(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select("row.*")

@@ -108,6 +108,18 @@ def test_private_data_job_and_mask(spark, data_root, texts, odd, empty):
     assert private_data.mask(None) is None and private_data.mask_private_data(empty).count() == 0
 
 
+def test_mix_of_whole_documents_keeps_long_ones(spark):
+    # one document for every few shards: each fills its cell, and the first source's rate is far below a half
+    rows = [(i, "w " * 1000, "b") for i in range(60)] + [(i, "w " * 20, "a") for i in range(60, 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"weights": (5, 1)}
+    target = {r["source"]: r["target"] for r in mixing.mix_sources(docs, **options).select("source", "target").distinct().collect()}
+    words = Counter()
+    for r in mixing.mixed_documents(docs, **options).collect():
+        words[r["source"]] += len(r["text"].split())
+    assert all(abs(words[s] - target[s]) <= 0.1 * target[s] for s in target), (words, target)
+
+
 def test_mix_meets_targets(spark, data_root):
     rows = jobs.source_mix(spark, f"{data_root}/sf0.01").collect()
     sizes, taken, targets = Counter(), Counter(), {}
