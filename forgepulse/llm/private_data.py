@@ -28,7 +28,12 @@ DIGITS = re.compile(r"[0-9]+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"(?:[ _-]?(?:no|nr|number|key))?[.:=# ]{1,3}[\"']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){7,63})(?![A-Za-z0-9])")
+ANNOUNCED = re.compile(r"(?:[ _-]?(?:no|nr|number|key))?[.:=# ]{1,3}[\"']?", re.IGNORECASE)
+GROUP = re.compile(r"[A-Za-z0-9]+(?:-[A-Za-z0-9]+)*")
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+#: Characters between a cue and its identifier that words may fill.
+REACH = 64
+ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 ADDRESS = re.compile(r"://[^\s/@]+@[^\s\"'<>]*[^\s\"'<>.,;:!?)]")
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -41,8 +46,7 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(sign, sign)
     found.add_word("://", "scheme")
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            found.add_word(form, "cue")
+        found.add_word(cue, "cue")
     found.make_automaton()
     return found
 
@@ -53,6 +57,43 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _iban_end(text: str, start: int) -> int:
+    """End of the IBAN with right check digits at a place, or 0."""
+    match = IBAN.match(text, start)
+    for end in range(match.end() if match else 0, start + 14, -1):
+        code = text[start:end].replace(" ", "")
+        if text[end - 1] != " " and not text[end : end + 1].isalnum() and len(code) >= 15:
+            if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+                return end
+    return 0
+
+
+def _identifier(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the identifier that a cue before ``at`` announces.
+
+    Words may stand before it. It ends before the first group without a digit,
+    unless it is an IBAN, whose groups can be letters.
+    """
+    if not (lead := ANNOUNCED.match(text, at)):
+        return None
+    start, end, place = -1, -1, lead.end()
+    while group := GROUP.match(text, place):
+        if DIGITS.search(group[0]):
+            if start < 0:
+                start = group.start()
+                if end := _iban_end(text, start):
+                    return start, end
+            end = group.end()
+        elif start >= 0 or group.end() - lead.end() > REACH:
+            break
+        place = group.end() + 1
+        if text[group.end() : place] != " ":
+            break
+    if start < 0 or sum(c.isalnum() for c in text[lead.end() : end]) < 8 or sum(map(len, DIGITS.findall(text[start:end]))) < 6:
+        return None
+    return start, end
+
+
 def private_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all personal data in a text, in code points, sorted by start.
 
@@ -68,7 +109,10 @@ def private_spans(text: str | None) -> list[tuple[str, int, int]]:
         if valid:
             found.append((kind, start, end))
 
-    for at, anchor in _anchors().iter(text):
+    lower = text.lower()
+    if len(lower) != len(text):  # places must stay the same
+        lower = text.translate(ASCII_LOWER)
+    for at, anchor in _anchors().iter(lower):
         if anchor == "@":
             start = at
             while start > free["email"] and text[start - 1] in LOCAL:
@@ -85,9 +129,8 @@ def private_spans(text: str | None) -> list[tuple[str, int, int]]:
             if start < at - 2 and (match := ADDRESS.match(text, at - 2)):
                 take("address", start, match.end(), True)
         elif anchor == "cue":
-            if at >= free["account"] and (match := ACCOUNT.match(text, at + 1)):
-                if sum(map(len, DIGITS.findall(match[1]))) >= 6:
-                    take("account", match.start(1), match.end(1), True)
+            if at >= free["account"] and (span := _identifier(text, at + 1)):
+                take("account", *span, True)
         else:
             if at >= free["ip"]:
                 if match := IP.match(text, at):

@@ -108,6 +108,17 @@ def test_private_data_job_and_mask(spark, data_root, texts, odd, empty):
     assert private_data.mask(None) is None and private_data.mask_private_data(empty).count() == 0
 
 
+def test_announced_identifiers_end_where_they_end():
+    # made-up identifiers
+    for text, want in {
+        "account 12345678 was closed by the customer after the bank sent a letter": "account [ACCOUNT] was closed by the customer after the bank sent a letter",
+        "account holder 12345678 left": "account holder [ACCOUNT] left", "IBAN GB82 WEST 1234 5698 7654 32 is mine": "IBAN [ACCOUNT] is mine",
+        "Tax ID 12-3456789, API key: ab12cd34ef56 and API Key ab12cd34ef56": "Tax ID [ACCOUNT], API key: [ACCOUNT] and API Key [ACCOUNT]",
+        "İ Account No. 1234 5678 at once": "İ Account No. [ACCOUNT] at once",
+    }.items():
+        assert private_data.mask(text) == want
+
+
 def test_mix_of_whole_documents_keeps_long_ones(spark):
     # one document for every few shards: each fills its cell, and the first source's rate is far below a half
     rows = [(i, "w " * 1000, "b") for i in range(60)] + [(i, "w " * 20, "a") for i in range(60, 3000)]
