@@ -1,9 +1,10 @@
 """Find licence notices in text and name their families.
 
 A multinomial logistic regression over hashed word pairs is trained on notices
-of every family against ordinary paragraphs. A paragraph counts as a notice only
-if its probability is above that of every held-out ordinary paragraph, and if
-it holds most of the word pairs of one of the family's templates.
+of every family against ordinary paragraphs, which hold no template. A paragraph
+counts as a notice only if its probability is above that of 99 in 100 held-out
+ordinary paragraphs, and if it holds most of the word pairs of one of the
+family's templates.
 
 Only DataFrame operations touch the documents. The model is a small table of
 word pairs and weights, and a paragraph's score is the sum over a join with it.
@@ -80,8 +81,11 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 class LicenceModel:
     """Weights of word pairs for every family, the probability to reach, and the templates' word pairs."""
 
-    def __init__(self, spark: SparkSession, ordinary: DataFrame):
-        """``ordinary`` holds a bounded number of paragraphs (``text``) to tell notices from."""
+    def __init__(self, spark: SparkSession, ordinary: DataFrame, overlap: float):
+        """``ordinary`` holds a bounded number of paragraphs (``text``) to tell notices from.
+
+        Those with a share of ``overlap`` of a template's word pairs are left out.
+        """
         notices = [(family, text) for family, texts in TEMPLATES.items() for text in texts]
         notices = spark.createDataFrame(notices, "family string, text string").withColumn("pairs", _hashed(F.col("text")))
         counter = CountVectorizer(inputCol="pairs", outputCol="features", binary=True).fit(notices)
@@ -91,6 +95,9 @@ class LicenceModel:
         # an ordinary paragraph is not one that repeats a template
         known = F.array(*(F.lit(p) for p in counter.vocabulary))
         plain = plain.filter(F.size(F.array_intersect("pairs", known)) * 2 <= F.size("pairs"))
+        for notice in notices.select(F.array_distinct("pairs").alias("pairs")).collect():
+            template = F.array(*map(F.lit, notice["pairs"]))
+            plain = plain.filter(F.size(F.array_intersect("pairs", template)) < overlap * len(notice["pairs"]))
         plain = plain.withColumn("held", F.pmod(F.xxhash64("text"), F.lit(2)) == 0)
         # every notice counts repeatedly, so that families aren't lost among ordinary paragraphs
         often = notices.withColumn("held", F.lit(False)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).drop("copy")
@@ -103,7 +110,7 @@ class LicenceModel:
         self.weights = spark.createDataFrame(
             [(int(pair), w) for pair, w in zip(counter.vocabulary, weights)], "pair long, weights array<double>"
         )
-        held = model.transform(data.filter("held")).select((1 - vector_to_array("probability")[0]).alias("p")).agg(F.max("p")).first()[0]
+        held = model.transform(data.filter("held")).select((1 - vector_to_array("probability")[0]).alias("p")).agg(F.percentile("p", F.lit(0.99))).first()[0]
         self.least = max(0.5, held or 0.0)
         pairs = notices.select("family", F.monotonically_increasing_id().alias("template"), F.array_distinct("pairs").alias("pairs"))
         self.templates = pairs.select("family", "template", F.size("pairs").alias("size"), F.explode(F.col("pairs").cast("array<long>")).alias("pair"))
@@ -123,7 +130,7 @@ def find_licences(docs: DataFrame, ordinary_rows: int = 2000, overlap: float = 0
     rows = docs.count()
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < (1 << 20) * min(1.0, ordinary_rows / 10 / max(rows, 1))
     sample = paragraphs(docs.filter(drawn)).select("text").orderBy(F.xxhash64("text")).limit(ordinary_rows)
-    model = LicenceModel(spark, materialize(sample, "licence-ordinary"))
+    model = LicenceModel(spark, materialize(sample, "licence-ordinary"), overlap)
 
     scanned = paragraphs(docs)
     pairs = scanned.select("row", "doc_id", "paragraph", F.inline(word_pairs(F.col("text"))).alias("word", "next"))

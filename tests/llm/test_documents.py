@@ -303,3 +303,12 @@ def test_licence_notices(spark, data_root, odd, empty):
     found = {(r["doc_id"], r["family"]) for r in jobs.licence_notices(spark, f"{data_root}/sf0.01").collect()}
     assert len(want & found) >= 0.95 * len(want) and len(found - want) <= 0.02 * len(want)
     assert licences.find_licences(odd).count() == 0 and licences.find_licences(empty).count() == 0
+
+
+def test_notices_within_long_paragraphs(spark):
+    # made-up documents, each with a notice in the midst of a long paragraph
+    rng = np.random.default_rng(6)
+    words = [[f"word{i}" for i in rng.integers(0, 5000, 120)] for _ in range(200)]
+    rows = [(i, " ".join([*w[:60], "Released under the MIT License.", *w[60:]])) for i, w in enumerate(words)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in found) == [(i, "mit") for i in range(200)]
