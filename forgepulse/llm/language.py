@@ -15,18 +15,19 @@ from __future__ import annotations
 import pickle
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.word_cache import WordCache, in_portions
+from forgepulse.llm.word_cache import WordCache, in_portions, loaded
 
-#: Letters in runs; a longer run is read in pieces of this length.
-WORD = re.compile(r"[^\W\d_]{1,24}")
+#: Longer runs of letters are read in pieces of this length.
+LONGEST = 24
+WORD = re.compile(r"[^\W\d_]{1,%d}" % LONGEST)
+NO_LETTERS = r"\PL+"
 UNKNOWN = "und"
 PAD = 256
 
@@ -119,16 +120,18 @@ class LanguageModel:
         return odds / odds.sum(axis=2, keepdims=True), states
 
     def words(self, words: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Summed probabilities and number of positions of every word, as one row of values."""
-        out = np.zeros((len(words), len(self.languages) + 1), np.float32)
-        order = np.argsort([len(w) for w in words], kind="stable")
-        for start in range(0, len(words), 4096):
+        """Summed probabilities and number of positions of every run of letters, as one row of values."""
+        parts = [w[i : i + LONGEST] for w in words for i in range(0, len(w) or 1, LONGEST)]
+        out = np.zeros((len(parts), len(self.languages) + 1), np.float32)
+        order = np.argsort([len(w) for w in parts], kind="stable")
+        for start in range(0, len(parts), 4096):
             part = order[start : start + 4096]
-            rows = _padded([words[i] for i in part])
+            rows = _padded([parts[i] for i in part])
             real = rows != PAD
             out[part, :-1] = (self.label(rows)[0] * real[:, :, None]).sum(axis=1)
-            out[part, -1] = real.sum(axis=1) * [any(map(str.isalpha, words[i])) for i in part]
-        return np.ones(len(words), np.int64), [out]
+            out[part, -1] = real.sum(axis=1)
+        firsts = np.cumsum([0, *(-(-(len(w) or 1) // LONGEST) for w in words[:-1])])
+        return np.ones(len(words), np.int64), [np.add.reduceat(out, firsts)]
 
 
 def train_language_model(
@@ -184,29 +187,27 @@ def labelled_words(docs: DataFrame, per_language: int = 200, words_per_language:
     return words, languages
 
 
-@lru_cache(maxsize=2)
-def _reader(model: bytes) -> tuple[list[str], WordCache]:
-    loaded = pickle.loads(model)
-    return loaded.languages, WordCache(loaded.words)
+class LanguageReader:
+    """A pickled model with the words it has labelled."""
 
+    def __init__(self, model: bytes):
+        network = pickle.loads(model)
+        self.languages, self.cache = network.languages, WordCache(network.words)
 
-def predict(model: bytes, texts: list[str | None]) -> tuple[pa.Array, pa.Array]:
-    """Language and probability of every text, by a pickled model."""
-    languages, cache = _reader(model)
-    names, scores = [], []
-    for portion in in_portions([(t or "").lower() for t in texts]):
-        words = [WORD.findall(t) for t in portion]
-        joined = [w for own in words for w in own]
-        sums = np.zeros((len(joined) + 1, len(languages) + 1))
-        if joined:
-            np.cumsum(cache(joined)[1][0], axis=0, dtype=np.float64, out=sums[1:])
-        ends = np.cumsum([len(own) for own in words])
-        totals = np.diff(sums[ends], axis=0, prepend=np.zeros((1, len(languages) + 1)))
-        for *odds, positions in totals.tolist():
-            best = int(np.argmax(odds)) if positions >= 1 else -1
-            names.append(languages[best] if best >= 0 else UNKNOWN)
-            scores.append(min(1.0, max(0.0, odds[best] / positions)) if best >= 0 else 0.0)
-    return pa.array(names, pa.string()), pa.array(scores, pa.float64())
+    def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
+        """Language and probability of every text."""
+        names, scores = [], []
+        for portion in in_portions(texts):
+            words = pc.split_pattern_regex(pc.utf8_lower(portion), NO_LETTERS)
+            labelled = self.cache(words.flatten())[1][0]
+            sums = np.cumsum(labelled, axis=0, dtype=np.float64)
+            ends = np.cumsum(pc.list_value_length(words).to_numpy(), dtype=np.int64)
+            totals = np.diff(sums[ends - 1], axis=0, prepend=np.zeros((1, sums.shape[1])))
+            for *odds, positions in totals.tolist():
+                best = int(np.argmax(odds)) if positions >= 1 else -1
+                names.append(self.languages[best] if best >= 0 else UNKNOWN)
+                scores.append(min(1.0, max(0.0, odds[best] / positions)) if best >= 0 else 0.0)
+        return names, scores
 
 
 def fit_languages(training: DataFrame, **sample) -> bytes | None:
@@ -225,10 +226,11 @@ def identify_languages(docs: DataFrame, model: bytes | None) -> DataFrame:
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        names, scores = predict(model, [t if isinstance(t, str) else None for t in texts])
-        return pd.DataFrame({"lang_pred": names.to_pandas(), "score": scores.to_pandas()})
+    @F.arrow_udf("lang_pred string, score double")
+    def predicted(texts: pa.Array) -> pa.Array:
+        names, scores = loaded(LanguageReader, model).predict(texts)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    found = docs.withColumn("_language", predicted(F.col("text").cast("string")))
-    return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    found = docs.select(F.struct(*kept).alias("row"), predicted(F.col("text").cast("string")).alias("language"))
+    return found.select("row.*", "language.*")

@@ -14,16 +14,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from forgepulse.llm.word_cache import WordCache, flat, in_portions
+from forgepulse.llm.word_cache import WordCache, flat, in_portions, loaded
 
 SPACE = "▁"
 WORDS_WITH_SPACES = re.compile(r" +[^ \n]*|\n[^ \n]*")
@@ -134,36 +134,36 @@ class PieceEncoder:
         source = text.encode("utf-8", "replace")
         return ids, self.source_sizes(ids, sizes, source, self.rules.add_dummy_prefix).astype(np.uint32)
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Piece ids and their source byte counts for every text."""
-        words = [self._words(t) if self.by_word else None for t in texts]
-        joined = [w for own in words if own for w in own]
-        lengths, columns = self.cache(joined) if joined else (np.zeros(0, np.int64), None)
-        ends, at, done = np.concatenate([[0], np.cumsum(lengths)]), 0, 0
-        for text, own in zip(texts, words):
-            if own is None:
-                yield self._encode_whole(text)
-                continue
-            at += len(own)
-            ids, sizes = (c[done : ends[at]].copy() for c in columns) if own else (np.zeros(0, np.uint32),) * 2
+    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Piece ids and their source byte counts for every text. ``texts`` holds no nulls."""
+        whole = (texts.to_numpy(zero_copy_only=False) == "") | pc.match_substring(texts, SPACE).to_numpy(zero_copy_only=False) | (not self.by_word)
+        loose = ~whole & pc.match_substring_regex(texts, "^ |  ").to_numpy(zero_copy_only=False)
+        found: list = [None] * len(texts)
+        for i in np.flatnonzero(whole):
+            found[i] = self._encode_whole(texts[i].as_py())
+        for chosen, split in ((~whole & ~loose, self._words), (loose, self._words_and_spaces)):
+            if chosen.any():
+                for i, pieces in zip(np.flatnonzero(chosen), self._encode_split(split(texts.filter(pa.array(chosen))))):
+                    found[i] = pieces
+        return found
+
+    def _encode_split(self, words: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        lengths, columns = self.cache(words.flatten())
+        ends = np.cumsum(lengths)[np.cumsum(pc.list_value_length(words).to_numpy(), dtype=np.int64) - 1]
+        for start, end in zip([0, *ends[:-1]], ends):
+            ids, sizes = (c[start:end].copy() for c in columns)
             sizes[:1] -= 1  # the space before the text isn't in the source
-            done = ends[at]
             yield ids, sizes
 
     @staticmethod
-    def _words(text: str) -> list[str] | None:
-        if not text:
-            return []
-        if SPACE in text:
-            return None
-        if "  " in text or text[0] == " ":
-            return [w[w[0] == " " :] for w in WORDS_WITH_SPACES.findall(f" {text}")]
-        return text.replace("\n", " \n").split(" ")
+    def _words(texts: pa.Array) -> pa.ListArray:
+        return pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
 
-
-@lru_cache(maxsize=2)
-def _encoder(model: bytes) -> PieceEncoder:
-    return PieceEncoder(model)
+    @staticmethod
+    def _words_and_spaces(texts: pa.Array) -> pa.ListArray:
+        """Words that keep all spaces before them but one."""
+        words = ([w[w[0] == " " :] for w in WORDS_WITH_SPACES.findall(f" {text}")] for text in texts.to_pylist())
+        return pa.array(list(words), pa.list_(pa.string()))
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -179,11 +179,11 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = loaded(PieceEncoder, model)
         library = encoder.library
         for batch in batches:
             doc_ids, done = batch.column("doc_id"), 0
-            for texts in in_portions([t or "" for t in batch.column("text").to_pylist()]):
+            for texts in in_portions(batch.column("text")):
                 found = [], [], []
                 for ids, sizes in encoder.encode(texts):
                     ids = np.concatenate([[library.bos_id()], ids, [library.eos_id()]]).astype("<u4")

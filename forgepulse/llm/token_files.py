@@ -12,26 +12,23 @@ every store that Spark reaches and leaves no trace of tasks that were run twice.
 
 from __future__ import annotations
 
-import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgepulse.llm.word_cache import WordCache, flat, in_portions
+from forgepulse.llm.word_cache import WordCache, flat, in_portions, loaded
 
 MAGIC = b"TOKPLANE"
 HEADER = struct.Struct("<8sIQ")  # magic, ids in a block, ids in the file
 PLANES = 4
 BLOCK_IDS = 1 << 16
-#: A comma or full stop between a plain letter and a space.
-CLOSING = re.compile(r"[.,](?<=[a-z].)(?= )")
 
 
 def pack(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
@@ -64,8 +61,8 @@ def unpack(file: bytes, first_block: int = 0, blocks: int | None = None) -> np.n
 class WordTokens:
     """Encodes texts with a tokenizer that ignores case and never looks across white space."""
 
-    def __init__(self, definition: str):
-        self.library = Tokenizer.from_str(definition)
+    def __init__(self, definition: bytes):
+        self.library = Tokenizer.from_buffer(definition)
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values() if t.special]
         self.cache = WordCache(self._encode_words)
 
@@ -80,40 +77,37 @@ class WordTokens:
         ends = np.flatnonzero(ids == self.library.token_to_id(mark))
         return np.diff(ends, prepend=-1) - 1, [np.delete(ids, ends)]
 
-    def _words(self, text: str) -> list[str]:
+    def _words(self, texts: pa.Array) -> pa.ListArray:
         """White-space separated words, in fewer forms: A-Z are lower-cased, and a comma or full stop
         that ends a word stands alone. The tokenizer makes the same tokens of them."""
-        if not any(s.lower() in text.lower() for s in self.specials if "<" in text):
-            text = text.encode("utf-8", "replace").lower().decode()
-        return CLOSING.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
+        plain = pc.ascii_lower(texts)
+        for special in self.specials:
+            plain = pc.if_else(pc.match_substring(plain, special.lower()), texts, plain)
+        plain = pc.replace_substring(plain, "\n", " ")
+        return pc.split_pattern(pc.replace_substring_regex(plain, "([a-z])([.,]) ", r"\1 \2 "), " ")
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Number of ids of every text, and all ids in a row."""
-        words = [self._words(t) for t in texts]
-        lengths, (ids,) = self.cache([w for own in words for w in own])
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([len(own) for own in words])]
-        return np.diff(ends, prepend=0), ids
-
-
-@lru_cache(maxsize=2)
-def _tokens(definition: str) -> WordTokens:
-    return WordTokens(definition)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of every text, and all ids in a row. ``texts`` isn't empty and holds no nulls."""
+        words = self._words(texts)
+        lengths, (ids,) = self.cache(words.flatten())
+        last_words = np.cumsum(pc.list_value_length(words).to_numpy(), dtype=np.int64)
+        return np.diff(np.concatenate([[0], np.cumsum(lengths)])[last_words], prepend=0), ids
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 2, file_ids: int = 4_000_000) -> None:
     """Encode every text, append ``end_id`` and write all ids in ascending doc_id order.
 
     ``docs`` needs doc_id and text; a null text counts as empty and a null doc_id
-    comes first. The tokenizer's definition must ignore case, and drop white
+    comes first; rows that share a doc_id follow each other in no fixed order. The tokenizer's definition must ignore case, and drop white
     space before it forms tokens. Files hold whole documents and are closed at ``file_ids`` ids.
     The table at ``path`` has part and number (the order of the files), first (ids
     before it in its part), doc_ids, lengths and file. An empty table gives no files.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
+    with open(tokenizer_path, "rb") as file:
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens(definition)
+        tokens = loaded(WordTokens, definition)
         part, number, first = None, 0, 0
         held: tuple[list, list, list] = [], [], []
 
@@ -128,7 +122,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
         for batch in batches:
             done = 0
-            for texts in in_portions([t or "" for t in batch.column("text").to_pylist()]):
+            for texts in in_portions(batch.column("text")):
                 part = batch.column("part")[0].as_py()
                 lengths, ids = tokens.encode(texts)
                 held[0].append(batch.column("doc_id").slice(done, len(texts)))

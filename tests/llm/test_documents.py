@@ -7,12 +7,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
 from forgepulse.llm import jobs, language, licences, mixing, pieces, private_data, sharding, simhash, token_files
+from forgepulse.llm.word_cache import WordCache, in_portions
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 # made up for these tests
@@ -209,6 +211,35 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert sum(r["lang_pred"] == truth[r["doc_id"]] for r in held) >= 0.97 * len(held)
 
 
+def test_word_cache_is_bounded_in_bytes():
+    learned = []
+
+    def letters(words):
+        learned.extend(words)
+        return np.array([len(w) for w in words]), [np.frombuffer("".join(words).encode(), np.uint8)]
+
+    cache = WordCache(letters, most=100_000)
+    for i in range(40):  # unbroken strings, as in base64 blocks
+        words = [f"{i}{'x' * 2000}", "common", f"{i}y"]
+        lengths, (found,) = cache(pa.array(words * 2))
+        assert found.tobytes().decode() == "".join(words * 2) and lengths.tolist() == [len(w) for w in words * 2]
+        assert cache.held <= 100_000
+    assert 1 < learned.count("common") < 10
+
+
+def test_portions_cover_all_texts():
+    texts = pa.array(["a" * 10, None, "b" * 50, "", "c"] * 3).slice(1)
+    parts = list(in_portions(texts, 20))
+    assert [t for p in parts for t in p.to_pylist()] == [t or "" for t in texts.to_pylist()]
+    assert all(len(p) == 1 or sum(map(len, p.to_pylist())) <= 20 for p in parts)
+
+
+def test_predictions_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "one two", "en", "x", "y"), (2, "uno dos", "es", None, "z")], "doc_id long, text string, lang string, `a.b` string, _language string")
+    found = language.identify_languages(docs, language.fit_languages(docs)).orderBy("doc_id").collect()
+    assert [tuple(r)[:5] for r in found] == [(1, "one two", "en", "x", "y"), (2, "uno dos", "es", None, "z")]
+
+
 def test_language_gradients():
     rng = np.random.default_rng(0)
     reader = language.Reader.fresh(5, rng)
@@ -250,7 +281,7 @@ def test_pieces_match_the_library(spark, data_root, texts, odd):
 def test_piece_spans(text):
     with open(jobs.tokenizer_file(jobs.PIECE_MODEL), "rb") as file:
         encoder = pieces.PieceEncoder(file.read())
-    ((ids, sizes),) = encoder.encode([text])
+    ((ids, sizes),) = encoder.encode(pa.array([text]))
     whole = encoder._encode_whole(text)
     assert ids.tolist() == whole[0].tolist() and sizes.tolist() == whole[1].tolist()
     assert sizes.sum() == len(text.encode())
