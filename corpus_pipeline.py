@@ -14,23 +14,32 @@ from forgepulse.llm import jobs, language, mixing, pieces, private_data, simhash
 from forgepulse.session import materialize
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without a language: those with a null text or without letters.
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give documents without a ``lang`` the predicted one, and leave out those without a language.
 
-    If no document has a known language to learn from, all texts with letters stay.
+    A null text and one without letters have no language. If no document has a
+    known language to learn from, all texts with letters stay as they are.
     """
     model = language.fit_languages(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    identified = language.identify_languages(docs.withColumn("_kept", F.struct(*docs.columns)), model)
-    return identified.filter(F.col("lang_pred") != language.UNKNOWN).select("_kept.*")
+    rows = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    found = language.identify_languages(rows, model).filter(F.col("lang_pred") != language.UNKNOWN)
+    return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of every near-duplicate component; rows without a doc_id go."""
-    components = simhash.near_duplicates(docs)
-    kept = components.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the least doc_id of every near-duplicate component, one without a doc_id only where none has one.
+
+    Rows are told apart by their place in the table, so documents that share a
+    doc_id, or have none, are judged by their texts like all others.
+    """
+    placed = materialize(docs.select(F.monotonically_increasing_id().alias("place"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), "corpus-placed")
+    components = simhash.near_duplicates(placed.select(F.col("place").alias("doc_id"), "row.text"))
+    members = placed.select("place", "row.doc_id").join(components.select(F.col("doc_id").alias("place"), "component_id"), "place")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "place"))["place"]
+    first = members.groupBy("component_id").agg(least.alias("place")).select("place")
+    return placed.join(first, "place", "left_semi").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +58,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", identify_languages),
     ("near-duplicate removal", drop_near_duplicates),
     ("personal data masking", mask_personal_data),
     ("source mixing", mix_to_weights),
