@@ -12,6 +12,7 @@ every store that Spark reaches and leaves no trace of tasks that were run twice.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 
@@ -62,6 +63,7 @@ class WordTokens:
     """Encodes texts with a tokenizer that ignores case and never looks across white space."""
 
     def __init__(self, definition: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         self.library = Tokenizer.from_buffer(definition)
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values() if t.special]
         self.cache = WordCache(self._encode_words)
