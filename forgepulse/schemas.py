@@ -22,6 +22,9 @@ RAW = T.StructType(
 )
 RAW_COLUMNS = [f.name for f in RAW.fields]
 
+# Where each raw table's payloads hold the time that loads are measured by.
+SOURCE_TIMES = {"raw_commits": "commit.committer.date", "raw_pull_requests": "updated_at", "raw_issues": "updated_at"}
+
 # One landed API response per row.
 PAGES = T.StructType(
     [

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.session import path_exists
-from forgepulse.sources.ingest import Feed, LoadRun, newer_than, parse_items, read_watermark, wrap_envelope
+from forgepulse.sources.ingest import Feed, LoadRun, newer_than, parse_items, wrap_envelope
 from forgepulse.sources.pages import explode_pages
 from forgepulse.sources.rawstore import RawStore
 from forgepulse.sources.tables import stream_table
@@ -29,7 +29,7 @@ def _started(spark: SparkSession, store: RawStore, feed: Feed, since: str, check
     """The stream's watermark and name, as they were when it first started."""
     path = f"{checkpoint}-start"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        first = [(read_watermark(store.stored(feed.table), feed.ts_path, since), uuid.uuid4().hex)]
+        first = [(store.watermark(feed.table, since), uuid.uuid4().hex)]
         spark.createDataFrame(first, START).coalesce(1).write.mode("append").parquet(path)
     return tuple(spark.read.schema(START).parquet(path).first())
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgepulse import jobs, schemas
 from forgepulse.plans import maintenance
-from forgepulse.sources import ingest
+from forgepulse.sources import ingest, loader
 from forgepulse.sources.pages import explode_pages
 from forgepulse.sources.rawstore import RawStore
 from tests.compare import assert_same
@@ -103,6 +103,44 @@ def test_store_appends_once_and_keeps_runs_apart(spark, tmp_path):
     assert one.stored("raw_commits").count() == 2 and other.stored("raw_commits").count() == 5
 
 
+def test_a_write_that_stopped_halfway_is_never_seen(spark, tmp_path, monkeypatch):
+    given = _stored(spark, tmp_path, [("a", '{"commit": {"committer": {"date": "2024-01-01T00:00:00Z"}}}', "old")])
+    payload = '{"commit": {"committer": {"date": "2024-01-0%dT00:00:00Z"}}}'
+    new = spark.createDataFrame([(f"n{i}", payload % (2 + i % 3), dt.datetime(2024, 1, 5), "run") for i in range(100)], schemas.RAW)
+    store = RawStore.fresh(spark, given)
+    assert store.watermark("raw_commits", "2019") == "2024-01-01T00:00:00Z"
+
+    def stopped(*_):
+        raise RuntimeError("stopped before the write was recorded")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_record", stopped)
+        with pytest.raises(RuntimeError):
+            store.append("raw_commits", new, "2024-01-05", "run")
+    # some files of an attempt whose job never ended
+    new.limit(40).write.parquet(f"{store.root}/raw_commits/load_date=2024-01-05/write=run/attempt=lost")
+    assert store.stored("raw_commits").count() == 1 and store.written("raw_commits", "2024-01-05").count() == 0
+    for _ in range(2):
+        store.append("raw_commits", new, "2024-01-05", "run")
+        assert store.stored("raw_commits").count() == 101
+        assert store.watermark("raw_commits", "2019") == "2024-01-04T00:00:00Z"
+
+
+def test_watermark_comes_from_the_ledger_and_equals_a_full_scan(spark, data_root):
+    folder = f"{data_root}/odd"
+    store = jobs._raw_store(spark, folder)
+    pages = jobs._pages(spark, folder)
+    loader.load_run(store, pages, jobs.SCHEDULED_RUN, "2019-01-01")
+    for step in ("loaded", "removed"):
+        for feed in ingest.FEEDS:
+            scanned = ingest.read_watermark(store.stored(feed.table), feed.ts_path, "2019-01-01")
+            assert store.watermark(feed.table, "2019-01-01") == scanned, (step, feed.table)
+            store.remove_batch(feed.table, jobs.SCHEDULED_RUN.batch_id)
+    given, store.given = store.given, {name: "/nowhere" for name in store.given}
+    ledger = {r["write"] for r in store._records("ledger", "table_name string, write string", "raw_issues").collect()}
+    assert given["raw_issues"] in ledger and RawStore(spark, store.root).watermark("raw_issues", "2019-01-01") == "2019-01-01"
+
+
 def test_failed_compaction_keeps_all_rows(spark, tmp_path):
     store = RawStore.fresh(spark, _stored(spark, tmp_path, [("a", "{}", "x"), ("a", "{}", "x"), ("b", "{}", "x")]))
     (tmp_path / "taken").write_text("in the way")
