@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.llm import language, licences, mixing, neighbours, pieces, private_data, sharding, simhash, token_files
-from forgepulse.llm import nearest
+from forgepulse.llm import curves, filter_audit, language, licences, manifest, mixing, nearest, neighbours, pieces, private_data
+from forgepulse.llm import sharding, simhash, token_files
 from forgepulse.session import materialize, new_run_dir
 from forgepulse.sources.tables import table_path
 
@@ -109,3 +109,35 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     token_files.write_token_files(documents(spark, folder), tokenizer_file(WORD_TOKENIZER), path)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vectors_along_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty nearest vectors for every twentieth vector."""
+    vectors = embeddings(spark, folder).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    return curves.nearest_along_curves(vectors, vectors.filter("id % 20 = 0")).withColumnRenamed("id", "vec_id")
+
+
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents, and the proof of each of them.
+
+    About a fifth is checked with a text in small letters instead of its own, which the proofs must reveal.
+    """
+
+    def digest(text):
+        return manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    rows = documents(spark, folder).select(
+        F.col("source").cast("string").alias("group"), F.col("doc_id").cast("long").alias("id"), digest(F.col("text")).alias("digest"),
+        F.when(altered, digest(F.translate("text", CAPITALS, SMALL))).alias("seen"),
+    )
+    proven = manifest.prove_rows(rows.withColumn("seen", F.coalesce("seen", "digest")))
+    return proven.withColumnsRenamed({"id": "doc_id", "proof": "proof_sha256", "folded": "folded_root"})
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from every source, in every order."""
+    return filter_audit.audit_filters(documents(spark, folder), spark.read.parquet(table_path(folder, "labels")))
