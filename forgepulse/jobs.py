@@ -22,11 +22,13 @@ from forgepulse.plans import (
     contributors,
     facts,
     history,
+    incremental,
     kpis,
     learn,
     maintenance,
     quality,
     repositories,
+    sql_functions,
     staging,
     trends,
 )
@@ -540,6 +542,47 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_summary(models)
 
 
+INCREMENTAL_CUTOFF = "2026-06-01T00:00:00Z"
+
+
+def incremental_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all relations from the raw rows loaded before June 2026, bring them up to date with the later ones alone,
+    and report every figure that changed."""
+    use_utc(spark)
+    raw, cutoff, root = RawTables.load(spark, folder).by_name(), utc_instant(INCREMENTAL_CUTOFF), new_run_dir(spark, "incremental")
+    loads = [RawTables(*(t.filter(when) for t in raw.values())) for when in (F.col("loaded_at") < cutoff, F.col("loaded_at") >= cutoff)]
+    state, figures = incremental.BuildState(spark), []
+    for number, rows in enumerate(loads):
+        state = incremental.updated(state, rows, DEFAULT, f"{root}/{number}")
+        published = incremental.publish(state, Warehouse.fresh(spark), DEFAULT)
+        figures.append(materialize(incremental.measures(published), "measures"))
+    return incremental.changed_measures(*figures)
+
+
+KPI_CALLS = """
+select timestamp '{as_of}' as as_of, 'closed_to_opened_ratio' as kpi, month as period, closed_to_opened_ratio as value
+from marts.issues_monthly(as_of => timestamp '{as_of}', start_date => timestamp '{start_date}')
+union all
+select timestamp '{as_of}', 'avg_cycle_time_hours', month, avg_cycle_time_hours
+from marts.pull_requests_monthly(as_of => timestamp '{as_of}', start_date => timestamp '{start_date}')
+union all
+select timestamp '{as_of}', 'contributors_needed', quarter, cast(contributors_needed as double)
+from marts.contributor_concentration(as_of => timestamp '{as_of}', start_date => timestamp '{start_date}', threshold => 0.5D)
+union all
+select timestamp '{as_of}', 'active_contributors', timestamp '{as_of}', cast(count_if(is_active) as double)
+from marts.contributors(as_of => timestamp '{as_of}', active_months => 6)
+"""
+KPI_DATES = ("2025-02-10T00:00:00Z", "2026-07-15T00:00:00Z")
+
+
+def kpi_sql_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPIs of two reporting dates, called from SQL with a start date, threshold and activity window of their own."""
+    models = _models(spark, folder)
+    models.fact_issues(), models.fact_pull_requests(), models.dim_contributors()
+    sql_functions.publish_functions(spark, models.wh, models.p)
+    return run_sql(spark, " union all ".join(KPI_CALLS.format(as_of=date, start_date="2024-05-15T00:00:00Z") for date in KPI_DATES))
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 declared not-null checks after a build."""
     return quality.check_not_null(_built(spark, folder)[1])

@@ -51,13 +51,18 @@ def int_contributors(
 
     ``by`` names further key columns, such as the repository, that keep authors apart.
     """
-    since = F.add_months(F.to_date(utc_instant(p.as_of)), -p.active_months)
     per_author = contributions(stg_commits, stg_pull_requests, by).groupBy(*by, "author_id").agg(
         latest_login("contribution_at").alias("author_login"),
         F.max("is_bot").alias("is_bot"),
         F.min("contribution_at").alias("first_contribution_at"),
         F.max("contribution_at").alias("last_contribution_at"),
     )
+    return with_activity(per_author, p, by)
+
+
+def with_activity(per_author: DataFrame, p: Params, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add whether each author's last contribution lies in the activity window before as_of."""
+    since = F.add_months(F.to_date(utc_instant(p.as_of)), -p.active_months)
     return per_author.select(
         *by,
         "author_id", "author_login", "is_bot", "first_contribution_at", "last_contribution_at",
