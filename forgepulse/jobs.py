@@ -21,6 +21,7 @@ from forgepulse.plans import (
     commit_graph,
     contributors,
     facts,
+    gate,
     history,
     incremental,
     kpis,
@@ -37,7 +38,8 @@ from forgepulse.plans.models import ModelBuild
 from forgepulse.session import materialize, new_run_dir, use_utc
 from forgepulse.streaming import ingest_stream, state_stream
 from forgepulse.sources import ingest as ingest_mod
-from forgepulse.sources import loader, payloads, repository_loader
+from forgepulse.sources import loader, payloads, quarantine, repository_loader
+from forgepulse.sources.refill import refill
 from forgepulse.sources.ingest import COMMITS, FEEDS, ISSUES, PULL_REQUESTS, LoadRun, ingest, read_watermark
 from forgepulse.sources.loader import raw_content, run_report
 from forgepulse.sources.pages import explode_pages
@@ -160,6 +162,24 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     return raw_content(store)
 
 
+def quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
+    """One load run that sets malformed pages and items aside; one row per landed page with what became of it."""
+    return quarantine.load_run(_raw_store(spark, folder), _pages(spark, folder), SCHEDULED_RUN, DEFAULT.since)
+
+
+LOST_FROM, LOST_UNTIL = "2026-07-05T00:00:00Z", "2026-07-12T00:00:00Z"
+
+
+def refill_lost_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Refill a lost week of loads from the landed pages; returns the appended rows of all raw tables."""
+    store, pages = _raw_store(spark, folder), _pages(spark, folder)
+    parts = []
+    for feed in FEEDS:
+        refill(store, feed, pages[feed.pages], SCHEDULED_RUN, LOST_FROM, LOST_UNTIL)
+        parts.append(store.written(feed.table, SCHEDULED_RUN.day).select(F.lit(feed.table).alias("table_name"), *schemas.RAW_COLUMNS))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def page_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row per item of every landed page, for all three feeds."""
     parts = [
@@ -542,6 +562,11 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_summary(models)
 
 
+def gated_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and check relation by relation, holding back whatever reads a failed one."""
+    return gate.gated_build(_models(spark, folder))
+
+
 INCREMENTAL_CUTOFF = "2026-06-01T00:00:00Z"
 
 
@@ -561,16 +586,16 @@ def incremental_build(spark: SparkSession, folder: str) -> DataFrame:
 
 KPI_CALLS = """
 select timestamp '{as_of}' as as_of, 'closed_to_opened_ratio' as kpi, month as period, closed_to_opened_ratio as value
-from marts.issues_monthly(as_of => timestamp '{as_of}', start_date => timestamp '{start_date}')
+from issues_monthly(as_of => timestamp '{as_of}', start_date => timestamp '{start_date}')
 union all
 select timestamp '{as_of}', 'avg_cycle_time_hours', month, avg_cycle_time_hours
-from marts.pull_requests_monthly(as_of => timestamp '{as_of}', start_date => timestamp '{start_date}')
+from pull_requests_monthly(as_of => timestamp '{as_of}', start_date => timestamp '{start_date}')
 union all
 select timestamp '{as_of}', 'contributors_needed', quarter, cast(contributors_needed as double)
-from marts.contributor_concentration(as_of => timestamp '{as_of}', start_date => timestamp '{start_date}', threshold => 0.5D)
+from contributor_concentration(as_of => timestamp '{as_of}', start_date => timestamp '{start_date}', threshold => 0.5D)
 union all
 select timestamp '{as_of}', 'active_contributors', timestamp '{as_of}', cast(count_if(is_active) as double)
-from marts.contributors(as_of => timestamp '{as_of}', active_months => 6)
+from contributors(as_of => timestamp '{as_of}', active_months => 6)
 """
 KPI_DATES = ("2025-02-10T00:00:00Z", "2026-07-15T00:00:00Z")
 

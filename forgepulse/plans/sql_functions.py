@@ -1,7 +1,7 @@
 """The KPIs as SQL table functions over the published facts, with their parameters in the call.
 
 An analyst can ask for a KPI at any reporting date, start date, coverage threshold or
-activity window, for example ``select * from marts.contributor_concentration(as_of =>
+activity window, for example ``select * from contributor_concentration(as_of =>
 timestamp '2025-02-10', threshold => 0.5)``. Parameters left out keep the values
 that the build uses.
 """
@@ -96,12 +96,12 @@ from {marts}.dim_contributors
 
 
 def publish_functions(spark: SparkSession, wh: Warehouse, p: Params) -> list[str]:
-    """Create or replace the KPI functions beside the published marts; returns their names."""
+    """Create or replace the KPI functions of this session; returns their names."""
     marts = wh.ensure_namespace("marts")
     values = {
         "marts": marts, "as_of": f"timestamp '{p.as_of}'", "start_date": f"timestamp '{p.start_date}'",
         "threshold": f"{p.threshold}D", "active_months": p.active_months,
     }
     for name, (parameters, columns, body) in FUNCTIONS.items():
-        spark.sql(f"create or replace function {marts}.{name}({parameters.format(**values)}) returns table ({columns}) return {body.format(**values)}")
-    return [f"{marts}.{name}" for name in FUNCTIONS]
+        spark.sql(f"create or replace temporary function {name}({parameters.format(**values)}) returns table ({columns}) return {body.format(**values)}")
+    return list(FUNCTIONS)
