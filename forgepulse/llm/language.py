@@ -22,12 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.word_cache import WordCache, in_portions, loaded
+from forgepulse.llm.word_cache import WordCache, in_portions, in_small_batches, loaded
 
 #: Longer runs of letters are read in pieces of this length.
 LONGEST = 24
 WORD = re.compile(r"[^\W\d_]{1,%d}" % LONGEST)
 NO_LETTERS = r"\PL+"
+#: Positions that the network reads at once; their states fit a core's own memory.
+READ_AT_ONCE = 8192
 UNKNOWN = "und"
 PAD = 256
 
@@ -123,9 +125,11 @@ class LanguageModel:
         """Summed probabilities and number of positions of every run of letters, as one row of values."""
         parts = [w[i : i + LONGEST] for w in words for i in range(0, len(w) or 1, LONGEST)]
         out = np.zeros((len(parts), len(self.languages) + 1), np.float32)
-        order = np.argsort([len(w) for w in parts], kind="stable")
-        for start in range(0, len(parts), 4096):
-            part = order[start : start + 4096]
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        order, start = np.argsort(lengths, kind="stable"), 0
+        while start < len(parts):
+            part = order[start : start + max(1, READ_AT_ONCE // max(1, lengths[order[start]]))]
+            start += len(part)
             rows = _padded([parts[i] for i in part])
             real = rows != PAD
             out[part, :-1] = (self.label(rows)[0] * real[:, :, None]).sum(axis=1)
@@ -232,5 +236,5 @@ def identify_languages(docs: DataFrame, model: bytes | None) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    found = docs.select(F.struct(*kept).alias("row"), predicted(F.col("text").cast("string")).alias("language"))
+    found = in_small_batches(docs).select(F.struct(*kept).alias("row"), predicted(F.col("text").cast("string")).alias("language"))
     return found.select("row.*", "language.*")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from forgepulse.llm.word_cache import WordCache, flat, in_portions, loaded
+from forgepulse.llm.word_cache import WordCache, flat, in_portions, in_small_batches, loaded
 
 SPACE = "▁"
 WORDS_WITH_SPACES = re.compile(r" +[^ \n]*|\n[^ \n]*")
@@ -194,5 +194,5 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([doc_ids.slice(done, len(texts)), *columns], ["doc_id", "ids", "source_bytes", "decoded"])
                 done += len(texts)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(run, "doc_id long, ids binary, source_bytes binary, decoded string")

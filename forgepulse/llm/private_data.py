@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 #: Kinds in the order in which spans with the same start are listed. The last two come from
 #: announced identifiers (account numbers, keys) and addresses that name a user.
 KINDS = ("email", "ip", "card", "phone", "account", "address")
-CUES = ("account", "acct", "iban", "passport", "ssn", "tax id", "password", "secret", "token", "api_key", "api key")
+CUES = ("account", "acct", "iban", "passport", "ssn", "tax id")
+SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api key", "apikey")
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,6 +30,8 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ANNOUNCED = re.compile(r"(?:[ _-]?(?:no|nr|number|key))?[.:=# ]{1,3}[\"']?", re.IGNORECASE)
+#: A value behind a colon or an equals sign, in quotes or up to the next white space.
+SECRET = re.compile(r"""(?:[ _-]?(?:key|token))?["']? {0,2}[:=] {0,2}(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"'<>]*[^\s"'<>.,;:!?)\]}]))""", re.IGNORECASE)
 GROUP = re.compile(r"[A-Za-z0-9]+(?:-[A-Za-z0-9]+)*")
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 #: Characters between a cue and its identifier that words may fill.
@@ -47,6 +50,8 @@ def _anchors() -> ahocorasick.Automaton:
     found.add_word("://", "scheme")
     for cue in CUES:
         found.add_word(cue, "cue")
+    for cue in SECRET_CUES:
+        found.add_word(cue, "secret")
     found.make_automaton()
     return found
 
@@ -94,6 +99,20 @@ def _identifier(text: str, at: int) -> tuple[int, int] | None:
     return start, end
 
 
+def _secret(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the password or key that a cue before ``at`` announces.
+
+    It has at least 8 characters. Letters stand beside digits, or both cases are
+    mixed, so that ordinary words aren't taken for one.
+    """
+    if not (match := SECRET.match(text, at)):
+        return None
+    value = match[match.lastindex]
+    letters, capitals = sum(map(str.isalpha, value)), sum(map(str.isupper, value))
+    mixed = 0 < letters and any(map(str.isdigit, value)) or 3 <= capitals < letters
+    return match.span(match.lastindex) if len(value) >= 8 and mixed else None
+
+
 def private_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all personal data in a text, in code points, sorted by start.
 
@@ -128,8 +147,8 @@ def private_spans(text: str | None) -> list[tuple[str, int, int]]:
                 start -= 1
             if start < at - 2 and (match := ADDRESS.match(text, at - 2)):
                 take("address", start, match.end(), True)
-        elif anchor == "cue":
-            if at >= free["account"] and (span := _identifier(text, at + 1)):
+        elif anchor in ("cue", "secret"):
+            if at >= free["account"] and (span := anchor == "secret" and _secret(text, at + 1) or _identifier(text, at + 1)):
                 take("account", *span, True)
         else:
             if at >= free["ip"]:

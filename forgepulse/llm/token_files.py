@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgepulse.llm.word_cache import WordCache, flat, in_portions, loaded
+from forgepulse.llm.word_cache import WordCache, flat, in_portions, in_small_batches, loaded
 
 MAGIC = b"TOKPLANE"
 HEADER = struct.Struct("<8sIQ")  # magic, ids in a block, ids in the file
@@ -136,7 +136,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         if held[0]:
             yield closed()
 
-    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id")
+    ordered = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id")
     ordered = ordered.sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
     schema = "part int, number int, first long, doc_ids array<long>, lengths array<long>, file binary"
     ordered.mapInArrow(run, schema).write.parquet(path)

@@ -15,6 +15,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 T = TypeVar("T")
 
@@ -31,7 +32,7 @@ class WordCache:
     the words are, and changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, list[np.ndarray]]], most: int = 48 << 20):
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, list[np.ndarray]]], most: int = 40 << 20):
         self.compute, self.most = compute, most
         self._clear()
 
@@ -58,9 +59,10 @@ class WordCache:
         distinct = coded.dictionary.to_pylist()
         self._learn(distinct)
         at = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        lengths = self.lengths[at]
-        ends = np.cumsum(lengths)
-        places = np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(ends[-1])
+        lengths, places = self.lengths[at], at
+        if len(self.lengths) != self.lengths.sum() or self.lengths.min() != 1:
+            ends = np.cumsum(lengths)
+            places = np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(ends[-1])
         found = lengths, [c[places] for c in self.columns]
         if self.held > self.most:
             self._clear()
@@ -83,7 +85,18 @@ def flat(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     return lengths, np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum()))
 
 
-def in_portions(texts: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
+def in_small_batches(docs: DataFrame, rows: int = 2000) -> DataFrame:
+    """Have Spark hand documents to Python in smaller batches than by default, as texts can be long.
+
+    The setting holds for the session from then on; a smaller one is left alone.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(setting)) <= rows:
+        docs.sparkSession.conf.set(setting, str(rows))
+    return docs
+
+
+def in_portions(texts: pa.Array, most: int = 2_000_000) -> Iterator[pa.Array]:
     """Cut an array of texts into slices of about so many bytes, to bound the memory of a step. Nulls become empty."""
     texts = texts.fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -92,4 +105,5 @@ def in_portions(texts: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
         held = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, held + most, "right")))
         yield texts.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop

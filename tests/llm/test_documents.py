@@ -240,6 +240,14 @@ def test_predictions_keep_columns_of_any_name(spark):
     assert [tuple(r)[:5] for r in found] == [(1, "one two", "en", "x", "y"), (2, "uno dos", "es", None, "z")]
 
 
+@pytest.mark.parametrize("text,want", [  # made-up secrets and clean sentences
+    ("password: hunter2secret", "password: [ACCOUNT]"), ("api_key=sk_live_AbCdEfGhIjKlMnOp.", "api_key=[ACCOUNT]."), ('{"Secret Key": "a1_b2-c3/d4"}', '{"Secret Key": "[ACCOUNT]"}'),
+    ("the password: required for entry", None), ("a secret = something well-known", None), ("a token of thanks, 2 of them", None), ("password: short1", None), ("token: Authentication", None),
+])
+def test_announced_secrets(text, want):
+    assert private_data.mask(text) == (want or text)
+
+
 def test_language_gradients():
     rng = np.random.default_rng(0)
     reader = language.Reader.fresh(5, rng)
