@@ -683,11 +683,16 @@ def stream_ingest_commits(spark: SparkSession, folder: str) -> DataFrame:
     return store.written("raw_commits", SCHEDULED_RUN.day)
 
 
+def _live_state(spark: SparkSession, folder: str, table: str, name: str) -> state_stream.StateTable:
+    """An empty state with as many buckets as the raw table's rows ask for."""
+    buckets = state_stream.buckets_for(scan_raw(spark, table_path(folder, table)))
+    return state_stream.StateTable(Warehouse.fresh(spark), "staging", name, buckets)
+
+
 def stream_latest_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Latest typed state of every pull request, kept current from a stream of raw rows."""
     use_utc(spark)
-    wh = Warehouse.fresh(spark)
-    state = state_stream.StateTable(wh, "staging", "stg_github_pull_requests_live")
+    state = _live_state(spark, folder, "raw_pull_requests", "stg_github_pull_requests_live")
     query = state_stream.stream_latest(
         spark, table_path(folder, "raw_pull_requests"), state, staging.typed_pull_requests,
         new_run_dir(spark, "stream-checkpoint"),
@@ -699,8 +704,7 @@ def stream_latest_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_commit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Commits per author and day of authoring, kept current from a stream of raw rows."""
     use_utc(spark)
-    wh = Warehouse.fresh(spark)
-    state = state_stream.StateTable(wh, "staging", "stg_github_commits_live")
+    state = _live_state(spark, folder, "raw_commits", "stg_github_commits_live")
     query = state_stream.stream_latest(
         spark, table_path(folder, "raw_commits"), state, staging.typed_commits, new_run_dir(spark, "stream-checkpoint"),
     )
