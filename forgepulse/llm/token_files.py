@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgepulse.llm.word_cache import WordCache, flat, in_portions, in_small_batches, loaded
+from forgepulse.llm.word_cache import WordCache, flat, in_portions, loaded
 
 MAGIC = b"TOKPLANE"
 HEADER = struct.Struct("<8sIQ")  # magic, ids in a block, ids in the file
 PLANES = 4
 BLOCK_IDS = 1 << 16
+#: Bytes of text encoded at once; larger portions repeat more of their words.
+PORTION = 4_000_000
 
 
 def pack(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
@@ -66,7 +68,7 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         self.library = Tokenizer.from_buffer(definition)
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values() if t.special]
-        self.cache = WordCache(self._encode_words)
+        self.cache = WordCache(self._encode_words, most=48 << 20)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
         """Many words are encoded in one call, with a special token's id marking where each ends."""
@@ -124,7 +126,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
         for batch in batches:
             done = 0
-            for texts in in_portions(batch.column("text")):
+            for texts in in_portions(batch.column("text"), PORTION):
                 part = batch.column("part")[0].as_py()
                 lengths, ids = tokens.encode(texts)
                 held[0].append(batch.column("doc_id").slice(done, len(texts)))
@@ -136,7 +138,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         if held[0]:
             yield closed()
 
-    ordered = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id")
+    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id")
     ordered = ordered.sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
     schema = "part int, number int, first long, doc_ids array<long>, lengths array<long>, file binary"
     ordered.mapInArrow(run, schema).write.parquet(path)
