@@ -8,6 +8,8 @@ folder (``spark.checkpoint.dir``) and return what they stored.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -723,6 +725,15 @@ def pr_merge_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return learn.pr_merge_likelihood(t.commits, t.prs, t.issues, MERGE_MODEL_SPLIT, t.p.as_of)
 
 
+CHURN_DATE = date(2026, 4, 1)
+
+
+def contributor_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each contributor of the last quarter makes no contribution in the next one."""
+    t = _Typed(spark, folder)
+    return learn.contributor_churn_risk(t.commits, t.prs, t.issues, t.dim(), CHURN_DATE)
+
+
 def bot_account_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Behaviour-based bot score per account, next to the login-substring rule."""
     t = _Typed(spark, folder)

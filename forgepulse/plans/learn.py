@@ -9,6 +9,8 @@ on earlier days.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover, StringIndexer, VectorAssembler
@@ -26,8 +28,11 @@ from forgepulse.session import materialize
 PULL_REQUEST_STEPS = {"prs": "created_at", "merged": "merged_at", "closed": "closed_at"}
 
 
-def author_history(stg_commits: DataFrame, stg_pull_requests: DataFrame, stg_issues: DataFrame) -> DataFrame:
-    """Per (author, day): counts of that author's activity on all earlier days.
+ACTIVITY = ("prs", "merged", "closed", "commits", "issues")
+
+
+def daily_activity(stg_commits: DataFrame, stg_pull_requests: DataFrame, stg_issues: DataFrame) -> DataFrame:
+    """Per (author, day): counts of what the author did on that day.
 
     A merge or a close counts from the day it happened, not from the day the pull
     request was opened.
@@ -53,11 +58,15 @@ def author_history(stg_commits: DataFrame, stg_pull_requests: DataFrame, stg_iss
                 F.lit(0).alias("closed"), F.lit(0).alias("commits"), F.lit(1).alias("issues"))
         )
     )
-    per_day = events.groupBy("author_id", "day").agg(*[F.sum(c).alias(c) for c in ("prs", "merged", "closed", "commits", "issues")])
+    return events.groupBy("author_id", "day").agg(*[F.sum(c).alias(c) for c in ACTIVITY])
+
+
+def author_history(stg_commits: DataFrame, stg_pull_requests: DataFrame, stg_issues: DataFrame) -> DataFrame:
+    """Per (author, day): counts of that author's activity on all earlier days."""
     before = Window.partitionBy("author_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return per_day.select(
+    return daily_activity(stg_commits, stg_pull_requests, stg_issues).select(
         "author_id", "day",
-        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"prior_{c}") for c in ("prs", "merged", "closed", "commits", "issues")],
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"prior_{c}") for c in ACTIVITY],
     )
 
 
@@ -121,6 +130,72 @@ def pr_merge_likelihood(
     )
 
 
+# ------------------------------------------------------------ silent contributors
+
+#: Months before a date over which an author's contributions are counted.
+RECENT_MONTHS = (1, 2, 3, 6, 12)
+SILENCE_FEATURES = [
+    *[f"{what}_{m}" for m in RECENT_MONTHS for what in ("contributions", "days")],
+    "contributions_ever", "days_since_last", "days_since_first", "issues_ever", "merged_ever",
+]
+
+
+def silence_features(daily: DataFrame, dates: list[str], months: int) -> DataFrame:
+    """What was known on each date of the authors then active, and whether they fell silent afterwards.
+
+    An author is active with a contribution in the ``months`` before the date, and
+    silent with none in the ``months`` from it on. ``daily`` has a row per author
+    and day, so an author's rows for a date are at most the days of the project.
+    """
+    when = F.explode(F.array(*[F.lit(d).cast("date") for d in dates]))
+    rows = daily.withColumn("n", F.col("commits") + F.col("prs")).withColumn("at", when)
+    contributed, past = F.col("n") > 0, F.col("day") < F.col("at")
+
+    def logged(value, condition=past):
+        return F.log1p(F.sum(F.when(condition, value).otherwise(0)))
+
+    recent = []
+    for m in RECENT_MONTHS:
+        within = past & (F.col("day") >= F.add_months("at", -m))
+        recent += [logged(F.col("n"), within).alias(f"contributions_{m}"), logged(1, within & contributed).alias(f"days_{m}")]
+    own_day = F.when(past & contributed, F.col("day"))
+    active = past & contributed & (F.col("day") >= F.add_months("at", -months))
+    later = ~past & contributed & (F.col("day") < F.add_months("at", months))
+    known = rows.groupBy("author_id", "at").agg(
+        F.max(active).alias("active"), (~F.max(later)).alias("silent"), *recent,
+        logged(F.col("n")).alias("contributions_ever"), logged(F.col("issues")).alias("issues_ever"), logged(F.col("merged")).alias("merged_ever"),
+        F.log1p(F.datediff("at", F.max(own_day))).alias("days_since_last"), F.log1p(F.datediff("at", F.min(own_day))).alias("days_since_first"),
+    )
+    return known.filter("active").drop("active")
+
+
+def contributor_churn_risk(
+    stg_commits: DataFrame, stg_pull_requests: DataFrame, stg_issues: DataFrame, dim: DataFrame,
+    at: date, months: int = 3, lessons: int = 24,
+) -> DataFrame:
+    """Chance that each human contributor active before ``at`` makes no contribution in the ``months`` after it.
+
+    The model learns from the same question asked at up to ``lessons`` earlier
+    month starts, the last one ``months`` before ``at``, so nothing dated ``at`` or
+    later reaches it. Without any earlier active author every chance is 0.5.
+    """
+    firsts = [at.year * 12 + at.month - 1 - months - k for k in range(lessons)]
+    earlier = [f"{m // 12:04d}-{m % 12 + 1:02d}-01" for m in firsts]
+    people = dim.filter(~F.col("is_bot")).select("author_id")
+    daily = daily_activity(stg_commits, stg_pull_requests, stg_issues).join(people, "author_id", "left_semi")
+    known = materialize(silence_features(daily, [at.isoformat(), *earlier], months), "silence-features")
+    asked, taught = known.filter(F.col("at") == F.lit(at)), known.filter(F.col("at") < F.lit(at))
+    if taught.isEmpty():
+        return asked.select("author_id", "silent", F.lit(0.5).alias("silence_probability"))
+    model = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=SILENCE_FEATURES, outputCol="features"),
+            LogisticRegression(labelCol="label", maxIter=50, regParam=0.01),
+        ]
+    ).fit(taught.withColumn("label", F.col("silent").cast("double")))
+    return model.transform(asked).select("author_id", "silent", vector_to_array("probability")[1].alias("silence_probability"))
+
+
 # ------------------------------------------------------------ bot accounts
 
 BOT_FEATURES = [

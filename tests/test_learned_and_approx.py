@@ -3,6 +3,7 @@ their bounds, graph results against brute force, models against held-out
 data, and incremental staging against the full rebuild."""
 
 import collections
+from datetime import date
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forgepulse import jobs
 from forgepulse.plans import learn
+from forgepulse.plans.contributors import contributions
 from tests.compare import normalize
 
 
@@ -233,3 +235,33 @@ def test_automated_accounts_are_found_among_held_out_ones(spark):
     assert len(scored) == 300 and len(bots) > 8
     assert sum(r["predicted_bot"] for r in bots) >= 0.9 * len(bots)
     assert sum(r["predicted_bot"] == r["declared_bot"] for r in held) >= 0.95 * len(held)
+
+
+def test_silence_is_foreseen_from_the_past_alone(spark, folder):
+    t = jobs._Typed(spark, folder)
+    at, end = jobs.CHURN_DATE, date(2026, 7, 1)
+    rows = {r["author_id"]: r for r in jobs.contributor_churn_risk(spark, folder).collect()}
+    days = collections.defaultdict(set)
+    for r in contributions(t.commits, t.prs).select("author_id", F.to_date("contribution_at").alias("day")).dropna().collect():
+        days[r["author_id"]].add(r["day"])
+    people = {r["author_id"] for r in t.dim().filter("not is_bot").collect()}
+    active = {a for a in people if any(date(2026, 1, 1) <= d < at for d in days[a])}
+    assert {a: r["silent"] for a, r in rows.items()} == {a: not any(at <= d < end for d in days[a]) for a in active}
+
+    chance = {quiet: [r["silence_probability"] for r in rows.values() if r["silent"] == quiet] for quiet in (True, False)}
+    pairs = [(p > q) + 0.5 * (p == q) for p in chance[True] for q in chance[False]]
+    assert min(map(len, chance.values())) < 40 or sum(pairs) / len(pairs) >= 0.7
+
+    before = [t.commits.filter(F.col("authored_at") < F.lit(at)), *(x.filter(F.col("created_at") < F.lit(at)) for x in (t.prs, t.issues))]
+    cut = learn.contributor_churn_risk(*before, t.dim(), at).collect()
+    assert {r["author_id"]: r["silence_probability"] for r in cut} == pytest.approx({a: r["silence_probability"] for a, r in rows.items()}, abs=1e-6)
+
+
+def test_silence_without_a_past(spark):
+    # made-up accounts: one active for the first time, one automated
+    commits = spark.createDataFrame([("a", "2026-03-05"), ("b", "2026-03-06")], "author_id string, day string")
+    commits = commits.select("author_id", F.col("day").cast("timestamp").alias("authored_at"))
+    none = spark.createDataFrame([], "author_id string, created_at timestamp, merged_at timestamp, closed_at timestamp")
+    dim = spark.createDataFrame([("a", False), ("b", True)], "author_id string, is_bot boolean")
+    found = learn.contributor_churn_risk(commits, none, none, dim, date(2026, 4, 1)).collect()
+    assert [tuple(r) for r in found] == [("a", True, 0.5)]
