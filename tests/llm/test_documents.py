@@ -351,3 +351,30 @@ def test_notices_within_long_paragraphs(spark):
     rows = [(i, " ".join([*w[:60], "Released under the MIT License.", *w[60:]])) for i, w in enumerate(words)]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["family"]) for r in found) == [(i, "mit") for i in range(200)]
+
+
+# usual notices as they stand in source files, wrapped, with a made-up text around some of them
+NOTICES = {
+    "gpl": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License.",
+    "bsd": "All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are\nmet:\n\n1. Keep this text",
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+    "apache-2.0": " * Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in compliance with the License.",
+    "lgpl": "This library is free software; you can redistribute it and/or\r\nmodify it under the terms of the GNU Lesser General Public\r\nLicense as published by the Free Software Foundation.",
+    "agpl": "Released under the GNU Affero General Public\nLicense.",
+    "cc-by": "Licensed under CC BY 4.0.",
+    "cc-by-sa": "This work is licensed under CC BY-SA 4.0.",
+    "cc-by-nd": "Licensed under a Creative Commons\nAttribution-NoDerivatives 4.0 International License.",
+    "mpl-2.0": "SPDX-License-Identifier: MPL-2.0\nimport os",
+}
+NO_NOTICES = [
+    "This package is not released under the MIT License.", "It is not licensed under the Apache License, Version 2.0.",
+    "The conditions of the city are met with the license plates under the bridge of the free world.", None, "", "\n\n \n",
+]
+
+
+def test_wrapped_and_denied_notices(spark):
+    texts = [*NOTICES.values(), *NO_NOTICES]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in licences.find_licences(docs).collect()}
+    assert {i: r["family"] for i, r in found.items()} == dict(enumerate(NOTICES))
+    assert all(r["probability"] > 0.5 and r["overlap"] >= 0.6 for r in found.values())
