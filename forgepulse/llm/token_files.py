@@ -68,18 +68,25 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         self.library = Tokenizer.from_buffer(definition)
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values() if t.special]
-        self.cache = WordCache(self._encode_words, most=48 << 20)
+        self.model = self.library.model
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        self.keeps_letters = [piece for piece, _ in self._pieces(letters)] == [letters]
+        self.cache = WordCache(self._encode_words, most=96 << 20)
+
+    def _encode_word(self, word: str) -> list[int]:
+        """A word of small Latin letters alone reaches the tokenizer's model as it is, which saves most of the library's work."""
+        if self.keeps_letters and word.isascii() and word.isalpha() and word.islower():
+            return [token.id for token in self.model.tokenize(word)]
+        if any(s in word for s in self.specials):
+            return self.library.encode(word, add_special_tokens=False).ids
+        return [token.id for piece, _ in self._pieces(word) for token in self.model.tokenize(piece)]
+
+    def _pieces(self, word: str) -> list[tuple[str, tuple[int, int]]]:
+        return self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Many words are encoded in one call, with a special token's id marking where each ends."""
-        if not self.specials or any(s in w for s in self.specials for w in words if "<" in w):
-            lengths, ids = flat([e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)])
-            return lengths, [ids]
-        mark = self.specials[-1]
-        runs = [mark.join([*words[i : i + 500], ""]) for i in range(0, len(words), 500)]
-        _, ids = flat([e.ids for e in self.library.encode_batch_fast(runs, add_special_tokens=False)])
-        ends = np.flatnonzero(ids == self.library.token_to_id(mark))
-        return np.diff(ends, prepend=-1) - 1, [np.delete(ids, ends)]
+        lengths, ids = flat(list(map(self._encode_word, words)))
+        return lengths, [ids]
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         """White-space separated words, in fewer forms: A-Z are lower-cased, and a comma or full stop
@@ -88,7 +95,7 @@ class WordTokens:
         for special in self.specials:
             plain = pc.if_else(pc.match_substring(plain, special.lower()), texts, plain)
         plain = pc.replace_substring(plain, "\n", " ")
-        return pc.split_pattern(pc.replace_substring_regex(plain, "([a-z])([.,]) ", r"\1 \2 "), " ")
+        return pc.split_pattern(pc.replace_substring_regex(plain, "([a-zß-öø-ÿ])([.,]) ", r"\1 \2 "), " ")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of every text, and all ids in a row. ``texts`` isn't empty and holds no nulls."""
