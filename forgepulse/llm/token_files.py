@@ -12,6 +12,7 @@ every store that Spark reaches and leaves no trace of tasks that were run twice.
 
 from __future__ import annotations
 
+import gc
 import os
 import struct
 from collections.abc import Iterator
@@ -85,7 +86,11 @@ class WordTokens:
         return self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-        lengths, ids = flat(list(map(self._encode_word, words)))
+        gc.disable()  # so many small lists would set off collections that find nothing
+        try:
+            lengths, ids = flat(list(map(self._encode_word, words)))
+        finally:
+            gc.enable()
         return lengths, [ids]
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
