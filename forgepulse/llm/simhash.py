@@ -75,6 +75,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3, segments: int = 2) -
     bit or none. Of two segments that differ in one bit, one has it unset, so
     looking up the segment itself and each of its unset bits switched on
     finds the pair from one side or the other.
+
+    The lookups are many times larger than Spark estimates from the stored
+    fingerprints, so the join is told to sort both sides and not to broadcast one.
     """
     if max_bits // segments > 1:
         raise ValueError("more segments are needed: each may differ in one bit at most")
@@ -91,7 +94,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3, segments: int = 2) -
     ball = ball.filter(F.col("value").bitwiseAND(F.col("bit")) == 0)
     ball = ball.select("near", "k", F.col("value").bitwiseOR(F.col("bit")).alias("value"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("near")))
-    pairs = table.join(ball, ["k", "value"]).filter((F.col("fingerprint") != F.col("near")) & (distance <= max_bits))
+    pairs = table.join(ball.hint("merge"), ["k", "value"]).filter((F.col("fingerprint") != F.col("near")) & (distance <= max_bits))
     return pairs.select(F.least("fingerprint", "near").alias("a"), F.greatest("fingerprint", "near").alias("b")).distinct()
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forgepulse.llm import jobs, language, licences, mixing, pieces, private_data, sharding, simhash, token_files
@@ -71,6 +72,13 @@ def test_fingerprints_of_odd_rows(odd, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_fingerprint_lookups_are_not_broadcast(spark, capsys):
+    """Spark takes the lookups for no larger than the fingerprints that they come from."""
+    simhash.fingerprint_links(spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def spans(text):
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
