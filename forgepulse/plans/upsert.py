@@ -1,38 +1,29 @@
-"""Incremental staging: merge a new raw batch into the stored staging state.
+"""Incremental staging: typed rows of raw snapshots, merged by record.
 
 The state keeps, per record_id, the typed staging row together with the
-snapshot key (loaded_at, batch_id, data) it came from. A new batch is
-reduced to its latest snapshot per record, parsed once, and replaces a
-state row only when its key orders after it. Records absent from the batch
-keep their row, so merging the same batch twice changes nothing.
+snapshot key (loaded_at, batch_id, data) it came from. New snapshots are typed
+in the same form, each on its own, and of all rows of a record the one whose
+key orders last stays. Records without new snapshots keep their row, and
+merging the same snapshots twice changes nothing.
 
-A batch is merged with those buckets of the state that hold its records (see
+New rows are merged with those buckets of the state that hold their records (see
 ``streaming.state_stream``); the others are neither read nor written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forgepulse.operators.snapshots import latest_snapshot, snapshot_key
+from forgepulse.operators.snapshots import latest_snapshot
 
 STATE_KEY = ["record_id", "loaded_at", "batch_id", "data"]
 
 
-def staging_state(raw: DataFrame, typed) -> DataFrame:
-    """Initial state: latest snapshot per record, typed, with its snapshot key."""
-    return typed(latest_snapshot(raw), keep=STATE_KEY)
+def typed_snapshots(raw: DataFrame, typed) -> DataFrame:
+    """Every raw row in the form of the state: typed, with its snapshot key."""
+    return typed(raw, keep=STATE_KEY)
 
 
-def merge_batch(state: DataFrame, batch_raw: DataFrame, typed) -> DataFrame:
-    """The state after upserting one batch of raw rows (same columns as the state)."""
-    incoming = typed(latest_snapshot(batch_raw), keep=STATE_KEY)
-    cols = state.columns
-    old = state.select(*[F.col(c).alias(f"o_{c}") for c in cols])
-    new = incoming.select(*[F.col(c).alias(f"n_{c}") for c in cols])
-    joined = old.join(new, old["o_record_id"] == new["n_record_id"], "full")
-    take_new = F.col("o_record_id").isNull() | (
-        F.col("n_record_id").isNotNull() & (snapshot_key("n_") > snapshot_key("o_"))
-    )
-    return joined.select(*[F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in cols])
+def merge_snapshots(incoming: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """The state after upserting new rows of the same form."""
+    return latest_snapshot(incoming if state is None else state.unionByName(incoming))
