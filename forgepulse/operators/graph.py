@@ -9,6 +9,7 @@ driver.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -118,7 +119,10 @@ def dag_levels(nodes: DataFrame, edges: DataFrame, trace=None) -> DataFrame:
     """Level of every vertex: 1 without parents, else 1 + the greatest parent
     level; null for vertices on a cycle or descending from one.
 
-    ``nodes`` has ``id``; ``edges`` has ``child`` and ``parent``. Every round
+    ``nodes`` has ``id``; ``edges`` has ``child`` and ``parent``, both among
+    the nodes. Vertices are numbered first, so that rounds move short rows
+    however long the ids are, and a vertex leaves the rounds once its level
+    has been passed on. Every round
     (1) settles edges whose parent has a level, (2) rewires each edge whose
     parent has exactly one open edge left to that parent's parent, adding
     the offsets (pointer jumping: one edge in, one edge out, so the edge
@@ -129,11 +133,14 @@ def dag_levels(nodes: DataFrame, edges: DataFrame, trace=None) -> DataFrame:
     depth. A self-loop, or a round without progress, marks what remains as
     cyclic.
     """
-    e = edges.select(F.col("child").alias("c"), F.col("parent").alias("p")).distinct()
+    numbered = materialize(nodes.select("id", F.monotonically_increasing_id().alias("v")), "levels-nodes")
+    e = edges.select("child", "parent").distinct()
+    e = e.join(numbered.select(F.col("id").alias("child"), F.col("v").alias("c")), "child")
+    e = e.join(numbered.select(F.col("id").alias("parent"), F.col("v").alias("p")), "parent")
     edge = materialize(e.select("c", "p", F.lit(1).cast("bigint").alias("w")), "levels-edges")
     parents = edge.select(F.col("c").alias("v")).distinct().withColumn("_has", F.lit(True))
     state = materialize(
-        nodes.select(F.col("id").alias("v")).join(parents, "v", "left").select(
+        numbered.select("v").join(parents, "v", "left").select(
             "v",
             F.when(F.col("_has").isNull(), F.lit(1).cast("bigint")).alias("known"),
             F.lit(False).alias("poison"),
@@ -141,8 +148,10 @@ def dag_levels(nodes: DataFrame, edges: DataFrame, trace=None) -> DataFrame:
         ),
         "levels-state",
     )
-    last = None
+    last, passed_on = None, []
+    done = state.filter("done").count()
     for r in count():
+        passed_on.append(state.filter("done"))
         settled = state.filter("done").select(F.col("v").alias("p"), F.col("known").alias("pk"), F.col("poison").alias("pp"))
         settled_gain = edge.join(settled, "p").select(
             F.col("c").alias("v"), (F.col("pk") + F.col("w")).alias("g"), F.col("pp").alias("gp")
@@ -172,7 +181,7 @@ def dag_levels(nodes: DataFrame, edges: DataFrame, trace=None) -> DataFrame:
         gains = settled_gain.unionByName(jump_gain).groupBy("v").agg(F.max("g").alias("g"), F.max("gp").alias("gp"))
         still_open = new_edge.select(F.col("c").alias("v")).distinct().withColumn("_open", F.lit(True))
         state = materialize(
-            state.join(gains, "v", "left")
+            state.filter("not done").join(gains, "v", "left")
             .join(loops.withColumn("_loop", F.lit(True)), "v", "left")
             .join(still_open, "v", "left")
             .select(
@@ -184,14 +193,12 @@ def dag_levels(nodes: DataFrame, edges: DataFrame, trace=None) -> DataFrame:
             "levels-state",
         )
         stats = new_edge.agg(F.count(F.lit(1)), F.coalesce(F.sum("w"), F.lit(0))).first()
-        done = state.filter("done").count()
+        done += state.filter("done").count()
         now = (stats[0], stats[1], done)
         if trace is not None:
             trace(r, *now)
         if stats[0] == 0 or now == last:
             break
         edge, last = new_edge, now
-    return state.select(
-        F.col("v").alias("id"),
-        F.when(F.col("done") & ~F.col("poison"), F.col("known")).alias("level"),
-    )
+    levels = reduce(DataFrame.unionByName, passed_on, state)
+    return numbered.join(levels, "v").select("id", F.when(F.col("done") & ~F.col("poison"), F.col("known")).alias("level"))

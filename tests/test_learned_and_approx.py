@@ -191,6 +191,25 @@ def test_generation_levels_on_a_tiny_graph_with_a_cycle(spark):
     assert got == {"a": 1, "b": 2, "c": 2, "d": 3, "e": 4, "x": None, "y": None, "z": None}
 
 
+def test_settled_vertices_leave_the_rounds(spark, monkeypatch):
+    from forgepulse.operators import graph
+
+    stored, write = [], graph.materialize
+
+    def counted(df, kind):
+        out = write(df, kind)
+        stored.append(out.count() if kind == "levels-state" else 0)
+        return out
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    # made-up graph: a chain of 20 vertices, and 500 without links
+    nodes = spark.range(520).select(F.concat(F.lit("n"), "id").alias("id"))
+    edges = spark.range(1, 20).select(F.concat(F.lit("n"), "id").alias("child"), F.concat(F.lit("n"), F.col("id") - 1).alias("parent"))
+    got = {r["id"]: r["level"] for r in graph.dag_levels(nodes, edges).collect()}
+    assert got == {f"n{i}": i + 1 if i < 20 else 1 for i in range(520)}
+    assert sum(stored) < 2 * 520
+
+
 def test_components_of_long_paths_and_hubs(spark):
     from forgepulse.operators.graph import connected_components
 

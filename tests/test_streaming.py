@@ -97,6 +97,21 @@ def test_small_batches_rewrite_only_their_buckets(spark, data_root):
     assert got == want
 
 
+def test_many_small_batches_write_each_row_a_few_times(spark):
+    # made-up snapshots: three of every record, in 24 batches with the newest first
+    rows = spark.range(2400).select(
+        F.concat(F.lit("r"), F.col("id") % 800).alias("record_id"), F.format_string('{"number": "%d"}', "id").alias("data"),
+        F.timestamp_seconds(1_700_000_000 - F.col("id")).alias("loaded_at"), F.lit("run").alias("batch_id"),
+    )
+    state = state_stream.StateTable(Warehouse.fresh(spark), "staging", "prs_written")
+    sink = state_stream.LatestStateSink(state, staging.typed_pull_requests)
+    for i in range(24):
+        sink(rows.filter(F.unix_timestamp("loaded_at").between(1_700_000_001 - 100 * (i + 1), 1_700_000_000 - 100 * i)), i)
+    assert {r["pr_number"] for r in state.current().collect()} == {str(i) for i in range(800)}
+    files = spark.read.option("recursiveFileLookup", True).parquet(state.wh.location("staging", "prs_written"))
+    assert files.count() <= 3 * rows.count()
+
+
 def test_daily_counts_match_oracle_sql(spark, data_root):
     from tests.compare import assert_same
 
