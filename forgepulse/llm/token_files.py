@@ -33,6 +33,10 @@ PLANES = 4
 BLOCK_IDS = 1 << 16
 #: Bytes of text encoded at once; larger portions repeat more of their words.
 PORTION = 4_000_000
+#: Small Latin letters that Unicode's normal form leaves as they are.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+#: Signs that end a word after one of these letters. An apostrophe can belong to the letters that follow it.
+ENDING_SIGNS = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~]+) "
 
 
 def pack(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
@@ -70,14 +74,16 @@ class WordTokens:
         self.library = Tokenizer.from_buffer(definition)
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values() if t.special]
         self.model = self.library.model
-        letters = "abcdefghijklmnopqrstuvwxyz"
-        self.keeps_letters = [piece for piece, _ in self._pieces(letters)] == [letters]
+        forms = {letter: "".join(piece for piece, _ in self._pieces(letter)) for letter in LETTERS}
+        if [piece for piece, _ in self._pieces(LETTERS)] != ["".join(forms.values())]:
+            forms = {}  # this tokenizer doesn't take letters one by one
+        self.letters, self.forms = frozenset(forms), str.maketrans(forms)
         self.cache = WordCache(self._encode_words, most=96 << 20)
 
     def _encode_word(self, word: str) -> list[int]:
-        """A word of small Latin letters alone reaches the tokenizer's model as it is, which saves most of the library's work."""
-        if self.keeps_letters and word.isascii() and word.isalpha() and word.islower():
-            return [token.id for token in self.model.tokenize(word)]
+        """A word of small Latin letters alone reaches the tokenizer's model in the letters' own forms, which saves most of the library's work."""
+        if word and self.letters.issuperset(word):
+            return [token.id for token in self.model.tokenize(word.translate(self.forms))]
         if any(s in word for s in self.specials):
             return self.library.encode(word, add_special_tokens=False).ids
         return [token.id for piece, _ in self._pieces(word) for token in self.model.tokenize(piece)]
@@ -94,13 +100,14 @@ class WordTokens:
         return lengths, [ids]
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
-        """White-space separated words, in fewer forms: A-Z are lower-cased, and a comma or full stop
-        that ends a word stands alone. The tokenizer makes the same tokens of them."""
-        plain = pc.ascii_lower(texts)
+        """White-space separated words, in fewer forms: A-Z are lower-cased, and signs that end a word
+        stand alone. The tokenizer makes the same tokens of them. Texts with special tokens stay as they are."""
+        texts = pc.replace_substring(texts, "\n", " ")
+        lowered = pc.ascii_lower(texts)
+        plain = pc.replace_substring_regex(lowered, ENDING_SIGNS, r"\1 \2 ")
         for special in self.specials:
-            plain = pc.if_else(pc.match_substring(plain, special.lower()), texts, plain)
-        plain = pc.replace_substring(plain, "\n", " ")
-        return pc.split_pattern(pc.replace_substring_regex(plain, "([a-zß-öø-ÿ])([.,]) ", r"\1 \2 "), " ")
+            plain = pc.if_else(pc.match_substring(lowered, special.lower()), texts, plain)
+        return pc.split_pattern(plain, " ")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of every text, and all ids in a row. ``texts`` isn't empty and holds no nulls."""

@@ -56,7 +56,7 @@ class WordCache:
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
         """Number of values of every word, and the values of all words in a row. ``words`` isn't empty."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist() takes ten times as long
         self._learn(distinct)
         at = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         lengths, places = self.lengths[at], at

@@ -319,6 +319,23 @@ def test_character_map(rule):
         assert len(origins) == len(normal) + 1 and (np.diff(origins) >= 0).all()
 
 
+def test_signs_that_end_words_make_no_new_words():
+    with open(jobs.tokenizer_file(jobs.WORD_TOKENIZER), "rb") as file:
+        tokens = token_files.WordTokens(file.read())
+    # made-up texts: signs after letters, apostrophes, accents of their own, special tokens in and out of place
+    texts = [
+        "walk naïve été end", "Walk!! naïve%%% été;) end", "don't. it's'! o'. A.B. x.'s \u00c9T\u00c9, e\u0301. =\u0338 <. 9, \u01c6! ",
+        "word<|endoftext|> more, <|ENDOFTEXT|>! a<|startoftext|>\n b|> c", "", " \n ", "ÿþß- ÷. ×! ",
+    ]
+    tokens.encode(pa.array(texts[:1]))
+    known = set(tokens.cache.index)
+    tokens.encode(pa.array(texts[1:2]))
+    assert set(tokens.cache.index) - known == {"!!", "%%%", ";)"}
+    lengths, ids = tokens.encode(pa.array(texts))
+    want = [tokens.library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert lengths.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+
+
 def test_token_files(spark, data_root, texts, odd, empty, tmp_path):
     library, start = Tokenizer.from_file(jobs.tokenizer_file(jobs.WORD_TOKENIZER)), 0
     rows = jobs.token_file_contents(spark, f"{data_root}/odd").orderBy("doc_id").collect()
